@@ -22,3 +22,15 @@ def load_tables(spark: SparkSession, data_dir: str, names: list[str]) -> DataFra
         written = publish_table(read_table(spark, data_dir, name), name)
         counts.append(written.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")))
     return reduce(DataFrame.unionByName, counts)
+
+
+def load_summary_sql(names: list[str]) -> str:
+    """Plain SQL giving the rows a load of ``names`` must report."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, COUNT(*) AS rows FROM {n}" for n in names
+    )
+
+
+LOYALTY_LOAD_SQL = load_summary_sql(["diner_sales", "menu", "members"])
+SUBSCRIPTION_LOAD_SQL = load_summary_sql(["plans", "subscriptions"])
+RETAIL_LOAD_SQL = load_summary_sql(["product_details", "basket_lines"])

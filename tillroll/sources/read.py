@@ -48,16 +48,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return check_schema(spark.read.parquet(table_path(data_dir, name)), name)
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1):
+def stream_glob(name: str) -> str:
+    """File names of a table in a landing folder: ``<name>.parquet`` and ``<name>-*.parquet``."""
+    return f"{name}{{,-*}}.parquet"
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Streaming read of one raw table with its declared schema.
 
-    New Parquet files appearing under the table path are picked up as they
-    arrive; the file source remembers which files it has processed in the
-    query checkpoint, so a restart never re-reads a committed file.
+    The table's files land in ``data_dir`` as ``<name>.parquet`` or
+    ``<name>-<suffix>.parquet``.  New files are picked up as they arrive; the
+    file source records the files it has processed in the query checkpoint,
+    so a restarted query never reads a committed file twice.
     """
-    check_schema(spark.read.parquet(table_path(data_dir, name)), name)
     return (
         spark.readStream.schema(SCHEMAS[name])
+        .option("pathGlobFilter", stream_glob(name))
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(table_path(data_dir, name))
+        .parquet(data_dir)
     )
