@@ -36,11 +36,21 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(scale: str):
+    """A DuckDB connection with one view per raw table of ``scale``."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        path = os.path.join(data_dir(), f"{t}.parquet")
+        path = os.path.join(data_dir(scale), f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    return duck_over("odd")

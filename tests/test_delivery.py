@@ -47,3 +47,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, job, sql):
     assert_same(job(spark, data_dir()), duck, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_rows_match_sql(spark, duck_odd, job, sql):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    assert_same(job(spark, data_dir("odd")), duck_odd, sql)
