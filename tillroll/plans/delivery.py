@@ -521,10 +521,32 @@ def _names_of(ids: Column, names: Column) -> Column:
     return F.transform(known, lambda x: names[x])
 
 
+VARIANT = ["pizza_id", "exclusions", "extras"]
+
+
+def _variants(items: DataFrame) -> DataFrame:
+    """Distinct (pizza_id, exclusions, extras) combinations of the items.
+
+    Most pizzas share a handful of variants, so text work runs once per
+    variant; map-side partial aggregation keeps the shuffle small even when
+    one variant holds most of the items.
+    """
+    return items.select(*VARIANT).distinct()
+
+
+def _per_item(items: DataFrame, described: DataFrame, column: str) -> DataFrame:
+    """Attach a per-variant ``column`` to every item.
+
+    The variant table is small once aggregated, so adaptive execution turns
+    this into a broadcast join at run time and the items are not shuffled.
+    """
+    return items.join(described, VARIANT, "inner").select("order_id", column)
+
+
 def item_labels(items: DataFrame, menu: DataFrame, toppings: DataFrame) -> DataFrame:
     """``Name[ - Exclude A, B][ - Extra C]`` for every pizza on the menu."""
-    rows = items.join(menu.select("pizza_id", "pizza_name"), "pizza_id", "inner")
-    rows = rows.withColumn("_names", topping_names(toppings))
+    variants = _variants(items).join(menu.select("pizza_id", "pizza_name"), "pizza_id", "inner")
+    variants = variants.withColumn("_names", topping_names(toppings))
     excl = _names_of(F.col("exclusions"), F.col("_names"))
     extra = _names_of(F.col("extras"), F.col("_names"))
     label = F.concat(
@@ -532,7 +554,7 @@ def item_labels(items: DataFrame, menu: DataFrame, toppings: DataFrame) -> DataF
         F.when(F.size(excl) > 0, F.concat(F.lit(" - Exclude "), F.array_join(excl, ", "))).otherwise(F.lit("")),
         F.when(F.size(extra) > 0, F.concat(F.lit(" - Extra "), F.array_join(extra, ", "))).otherwise(F.lit("")),
     )
-    return rows.select("order_id", label.alias("label"))
+    return _per_item(items, variants.select(*VARIANT, label.alias("label")), "label")
 
 
 ITEM_LABELS_SQL = _CLEAN_SQL + """,
@@ -568,16 +590,21 @@ def _ingredient_counts(recipe: Column, exclusions: Column, extras: Column, names
 
 
 def ingredient_list(items: DataFrame, menu: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Each pizza's ingredients alphabetically with counts, as ``Name: 2xA, B``."""
-    rows = items.join(recipes(menu), "pizza_id", "inner").withColumn("_names", topping_names(toppings))
+    """Each pizza's ingredients alphabetically with counts, as ``Name: 2xA, B``.
+
+    The text is built once per distinct variant and attached to every item.
+    """
+    variants = _variants(items).join(recipes(menu), "pizza_id", "inner")
+    variants = variants.withColumn("_names", topping_names(toppings))
     counted = F.array_sort(_ingredient_counts(F.col("ids"), F.col("exclusions"), F.col("extras"), F.col("_names")))
     text = F.transform(
         counted,
         lambda s: F.when(s["n"] >= 2, F.concat(s["n"].cast("string"), F.lit("x"), s["name"])).otherwise(s["name"]),
     )
-    return rows.select(
-        "order_id", F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(text, ", ")).alias("ingredients")
+    described = variants.select(
+        *VARIANT, F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(text, ", ")).alias("ingredients")
     )
+    return _per_item(items, described, "ingredients")
 
 
 _INGREDIENTS_SQL = _CLEAN_SQL + """,
