@@ -36,3 +36,22 @@ def with_next(
     if position:
         out = out.withColumn(position, F.row_number().over(w))
     return out
+
+
+_LOW = 4294967296  # 2^32: room for any int below the date
+_OFFSET = 2147483648  # 2^31: shifts an int to a non-negative value
+
+
+def pack_date_int(day, value):
+    """One ``bigint`` ordering first by ``day`` (a date), then by ``value`` (an int).
+
+    ``max`` of the packed key picks the latest row and, on a tie, the largest
+    value, while the aggregation stays in Spark's hash aggregate (a struct
+    key would force a sort-based aggregate).
+    """
+    return F.unix_date(day).cast("bigint") * _LOW + (value.cast("bigint") + _OFFSET)
+
+
+def unpack_int(packed):
+    """The int half of :func:`pack_date_int`."""
+    return (F.pmod(packed, F.lit(_LOW)) - _OFFSET).cast("int")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ratio
 from tillroll.operators import distinct_history, with_next
+from tillroll.operators.sequence import pack_date_int, unpack_int
 from tillroll.plans.sqlfrag import half_up, signed_half_up
 from tillroll.sources import read_table
 
@@ -222,13 +223,13 @@ SELECT next_plan_id, customers, CAST({half_up("customers", "total", 1, 100)} AS
 def plan_snapshot(subs: DataFrame, plans: DataFrame, as_of: str = "2020-12-31") -> DataFrame:
     """Customers by the plan held at ``as_of`` and the percent on each plan.
 
-    Each customer's latest row up to the date is picked with ``max_by`` over
-    (start_date, plan_id): one aggregation with map-side partial results,
-    no join back to the maximum.
+    Each customer's latest row up to the date (latest start_date, then largest
+    plan_id) is the maximum of one packed key: a single hash aggregation with
+    map-side partial results and no join back to the maximum.
     """
     upto = subs.filter(F.col("start_date") <= F.lit(as_of).cast("date"))
     held = upto.groupBy("customer_id").agg(
-        F.max_by("plan_id", F.struct("start_date", "plan_id")).alias("plan_id")
+        unpack_int(F.max(pack_date_int(F.col("start_date"), F.col("plan_id")))).alias("plan_id")
     )
     counts = held.groupBy("plan_id").agg(F.count("*").alias("customers"))
     w = Window.partitionBy()
