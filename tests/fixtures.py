@@ -1,6 +1,7 @@
 """Small hand-written tables with known answers (made up for the tests)."""
 
 import datetime as dt
+from decimal import Decimal
 
 from tillroll.sources.schemas import SCHEMAS
 
@@ -56,4 +57,5 @@ PIZZA_TOPPINGS = [
     (1, "Bacon"), (2, "BBQ Sauce"), (3, "Beef"), (4, "Cheese"), (5, "Chicken"), (6, "Mushrooms"),
     (7, "Onions"), (8, "Pepperoni"), (9, "Peppers"), (10, "Salami"), (11, "Tomatoes"), (12, "Tomato Sauce"),
 ]
-PLANS = [(0, "trial", 0), (1, "basic monthly", 9.9), (2, "pro monthly", 19.9), (3, "pro annual", 199), (4, "churn", None)]
+PLANS = [(0, "trial", Decimal("0.00")), (1, "basic monthly", Decimal("9.90")), (2, "pro monthly", Decimal("19.90")),
+         (3, "pro annual", Decimal("199.00")), (4, "churn", None)]

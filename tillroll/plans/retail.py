@@ -136,9 +136,9 @@ def member_split(lines: DataFrame) -> DataFrame:
     """Percent of transactions having a line of each membership status."""
     pairs = lines.select(member_status().alias("member_status"), "txn_id").distinct()
     by_status = pairs.groupBy("member_status").agg(F.count("*").alias("n"))
-    total = lines.agg(F.count_distinct("txn_id").alias("total"))
-    return by_status.crossJoin(total).select(
-        "member_status", ratio(F.col("n"), F.col("total"), 1, 100).cast("decimal(5,1)").alias("pct")
+    total = lines.agg(F.count_distinct("txn_id")).scalar()
+    return by_status.select(
+        "member_status", ratio(F.col("n"), total, 1, 100).cast("decimal(5,1)").alias("pct")
     )
 
 
@@ -336,14 +336,14 @@ FROM r JOIN c USING (category_name)
 def category_share(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's percent of all revenue, unknown products in the total."""
     totals = product_totals(lines)
-    grand = totals.agg(F.sum("revenue").alias("total"))
+    grand = totals.agg(F.sum("revenue")).scalar()
     cat = (
         _with_catalogue(totals, products)
         .groupBy("category_name")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    return cat.crossJoin(grand).select(
-        "category_name", ratio(F.col("revenue"), F.col("total"), 2, 100).cast("decimal(5,2)").alias("pct")
+    return cat.select(
+        "category_name", ratio(F.col("revenue"), grand, 2, 100).cast("decimal(5,2)").alias("pct")
     )
 
 
@@ -363,16 +363,12 @@ def _bought_pairs(lines: DataFrame) -> DataFrame:
 def penetration(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Fraction of all transactions that bought at least one unit of each product."""
     holders = _bought_pairs(lines).groupBy("prod_id").agg(F.count("*").alias("n"))
-    total = lines.agg(F.count_distinct("txn_id").alias("total"))
+    total = lines.agg(F.count_distinct("txn_id")).scalar()
     cat = products.select(F.col("product_id").alias("prod_id"), "product_name")
-    return (
-        holders.join(cat, "prod_id", "inner")
-        .crossJoin(total)
-        .select(
-            F.col("prod_id").alias("product_id"),
-            "product_name",
-            ratio(F.col("n"), F.col("total"), 4).cast("decimal(6,4)").alias("penetration"),
-        )
+    return holders.join(cat, "prod_id", "inner").select(
+        F.col("prod_id").alias("product_id"),
+        "product_name",
+        ratio(F.col("n"), total, 4).cast("decimal(6,4)").alias("penetration"),
     )
 
 
@@ -477,7 +473,7 @@ def product_report(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per catalogue product: units, revenue, discount, segment share, penetration."""
     totals = product_totals(lines)
     holders = _bought_pairs(lines).groupBy("prod_id").agg(F.count("*").alias("transactions"))
-    all_txn = lines.agg(F.count_distinct("txn_id").alias("_all"))
+    all_txn = lines.agg(F.count_distinct("txn_id")).scalar()
     cat = products.select(
         F.col("product_id").alias("prod_id"), "product_name", "segment_name", "category_name"
     )
@@ -493,12 +489,12 @@ def product_report(lines: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     shared = share_of_group(base, ["segment_name"], "revenue", "segment_pct")
-    return shared.crossJoin(all_txn).select(
+    return shared.select(
         F.col("prod_id").alias("product_id"),
         "product_name", "segment_name", "category_name", "quantity", "revenue", "discount",
         F.col("segment_pct").cast("decimal(5,2)"),
         "transactions",
-        F.coalesce(ratio(F.col("transactions"), F.col("_all"), 4), F.lit(0)).cast("decimal(6,4)").alias("penetration"),
+        F.coalesce(ratio(F.col("transactions"), all_txn, 4), F.lit(0)).cast("decimal(6,4)").alias("penetration"),
     )
 
 

@@ -206,10 +206,10 @@ def post_trial_mix(subs: DataFrame) -> DataFrame:
         .groupBy(F.col("next_plan_id").alias("next_plan_id"))
         .agg(F.count("*").alias("customers"))
     )
-    total = subs.agg(F.count_distinct("customer_id").alias("_all"))
-    return mix.crossJoin(total).select(
+    total = subs.agg(F.count_distinct("customer_id")).scalar()
+    return mix.select(
         "next_plan_id", "customers",
-        ratio(F.col("customers"), F.col("_all"), 1, 100).cast("decimal(5,1)").alias("pct"),
+        ratio(F.col("customers"), total, 1, 100).cast("decimal(5,1)").alias("pct"),
     )
 
 
