@@ -96,8 +96,7 @@ def avg_basket_size(lines: DataFrame) -> DataFrame:
     distinct count needs no second shuffle.
     """
     per_txn = (
-        lines.select("txn_id", "prod_id")
-        .repartition("txn_id")
+        by_transaction(lines.select("txn_id", "prod_id"))
         .groupBy("txn_id")
         .agg(F.count_distinct("prod_id").alias("n"))
     )
@@ -134,7 +133,7 @@ SELECT CAST({half_up("SUM(c)", "COUNT(*) * 100", 2)} AS DECIMAL(12,2)) AS avg_di
 
 def member_split(lines: DataFrame) -> DataFrame:
     """Percent of transactions having a line of each membership status."""
-    pairs = lines.select(member_status().alias("member_status"), "txn_id").distinct()
+    pairs = by_transaction(lines.select(member_status().alias("member_status"), "txn_id")).distinct()
     by_status = pairs.groupBy("member_status").agg(F.count("*").alias("n"))
     total = lines.agg(F.count_distinct("txn_id")).scalar()
     return by_status.select(
@@ -355,9 +354,21 @@ SELECT r.category_name, CAST({half_up("r.revenue", "t.total", 2, 100)} AS DECIMA
 """
 
 
+def by_transaction(lines: DataFrame) -> DataFrame:
+    """Lines hash-partitioned by transaction.
+
+    Per-transaction keys (a product in a basket, a basket's status) are
+    nearly unique, so a map-side partial aggregation would remove almost
+    nothing; partitioning by ``txn_id`` first makes de-duplication and
+    per-basket grouping a single shuffle, and a product that appears in
+    most baskets cannot skew it.
+    """
+    return lines.repartition("txn_id")
+
+
 def _bought_pairs(lines: DataFrame) -> DataFrame:
     """Distinct (product, transaction) pairs with at least one unit bought."""
-    return lines.filter(F.col("qty") >= 1).select("prod_id", "txn_id").distinct()
+    return by_transaction(lines.filter(F.col("qty") >= 1).select("prod_id", "txn_id")).distinct()
 
 
 def penetration(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -383,22 +394,36 @@ FROM h JOIN product_details p ON h.prod_id = p.product_id, t
 def top_combination(lines: DataFrame, products: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` most frequent sets of three distinct products in one transaction.
 
-    Each transaction's distinct bought products are expanded into all their
-    3-subsets, then counted with map-side partial aggregation (the number of
-    distinct triples is bounded by the catalogue, not by the data).
+    Catalogue names are replaced by their rank in name order (a 30-row
+    lookup), so each basket's distinct products become a sorted int array;
+    all its 3-subsets are expanded and counted on fixed-width int keys with
+    map-side partial aggregation (the number of distinct triples is bounded
+    by the catalogue, not by the data).  Names are attached to the ``k``
+    winners only.
     """
-    cat = products.select(F.col("product_id").alias("prod_id"), "product_name")
-    bought = lines.filter(F.col("qty") >= 1).select("txn_id", "prod_id").join(cat, "prod_id", "inner")
-    triples = combinations_of_three(bought, "txn_id", "product_name")
-    counted = (
-        triples.groupBy(
-            F.col("item_1").alias("product_1"),
-            F.col("item_2").alias("product_2"),
-            F.col("item_3").alias("product_3"),
-        ).agg(F.count("*").alias("transactions"))
+    from pyspark.sql import Window
+
+    ranked = products.select(
+        F.col("product_id").alias("prod_id"),
+        "product_name",
+        F.dense_rank().over(Window.orderBy("product_name")).alias("code"),
     )
-    return top_k(
-        counted, k, F.col("transactions").desc(), F.col("product_1"), F.col("product_2"), F.col("product_3")
+    bought = (
+        lines.filter(F.col("qty") >= 1)
+        .select("txn_id", "prod_id")
+        .join(ranked.select("prod_id", "code"), "prod_id", "inner")
+    )
+    triples = combinations_of_three(by_transaction(bought), "txn_id", "code")
+    counted = triples.groupBy("item_1", "item_2", "item_3").agg(F.count("*").alias("transactions"))
+    best = top_k(counted, k, F.col("transactions").desc(), F.col("item_1"), F.col("item_2"), F.col("item_3"))
+    names = ranked.select("code", "product_name").distinct()
+    for i in (1, 2, 3):
+        best = best.join(
+            names.select(F.col("code").alias(f"item_{i}"), F.col("product_name").alias(f"product_{i}")),
+            f"item_{i}",
+        )
+    return best.select("product_1", "product_2", "product_3", "transactions").orderBy(
+        F.col("transactions").desc(), "product_1", "product_2", "product_3"
     )
 
 
