@@ -109,3 +109,28 @@ def test_empty_inputs(spark):
     assert one(sub.days_to_annual(subs)) == (None,)
     assert one(sub.churn_rate(subs)) == (0, None)
     assert sub.plan_snapshot(subs, fx.frame(spark, "plans", fx.PLANS)).count() == 0
+
+
+def test_next_event_equals_brute_force_with_a_hot_key(spark):
+    from tillroll.operators.sequence import with_next
+
+    rng = random.Random(11)
+    rows = set()
+    for _ in range(3000):  # one customer holds most of the events
+        cust = 1 if rng.random() < 0.6 else rng.randrange(2, 60)
+        rows.add((cust, rng.randrange(5), dt.date(2020, 1, 1) + dt.timedelta(days=rng.randrange(40))))
+    df = spark.createDataFrame(sorted(rows), "customer_id long, plan_id int, start_date date")
+    got = {
+        (r.customer_id, r.plan_id, r.start_date): (r.next_plan_id, r.next_start_date, r.pos)
+        for r in with_next(df, "customer_id", "start_date", "plan_id", position="pos").collect()
+    }
+    want = {}
+    by_key = {}
+    for c, p, d in rows:
+        by_key.setdefault(c, []).append((d, p))
+    for c, events in by_key.items():
+        events.sort()
+        for i, (d, p) in enumerate(events):
+            nxt = events[i + 1] if i + 1 < len(events) else (None, None)
+            want[(c, p, d)] = (nxt[1], nxt[0], i + 1)
+    assert got == want

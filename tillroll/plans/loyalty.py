@@ -177,15 +177,30 @@ JOIN menu m ON s.product_id = m.product_id
 """
 
 
+def daily_purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Priced purchases counted per (customer, date, product).
+
+    Identical purchase rows collapse map-side, so later joins with members
+    carry at most one row per customer, day and product however much one
+    customer buys.
+    """
+    return (
+        sales.groupBy("customer_id", "order_date", "product_id")
+        .agg(F.count("*").alias("n"))
+        .join(menu, "product_id", "inner")
+        .withColumn("amount", F.coalesce(F.col("price"), F.lit(0)).cast("bigint"))
+    )
+
+
 def pre_join_totals(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Per member: distinct items, items and spend on priced purchases before joining."""
-    before = priced(sales, menu).join(_joined_members(members), "customer_id", "inner").filter(
+    before = daily_purchases(sales, menu).join(_joined_members(members), "customer_id", "inner").filter(
         F.col("order_date") < F.col("join_date")
     )
     return before.groupBy("customer_id").agg(
         F.count_distinct("product_id").alias("distinct_items"),
-        F.count("*").alias("items"),
-        F.sum("amount").cast("bigint").alias("spent"),
+        F.sum("n").cast("bigint").alias("items"),
+        F.sum(F.col("amount") * F.col("n")).cast("bigint").alias("spent"),
     )
 
 
@@ -229,15 +244,14 @@ def promo_points(
     Purchases before joining still earn; multipliers never stack.
     """
     rows = (
-        priced(sales, menu)
-        .filter(F.col("order_date") <= F.lit(cutoff).cast("date"))
+        daily_purchases(sales.filter(F.col("order_date") <= F.lit(cutoff).cast("date")), menu)
         .join(_joined_members(members), "customer_id", "inner")
     )
     promo = F.col("order_date").between(
         F.col("join_date"), F.date_add(F.col("join_date"), promo_days - 1)
     )
     boosted = promo | F.col("product_id").isin(list(bonus_ids))
-    earned = F.col("amount") * rate * F.when(boosted, multiplier).otherwise(1)
+    earned = F.col("amount") * F.col("n") * rate * F.when(boosted, multiplier).otherwise(1)
     return rows.groupBy("customer_id").agg(F.sum(earned).cast("bigint").alias("points"))
 
 

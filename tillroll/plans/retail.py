@@ -92,11 +92,12 @@ TRANSACTION_COUNT_SQL = "SELECT COUNT(DISTINCT txn_id) AS transactions FROM bask
 def avg_basket_size(lines: DataFrame) -> DataFrame:
     """Mean number of distinct products per transaction, rounded half up.
 
-    Lines are hash-partitioned by transaction once, so the per-transaction
-    distinct count needs no second shuffle.
+    The distinct count runs as two aggregations with map-side partial
+    results, so even a transaction holding a large share of all lines is
+    reduced before it is shuffled.
     """
     per_txn = (
-        by_transaction(lines.select("txn_id", "prod_id"))
+        lines.select("txn_id", "prod_id")
         .groupBy("txn_id")
         .agg(F.count_distinct("prod_id").alias("n"))
     )
@@ -133,7 +134,7 @@ SELECT CAST({half_up("SUM(c)", "COUNT(*) * 100", 2)} AS DECIMAL(12,2)) AS avg_di
 
 def member_split(lines: DataFrame) -> DataFrame:
     """Percent of transactions having a line of each membership status."""
-    pairs = by_transaction(lines.select(member_status().alias("member_status"), "txn_id")).distinct()
+    pairs = lines.select(member_status().alias("member_status"), "txn_id").distinct()
     by_status = pairs.groupBy("member_status").agg(F.count("*").alias("n"))
     total = lines.agg(F.count_distinct("txn_id")).scalar()
     return by_status.select(
@@ -354,21 +355,14 @@ SELECT r.category_name, CAST({half_up("r.revenue", "t.total", 2, 100)} AS DECIMA
 """
 
 
-def by_transaction(lines: DataFrame) -> DataFrame:
-    """Lines hash-partitioned by transaction.
+def _bought_pairs(lines: DataFrame) -> DataFrame:
+    """Distinct (product, transaction) pairs with at least one unit bought.
 
-    Per-transaction keys (a product in a basket, a basket's status) are
-    nearly unique, so a map-side partial aggregation would remove almost
-    nothing; partitioning by ``txn_id`` first makes de-duplication and
-    per-basket grouping a single shuffle, and a product that appears in
-    most baskets cannot skew it.
+    The de-duplication aggregates map-side before shuffling, so repeated
+    copies of a line, or one transaction holding a large share of all
+    lines, collapse before they reach the network.
     """
-    return lines.repartition("txn_id")
-
-
-def _bought_pairs(lines: DataFrame) -> DataFrame:
-    """Distinct (product, transaction) pairs with at least one unit bought."""
-    return by_transaction(lines.filter(F.col("qty") >= 1).select("prod_id", "txn_id")).distinct()
+    return lines.filter(F.col("qty") >= 1).select("prod_id", "txn_id").distinct()
 
 
 def penetration(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -413,7 +407,7 @@ def top_combination(lines: DataFrame, products: DataFrame, k: int = 1) -> DataFr
         .select("txn_id", "prod_id")
         .join(ranked.select("prod_id", "code"), "prod_id", "inner")
     )
-    triples = combinations_of_three(by_transaction(bought), "txn_id", "code")
+    triples = combinations_of_three(bought, "txn_id", "code")
     counted = triples.groupBy("item_1", "item_2", "item_3").agg(F.count("*").alias("transactions"))
     best = top_k(counted, k, F.col("transactions").desc(), F.col("item_1"), F.col("item_2"), F.col("item_3"))
     names = ranked.select("code", "product_name").distinct()

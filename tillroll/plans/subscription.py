@@ -7,8 +7,10 @@ Input ``subscriptions`` is a log of plan changes: a plan holds from its
 history first take distinct rows; a customer's rows are ordered by
 ``start_date`` then ``plan_id`` and "next row" follows that order.
 
-The history is hash-partitioned by customer once; de-duplication and the
-ordered window then run in the same stage without a second shuffle.
+Repeated copies collapse map-side before any shuffle, and "next row" is
+found without a window over a whole customer (see
+:mod:`tillroll.operators.sequence`), so a customer holding a large share
+of all events cannot stall one task.
 """
 
 from __future__ import annotations
@@ -31,13 +33,12 @@ def history(subs: DataFrame, customer_ids=None) -> DataFrame:
     """Distinct plan changes of the chosen customers (all when ``customer_ids`` is None)."""
     if customer_ids is not None:
         subs = subs.filter(F.col("customer_id").isin(list(customer_ids)))
-    return distinct_history(subs, "customer_id", COLUMNS)
+    return distinct_history(subs, COLUMNS)
 
 
 def history_with_next(subs: DataFrame, customer_ids=None, position: str | None = None) -> DataFrame:
-    return with_next(
-        history(subs, customer_ids), "customer_id", ORDER, ["plan_id", "start_date"], position=position
-    )
+    """Distinct plan changes with ``next_plan_id`` and ``next_start_date``."""
+    return with_next(history(subs, customer_ids), "customer_id", "start_date", "plan_id", position=position)
 
 
 def _plan_names(plans: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ FROM n LEFT JOIN plans p ON n.plan_id = p.plan_id
 
 def journey(subs: DataFrame, plans: DataFrame, customer_ids=None) -> DataFrame:
     """Each chosen customer's plan history in order, numbered from 1."""
-    h = with_next(history(subs, customer_ids), "customer_id", ORDER, [], position="step")
+    h = history_with_next(subs, customer_ids, position="step")
     return h.join(_plan_names(plans), "plan_id", "left").select(
         "customer_id", F.col("step").cast("int"), "plan_id", "plan_name", "start_date"
     )
@@ -163,25 +164,28 @@ SELECT churned, CAST({half_up("churned", "customers", 1, 100)} AS DECIMAL(5,1))
 def trial_churn(subs: DataFrame, within_days: int = 7) -> DataFrame:
     """Customers with a cancellation 0..``within_days`` days after one of their trial starts.
 
-    For each cancellation the latest trial start on or before it is carried
-    forward by an ordered window; if any trial is close enough, that one is.
-    This avoids pairing every trial with every cancellation of a customer.
+    For each cancellation only the latest trial start on or before it can
+    be closest, so the check runs on one row per customer and day: the
+    latest trial day so far is carried forward over the customer's days
+    (a window bounded by the calendar), and no trial is ever paired with
+    every cancellation.  A trial and a cancellation on the same day count
+    (gap 0), as the trial comes first in the plan order.
     """
-    h = history(subs)
-    w = (
+    days = history(subs).groupBy("customer_id", "start_date").agg(
+        F.max(F.col("plan_id") == TRIAL).alias("_trial"),
+        F.max(F.col("plan_id") == CHURN).alias("_churn"),
+    )
+    upto = (
         Window.partitionBy("customer_id")
-        .orderBy(*ORDER)
+        .orderBy("start_date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    last_trial = F.last(F.when(F.col("plan_id") == TRIAL, F.col("start_date")), ignorenulls=True).over(w)
-    marked = h.withColumn("_trial", last_trial)
+    last_trial = F.last(F.when(F.col("_trial"), F.col("start_date")), ignorenulls=True).over(upto)
+    days = days.withColumn("_gap", F.datediff(F.col("start_date"), last_trial))
     quick = F.when(
-        (F.col("plan_id") == CHURN)
-        & (F.datediff("start_date", "_trial") >= 0)
-        & (F.datediff("start_date", "_trial") <= within_days),
-        F.col("customer_id"),
+        F.col("_churn") & (F.col("_gap") >= 0) & (F.col("_gap") <= within_days), F.col("customer_id")
     )
-    counts = marked.agg(
+    counts = days.agg(
         F.count_distinct(quick).alias("churned"), F.count_distinct("customer_id").alias("customers")
     )
     return counts.select(
