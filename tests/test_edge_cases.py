@@ -134,3 +134,20 @@ def test_next_event_equals_brute_force_with_a_hot_key(spark):
             nxt = events[i + 1] if i + 1 < len(events) else (None, None)
             want[(c, p, d)] = (nxt[1], nxt[0], i + 1)
     assert got == want
+
+
+def test_monthly_revenue_billing_dates(spark):
+    subs = fx.frame(spark, "subscriptions", [
+        (1, 0, D("2020-01-24")), (1, 1, D("2020-01-31")), (1, 3, D("2020-04-15")),  # monthly then annual
+        (2, 2, D("2020-11-10")), (2, 4, D("2020-12-10")),                           # cancels on a bill day
+        (3, 1, D("2020-06-01")), (3, 2, D("2020-06-01")),                           # two plans on one day
+    ])
+    plans = fx.frame(spark, "plans", fx.PLANS)
+    got = {str(r.month_start): (r.payments, str(r.revenue)) for r in sub.monthly_revenue(subs, plans).collect()}
+    # customer 1: 9.90 on Jan 31, Feb 29, Mar 31, then 199 on Apr 15; customer 2: 19.90 on Nov 10 only;
+    # customer 3: the basic plan ends the day it starts, pro bills 1 Jun to 1 Dec
+    want = {"2020-01-01": (1, "9.90"), "2020-02-01": (1, "9.90"), "2020-03-01": (1, "9.90"),
+            "2020-04-01": (1, "199.00"), "2020-11-01": (2, "39.80")}
+    for m in ("06", "07", "08", "09", "10", "12"):
+        want[f"2020-{m}-01"] = (1, "19.90")
+    assert got == want

@@ -30,3 +30,7 @@ def test_matches_sql(spark, duck, job, sql):
 def test_odd_rows_match_sql(spark, duck_odd, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     assert_same(job(spark, data_dir("odd")), duck_odd, sql)
+
+
+def test_member_retention_matches_sql(spark, duck):
+    assert_same(loyalty.member_retention_job(spark, data_dir()), duck, loyalty.MEMBER_RETENTION_SQL)

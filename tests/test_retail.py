@@ -38,3 +38,7 @@ def test_matches_sql(spark, duck, job, sql):
 def test_odd_rows_match_sql(spark, duck_odd, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     assert_same(job(spark, data_dir("odd")), duck_odd, sql)
+
+
+def test_basket_pairs_match_sql(spark, duck):
+    assert_same(retail.basket_pairs_job(spark, data_dir()), duck, retail.BASKET_PAIRS_SQL)

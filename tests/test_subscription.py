@@ -32,3 +32,7 @@ def test_matches_sql(spark, duck, job, sql):
 def test_odd_rows_match_sql(spark, duck_odd, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     assert_same(job(spark, data_dir("odd")), duck_odd, sql)
+
+
+def test_monthly_revenue_matches_sql(spark, duck):
+    assert_same(sub.monthly_revenue_job(spark, data_dir()), duck, sub.MONTHLY_REVENUE_SQL)

@@ -34,3 +34,13 @@ def combinations_of_three(df: DataFrame, group: str, item: str) -> DataFrame:
         ).alias("item_3"),
     )
     return third
+
+
+def combinations_of_two(df: DataFrame, group: str, item: str) -> DataFrame:
+    """One row ``(group, item_1, item_2)`` per 2-subset of each group's distinct items (``item_1 < item_2``)."""
+    sets = df.groupBy(group).agg(F.array_sort(F.collect_set(item)).alias("_items"))
+    sets = sets.filter(F.size("_items") >= 2)
+    first = sets.select(group, "_items", F.posexplode("_items").alias("_i", "item_1"))
+    return first.select(
+        group, "item_1", F.explode(F.slice("_items", F.col("_i") + 2, F.size("_items"))).alias("item_2")
+    )

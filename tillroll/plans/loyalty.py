@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ratio
 from tillroll.operators import top_k, top_ties
+from tillroll.plans.sqlfrag import half_up
 from tillroll.sources import read_table
 
 RATE = 10
@@ -347,6 +349,46 @@ FROM s LEFT JOIN members j ON s.customer_id = j.customer_id
 """
 
 
+def member_retention(sales: DataFrame, members: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per join month: members, how many bought anything within ``window_days`` of joining, and the percent.
+
+    A member is retained when they have a purchase (any product) dated from
+    their join date to join date + ``window_days`` - 1.  Purchase dates are
+    reduced to distinct (customer, date) pairs before meeting the members.
+    """
+    joined = _joined_members(members)
+    days = sales.select("customer_id", "order_date").distinct()
+    kept = (
+        days.join(joined, "customer_id", "inner")
+        .filter(
+            F.col("order_date").between(F.col("join_date"), F.date_add(F.col("join_date"), window_days - 1))
+        )
+        .select("customer_id")
+        .distinct()
+        .withColumn("_kept", F.lit(1))
+    )
+    per_month = (
+        joined.join(kept, "customer_id", "left")
+        .groupBy(F.trunc("join_date", "month").alias("join_month"))
+        .agg(F.count("*").alias("members"), F.count("_kept").alias("retained"))
+    )
+    return per_month.select(
+        "join_month", "members", "retained",
+        ratio(F.col("retained"), F.col("members"), 1, 100).cast("decimal(5,1)").alias("pct"),
+    )
+
+
+MEMBER_RETENTION_SQL = f"""
+WITH j AS (SELECT customer_id, join_date FROM members WHERE join_date IS NOT NULL),
+     k AS (SELECT DISTINCT j.customer_id FROM j JOIN diner_sales s ON s.customer_id = j.customer_id
+           WHERE s.order_date BETWEEN j.join_date AND j.join_date + 29),
+     g AS (SELECT CAST(date_trunc('month', j.join_date) AS DATE) AS join_month, COUNT(*) AS members,
+                  COUNT(k.customer_id) AS retained
+           FROM j LEFT JOIN k ON j.customer_id = k.customer_id GROUP BY 1)
+SELECT join_month, members, retained, CAST({half_up("retained", "members", 1, 100)} AS DECIMAL(5,1)) AS pct FROM g
+"""
+
+
 def load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy diner_sales, menu and members into typed tables; report rows written."""
     from tillroll.plans.loading import load_tables
@@ -409,5 +451,9 @@ def customer_summary_job(spark, data_dir):
     return customer_summary(*_tables(spark, data_dir, "diner_sales", "menu", "members"))
 
 
+def member_retention_job(spark, data_dir):
+    return member_retention(*_tables(spark, data_dir, "diner_sales", "members"))
+
+
 def load_job(spark, data_dir):
     return load(spark, data_dir)

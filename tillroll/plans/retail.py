@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ratio
-from tillroll.operators import combinations_of_three, share_of_group, top_k, top_ties
+from tillroll.operators import combinations_of_three, combinations_of_two, share_of_group, top_k, top_ties
 from tillroll.plans.sqlfrag import half_up
 from tillroll.sources import publish_table, read_table
 
@@ -432,6 +432,53 @@ ORDER BY transactions DESC, product_1, product_2, product_3 LIMIT 1
 """
 
 
+def basket_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every pair of catalogue products bought together, with support and lift.
+
+    A transaction holds a product when it has a line of it with qty >= 1.
+    ``transactions`` counts baskets holding both; ``support`` is that share
+    of all transactions (4 places); ``lift`` is
+    ``pair * all / (baskets with product 1 * baskets with product 2)``, above
+    1 when the pair occurs more often than independent choices would give.
+    Names are ordered ``product_1 < product_2``.
+    """
+    cat = products.select(F.col("product_id").alias("prod_id"), "product_name")
+    bought = _bought_pairs(lines).join(cat, "prod_id", "inner")
+    singles = bought.groupBy("product_name").agg(F.count("*").alias("n"))
+    pairs = (
+        combinations_of_two(bought.select("txn_id", "product_name"), "txn_id", "product_name")
+        .groupBy(F.col("item_1").alias("product_1"), F.col("item_2").alias("product_2"))
+        .agg(F.count("*").alias("transactions"))
+    )
+    total = lines.agg(F.count_distinct("txn_id")).scalar()
+    s1 = singles.select(F.col("product_name").alias("product_1"), F.col("n").alias("n1"))
+    s2 = singles.select(F.col("product_name").alias("product_2"), F.col("n").alias("n2"))
+    joined = pairs.join(s1, "product_1").join(s2, "product_2")
+    return joined.select(
+        "product_1", "product_2", "transactions",
+        ratio(F.col("transactions"), total, 4).cast("decimal(6,4)").alias("support"),
+        ratio(
+            F.col("transactions").cast("decimal(20,0)") * total,
+            F.col("n1").cast("decimal(20,0)") * F.col("n2"),
+            4,
+        ).cast("decimal(12,4)").alias("lift"),
+    )
+
+
+BASKET_PAIRS_SQL = f"""
+WITH b AS (SELECT DISTINCT l.txn_id, p.product_name AS name
+           FROM basket_lines l JOIN product_details p ON l.prod_id = p.product_id WHERE l.qty >= 1),
+     s AS (SELECT name, COUNT(*) AS n FROM b GROUP BY 1),
+     t AS (SELECT COUNT(DISTINCT txn_id) AS total FROM basket_lines),
+     p AS (SELECT x.name AS product_1, y.name AS product_2, COUNT(*) AS transactions
+           FROM b x JOIN b y ON x.txn_id = y.txn_id AND x.name < y.name GROUP BY 1, 2)
+SELECT p.product_1, p.product_2, p.transactions,
+       CAST({half_up("p.transactions", "t.total", 4)} AS DECIMAL(6,4)) AS support,
+       CAST({half_up("p.transactions * t.total", "s1.n * s2.n", 4)} AS DECIMAL(12,4)) AS lift
+FROM p JOIN s s1 ON s1.name = p.product_1 JOIN s s2 ON s2.name = p.product_2, t
+"""
+
+
 def transaction_revenue(lines: DataFrame) -> DataFrame:
     return lines.groupBy("txn_id").agg(F.sum(line_revenue()).alias("revenue"))
 
@@ -638,6 +685,10 @@ def transaction_count_approx_job(spark, data_dir):
     return transaction_count_approx(read_table(spark, data_dir, "basket_lines"))
 
 
+def basket_pairs_job(spark, data_dir):
+    return basket_pairs(*_tables(spark, data_dir))
+
+
 def product_report_job(spark, data_dir):
     return product_report(*_tables(spark, data_dir))
 

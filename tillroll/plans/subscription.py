@@ -352,6 +352,58 @@ FROM n WHERE next_plan_id IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def monthly_revenue(
+    subs: DataFrame, plans: DataFrame, through: str = "2020-12-31",
+    monthly_plans=(1, 2), annual_plans=(3,),
+) -> DataFrame:
+    """Payments per calendar month implied by the plan history, up to ``through``.
+
+    A paid plan bills its price on its start date and then every month
+    (monthly plans) or every 12 months (annual plans) while it is held:
+    before the customer's next plan starts and not after ``through``.  A
+    plan change stops the old plan's billing; nothing is prorated.  Each
+    plan period is expanded into its billing dates (a handful per period),
+    so the work grows with the history and no customer is gathered in one
+    place.
+    """
+    limit = F.lit(through).cast("date")
+    paid = list(monthly_plans) + list(annual_plans)
+    h = history_with_next(subs).filter(
+        F.col("plan_id").isin(paid) & (F.col("start_date") <= limit)
+    )
+    priced = h.join(plans.select("plan_id", "price"), "plan_id", "inner").filter(F.col("price") > 0)
+    step = F.when(F.col("plan_id").isin(list(annual_plans)), 12).otherwise(1)
+    end = F.least(F.coalesce(F.date_sub("next_start_date", 1), limit), limit)
+    periods = priced.select(
+        "customer_id", "plan_id", "price", "start_date", end.alias("_end"), step.alias("_step")
+    ).filter(F.col("_end") >= F.col("start_date"))
+    count = (F.floor(F.months_between("_end", "start_date") / F.col("_step")) + 1).cast("int")
+    bills = (
+        periods.select("*", F.explode(F.sequence(F.lit(0), count - 1)).alias("_k"))
+        .select("customer_id", "price", "_end", F.add_months("start_date", F.col("_k") * F.col("_step")).alias("bill_date"))
+        .filter(F.col("bill_date") <= F.col("_end"))
+    )
+    return bills.groupBy(F.trunc("bill_date", "month").alias("month_start")).agg(
+        F.count("*").alias("payments"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("price").cast("decimal(14,2)").alias("revenue"),
+    )
+
+
+MONTHLY_REVENUE_SQL = _NEXT_SQL + """,
+p AS (SELECT n.customer_id, n.plan_id, pl.price, n.start_date,
+             least(coalesce(CAST(n.next_start_date - INTERVAL 1 DAY AS DATE), DATE '2020-12-31'), DATE '2020-12-31') AS e,
+             CASE WHEN n.plan_id = 3 THEN 12 ELSE 1 END AS step
+      FROM n JOIN plans pl ON n.plan_id = pl.plan_id
+      WHERE n.plan_id IN (1, 2, 3) AND pl.price > 0 AND n.start_date <= DATE '2020-12-31'),
+b AS (SELECT customer_id, price, CAST(start_date + to_months(CAST(k * step AS INTEGER)) AS DATE) AS bill_date, e
+      FROM p, range(0, 400) AS r(k))
+SELECT CAST(date_trunc('month', bill_date) AS DATE) AS month_start, COUNT(*) AS payments,
+       COUNT(DISTINCT customer_id) AS customers, CAST(SUM(price) AS DECIMAL(14,2)) AS revenue
+FROM b WHERE bill_date <= e GROUP BY 1
+"""
+
+
 def load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy plans and subscriptions into typed tables; report rows written."""
     from tillroll.plans.loading import load_tables
@@ -430,5 +482,9 @@ def plan_transitions_job(spark, data_dir):
     return plan_transitions(_subs(spark, data_dir))
 
 
+def monthly_revenue_job(spark, data_dir):
+    return monthly_revenue(_subs(spark, data_dir), _plans(spark, data_dir))
+
+
 def load_job(spark, data_dir):
     return load(spark, data_dir)
