@@ -17,7 +17,9 @@ estimate broadcasts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ratio
@@ -395,8 +397,6 @@ def top_combination(lines: DataFrame, products: DataFrame, k: int = 1) -> DataFr
     by the catalogue, not by the data).  Names are attached to the ``k``
     winners only.
     """
-    from pyspark.sql import Window
-
     ranked = products.select(
         F.col("product_id").alias("prod_id"),
         "product_name",
@@ -521,8 +521,6 @@ def transaction_count_approx(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     union of the monthly sketches, so the lines are scanned once.  The sketch
     size is chosen so that its standard error is well under ``rsd``.
     """
-    import math
-
     lg_k = min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2)) + 1))
     monthly = lines.groupBy(
         F.trunc(F.to_date("start_txn_time"), "month").alias("month_start")
