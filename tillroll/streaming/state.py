@@ -1,8 +1,10 @@
 """Where a streaming job keeps its checkpoint and output.
 
-Locations are derived from the output root and a digest of the source
-folder, so the same job over two different sources never shares progress,
-and a rerun over the same source resumes where the last run stopped.
+Locations are derived from the output root, the library version and a
+digest of the source folder, so the same job over two different sources
+never shares progress, a rerun over the same source resumes where the last
+run stopped, and a new release whose state layout changed starts afresh
+instead of failing on an old checkpoint.
 """
 
 from __future__ import annotations
@@ -11,13 +13,14 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from tillroll import __version__
 from tillroll.sources.sinks import DATABASE, output_root
 
 
 def stream_home(spark: SparkSession, job: str, source: str, root: str | None = None) -> str:
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
     base = (root or output_root(spark)).rstrip("/")
-    return f"{base}/{DATABASE}/streams/{job}/{digest}"
+    return f"{base}/{DATABASE}/streams/{job}/v{__version__}/{digest}"
 
 
 def run_available(query) -> None:
