@@ -146,6 +146,7 @@ SELECT runner_id, CAST(registration_date - INTERVAL 1 YEAR AS DATE) AS registrat
 
 
 def item_count(items: DataFrame) -> DataFrame:
+    """Pizzas ordered, every row counted (cancelled orders and unknown pizzas included)."""
     return items.agg(F.count("*").alias("items"))
 
 
@@ -153,6 +154,7 @@ ITEM_COUNT_SQL = "SELECT COUNT(*) AS items FROM customer_orders"
 
 
 def order_count(items: DataFrame) -> DataFrame:
+    """Distinct customer orders."""
     return items.agg(F.count_distinct("order_id").alias("orders"))
 
 
@@ -256,6 +258,7 @@ FROM items i JOIN runs r ON i.order_id = r.order_id AND r.distance > 0
 
 
 def hourly_volume(items: DataFrame) -> DataFrame:
+    """Pizzas ordered per hour of the day, as written (no time zone shift)."""
     return items.groupBy(F.hour("order_time").cast("int").alias("hour_of_day")).agg(
         F.count("*").alias("items")
     )
@@ -267,6 +270,7 @@ SELECT CAST(hour(order_time) AS INTEGER) AS hour_of_day, COUNT(*) AS items FROM
 
 
 def weekday_volume(items: DataFrame) -> DataFrame:
+    """Pizzas (not orders) per day of the week, by full English day name."""
     return items.groupBy(F.date_format("order_time", "EEEE").alias("weekday")).agg(
         F.count("*").alias("items")
     )

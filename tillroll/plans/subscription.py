@@ -104,6 +104,7 @@ FROM n LEFT JOIN plans p ON n.plan_id = p.plan_id
 
 
 def customer_count(subs: DataFrame) -> DataFrame:
+    """Customers the service has ever had."""
     return subs.agg(F.count_distinct("customer_id").alias("customers"))
 
 
