@@ -18,8 +18,10 @@ cleaning into the scan stage.  An order is *delivered* when its cleaned
 distance is > 0 and *timed* when its cleaned duration is > 0.
 
 Lookups are turned into a ``map<int,string>`` of topping names once
-(a scalar subquery over the 12-row table), so labels are built with
-higher-order functions per row instead of exploding and regrouping items.
+(a scalar subquery over the 12-row table), so labels and ingredient lists
+are built with higher-order functions -- once per distinct (pizza,
+exclusions, extras) variant, then attached to the items -- instead of
+exploding and regrouping every item.
 """
 
 from __future__ import annotations
