@@ -42,3 +42,24 @@ def test_odd_rows_match_sql(spark, duck_odd, job, sql):
 
 def test_basket_pairs_match_sql(spark, duck):
     assert_same(retail.basket_pairs_job(spark, data_dir()), duck, retail.BASKET_PAIRS_SQL)
+
+
+def test_approx_percentiles_within_rank_error(spark, duck):
+    got = retail.revenue_percentiles_approx_job(spark, data_dir()).collect()[0]
+    revs = [r[0] for r in duck.execute("SELECT SUM(qty * price) FROM basket_lines GROUP BY txn_id").fetchall()]
+    n = len(revs)
+    for p, v in zip((0.25, 0.5, 0.75), got):
+        assert v in set(revs)
+        assert sum(r < v for r in revs) <= (p + 0.01) * n
+        assert sum(r <= v for r in revs) >= (p - 0.01) * n
+
+
+def test_approx_transaction_counts_within_five_percent(spark, duck):
+    got = {r.month_start: r.transactions for r in retail.transaction_count_approx_job(spark, data_dir()).collect()}
+    exact = dict(duck.execute(
+        "SELECT CAST(date_trunc('month', start_txn_time) AS DATE), COUNT(DISTINCT txn_id) FROM basket_lines GROUP BY 1"
+    ).fetchall())
+    exact[None] = duck.execute("SELECT COUNT(DISTINCT txn_id) FROM basket_lines").fetchone()[0]
+    assert set(got) == set(exact)
+    for month, n in exact.items():
+        assert abs(got[month] - n) <= 0.05 * n, (month, got[month], n)
