@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ratio
-from tillroll.operators import combinations_of_three, combinations_of_two, share_of_group, top_k, top_ties
+from tillroll.operators import combinations_of_three, share_of_group, top_k, top_ties
+from tillroll.operators.combinations import item_sets
 from tillroll.plans.sqlfrag import half_up
 from tillroll.sources import publish_table, read_table
 
@@ -387,36 +388,52 @@ FROM h JOIN product_details p ON h.prod_id = p.product_id, t
 """
 
 
-def top_combination(lines: DataFrame, products: DataFrame, k: int = 1) -> DataFrame:
-    """The ``k`` most frequent sets of three distinct products in one transaction.
+def _coded_catalogue(products: DataFrame) -> DataFrame:
+    """Catalogue with ``code``: the product name's rank in code-point order.
 
-    Catalogue names are replaced by their rank in name order (a 30-row
-    lookup), so each basket's distinct products become a sorted int array;
-    all its 3-subsets are expanded and counted on fixed-width int keys with
-    map-side partial aggregation (the number of distinct triples is bounded
-    by the catalogue, not by the data).  Names are attached to the ``k``
-    winners only.
+    Baskets are expanded on these small ints (fixed-width aggregation keys)
+    and names are attached to the results only.  A window over the 30-row
+    lookup, never over facts.
     """
-    ranked = products.select(
+    return products.select(
         F.col("product_id").alias("prod_id"),
         "product_name",
         F.dense_rank().over(Window.orderBy("product_name")).alias("code"),
     )
-    bought = (
+
+
+def _bought_codes(lines: DataFrame, coded: DataFrame) -> DataFrame:
+    """(txn_id, code) of every line with qty >= 1 of a catalogue product."""
+    return (
         lines.filter(F.col("qty") >= 1)
         .select("txn_id", "prod_id")
-        .join(ranked.select("prod_id", "code"), "prod_id", "inner")
+        .join(coded.select("prod_id", "code"), "prod_id", "inner")
     )
-    triples = combinations_of_three(bought, "txn_id", "code")
-    counted = triples.groupBy("item_1", "item_2", "item_3").agg(F.count("*").alias("transactions"))
-    best = top_k(counted, k, F.col("transactions").desc(), F.col("item_1"), F.col("item_2"), F.col("item_3"))
-    names = ranked.select("code", "product_name").distinct()
-    for i in (1, 2, 3):
+
+
+def _name_codes(best: DataFrame, coded: DataFrame, n: int) -> DataFrame:
+    names = coded.select("code", "product_name").distinct()
+    for i in range(1, n + 1):
         best = best.join(
             names.select(F.col("code").alias(f"item_{i}"), F.col("product_name").alias(f"product_{i}")),
             f"item_{i}",
         )
-    return best.select("product_1", "product_2", "product_3", "transactions").orderBy(
+    return best
+
+
+def top_combination(lines: DataFrame, products: DataFrame, k: int = 1) -> DataFrame:
+    """The ``k`` most frequent sets of three distinct products in one transaction.
+
+    Each basket's distinct products become a sorted array of name codes; all
+    its 3-subsets are expanded and counted with map-side partial aggregation
+    (the number of distinct triples is bounded by the catalogue, not by the
+    data).  Names are attached to the ``k`` winners only.
+    """
+    coded = _coded_catalogue(products)
+    triples = combinations_of_three(_bought_codes(lines, coded), "txn_id", "code")
+    counted = triples.groupBy("item_1", "item_2", "item_3").agg(F.count("*").alias("transactions"))
+    best = top_k(counted, k, F.col("transactions").desc(), F.col("item_1"), F.col("item_2"), F.col("item_3"))
+    return _name_codes(best, coded, 3).select("product_1", "product_2", "product_3", "transactions").orderBy(
         F.col("transactions").desc(), "product_1", "product_2", "product_3"
     )
 
@@ -442,18 +459,23 @@ def basket_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     1 when the pair occurs more often than independent choices would give.
     Names are ordered ``product_1 < product_2``.
     """
-    cat = products.select(F.col("product_id").alias("prod_id"), "product_name")
-    bought = _bought_pairs(lines).join(cat, "prod_id", "inner")
-    singles = bought.groupBy("product_name").agg(F.count("*").alias("n"))
-    pairs = (
-        combinations_of_two(bought.select("txn_id", "product_name"), "txn_id", "product_name")
-        .groupBy(F.col("item_1").alias("product_1"), F.col("item_2").alias("product_2"))
+    coded = _coded_catalogue(products)
+    baskets = item_sets(_bought_codes(lines, coded), "txn_id", "code")
+    # One pass counts pairs and, as (a, a) "pairs", the baskets holding each product.
+    first = baskets.select("_items", F.posexplode("_items").alias("_i", "item_1"))
+    counted = (
+        first.select("item_1", F.explode(F.slice("_items", F.col("_i") + 1, F.size("_items"))).alias("item_2"))
+        .groupBy("item_1", "item_2")
         .agg(F.count("*").alias("transactions"))
     )
+    pairs = counted.filter(F.col("item_1") < F.col("item_2"))
+    singles = counted.filter(F.col("item_1") == F.col("item_2")).select(
+        F.col("item_1").alias("code"), F.col("transactions").alias("n")
+    )
     total = lines.agg(F.count_distinct("txn_id")).scalar()
-    s1 = singles.select(F.col("product_name").alias("product_1"), F.col("n").alias("n1"))
-    s2 = singles.select(F.col("product_name").alias("product_2"), F.col("n").alias("n2"))
-    joined = pairs.join(s1, "product_1").join(s2, "product_2")
+    s1 = singles.select(F.col("code").alias("item_1"), F.col("n").alias("n1"))
+    s2 = singles.select(F.col("code").alias("item_2"), F.col("n").alias("n2"))
+    joined = _name_codes(pairs.join(s1, "item_1").join(s2, "item_2"), coded, 2)
     return joined.select(
         "product_1", "product_2", "transactions",
         ratio(F.col("transactions"), total, 4).cast("decimal(6,4)").alias("support"),
