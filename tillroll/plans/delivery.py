@@ -17,11 +17,10 @@ projections, so every analysis applies them inline and Catalyst fuses the
 cleaning into the scan stage.  An order is *delivered* when its cleaned
 distance is > 0 and *timed* when its cleaned duration is > 0.
 
-Lookups are turned into a ``map<int,string>`` of topping names once
-(a scalar subquery over the 12-row table), so labels and ingredient lists
-are built with higher-order functions -- once per distinct (pizza,
-exclusions, extras) variant, then attached to the items -- instead of
-exploding and regrouping every item.
+Labels and ingredient lists are built once per distinct (pizza,
+exclusions, extras) variant -- ids exploded, joined to the topping lookup
+and regrouped on the small variant table -- and then attached to the items,
+so no lookup is gathered on the driver and the work per item is one join.
 """
 
 from __future__ import annotations
@@ -113,13 +112,6 @@ def recipes(menu: DataFrame) -> DataFrame:
     return menu.select("pizza_id", "pizza_name", digit_ids(F.col("toppings")).alias("ids"))
 
 
-def topping_names(toppings: DataFrame) -> Column:
-    """Scalar ``map<topping_id, topping_name>`` of the topping lookup."""
-    return toppings.agg(
-        F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name")))
-    ).scalar()
-
-
 def delivered_orders(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("distance") > 0).select("order_id")
 
@@ -468,16 +460,22 @@ TOP_EXCLUSION_SQL = _top_topping_sql("exclusions", "times_excluded")
 
 
 def _order_topping_list(items, toppings, column, distinct, ids_name, prefix):
-    names = topping_names(toppings)
+    """Per order: known topping ids of ``column`` in id order, as ids and as names.
+
+    Ids are exploded and joined to the lookup (Spark broadcasts it by its
+    size estimate, or shuffles when it is large); each order's list is
+    collected once, bounded by the order's own size.
+    """
     ids = items.select("order_id", F.explode(column).alias("topping_id"))
-    ids = ids.join(toppings.select("topping_id"), "topping_id", "left_semi")
+    named = ids.join(toppings, "topping_id", "inner").select(
+        "order_id", F.struct("topping_id", "topping_name").alias("_t")
+    )
     collect = F.collect_set if distinct else F.collect_list
-    per_order = ids.groupBy("order_id").agg(F.array_sort(collect("topping_id")).alias("_ids"))
-    per_order = per_order.withColumn("_names", names)
+    per_order = named.groupBy("order_id").agg(F.array_sort(collect("_t")).alias("_ts"))
     return per_order.select(
         "order_id",
-        F.array_join(F.transform("_ids", lambda x: x.cast("string")), ",").alias(ids_name),
-        F.concat(F.lit(prefix), F.array_join(F.transform("_ids", lambda x: F.col("_names")[x]), ", ")).alias("label"),
+        F.array_join(F.transform("_ts", lambda t: t["topping_id"].cast("string")), ",").alias(ids_name),
+        F.concat(F.lit(prefix), F.array_join(F.transform("_ts", lambda t: t["topping_name"]), ", ")).alias("label"),
     )
 
 
@@ -521,12 +519,6 @@ JOIN pizza_toppings t ON t.topping_id = u.id JOIN recipes r ON r.pizza_id = i.pi
 """
 
 
-def _names_of(ids: Column, names: Column) -> Column:
-    """Names of the distinct known ids, in id order."""
-    known = F.filter(F.array_sort(F.array_distinct(ids)), lambda x: names[x].isNotNull())
-    return F.transform(known, lambda x: names[x])
-
-
 VARIANT = ["pizza_id", "exclusions", "extras"]
 
 
@@ -549,18 +541,36 @@ def _per_item(items: DataFrame, described: DataFrame, column: str) -> DataFrame:
     return items.join(described, VARIANT, "inner").select("order_id", column)
 
 
+def _variant_names(variants: DataFrame, toppings: DataFrame, column: str, alias: str) -> DataFrame:
+    """Per variant: names of the distinct known ids of ``column``, in id order."""
+    ids = variants.select(*VARIANT, F.explode(F.array_distinct(column)).alias("topping_id"))
+    named = ids.join(toppings, "topping_id", "inner")
+    return named.groupBy(*VARIANT).agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("topping_id", "topping_name"))), lambda t: t["topping_name"]
+        ).alias(alias)
+    )
+
+
+def _section(names: Column, title: str) -> Column:
+    present = F.coalesce(F.size(names), F.lit(0)) > 0
+    return F.when(present, F.concat(F.lit(title), F.array_join(names, ", "))).otherwise(F.lit(""))
+
+
 def item_labels(items: DataFrame, menu: DataFrame, toppings: DataFrame) -> DataFrame:
     """``Name[ - Exclude A, B][ - Extra C]`` for every pizza on the menu."""
     variants = _variants(items).join(menu.select("pizza_id", "pizza_name"), "pizza_id", "inner")
-    variants = variants.withColumn("_names", topping_names(toppings))
-    excl = _names_of(F.col("exclusions"), F.col("_names"))
-    extra = _names_of(F.col("extras"), F.col("_names"))
-    label = F.concat(
-        F.col("pizza_name"),
-        F.when(F.size(excl) > 0, F.concat(F.lit(" - Exclude "), F.array_join(excl, ", "))).otherwise(F.lit("")),
-        F.when(F.size(extra) > 0, F.concat(F.lit(" - Extra "), F.array_join(extra, ", "))).otherwise(F.lit("")),
+    labelled = (
+        variants.join(_variant_names(variants, toppings, "exclusions", "_excl"), VARIANT, "left")
+        .join(_variant_names(variants, toppings, "extras", "_extra"), VARIANT, "left")
+        .select(
+            *VARIANT,
+            F.concat(
+                F.col("pizza_name"), _section(F.col("_excl"), " - Exclude "), _section(F.col("_extra"), " - Extra ")
+            ).alias("label"),
+        )
     )
-    return _per_item(items, variants.select(*VARIANT, label.alias("label")), "label")
+    return _per_item(items, labelled, "label")
 
 
 ITEM_LABELS_SQL = _CLEAN_SQL + """,
@@ -577,21 +587,20 @@ LEFT JOIN ex ON ex.rid = n.rid LEFT JOIN xt ON xt.rid = n.rid
 """
 
 
-def _ingredient_counts(recipe: Column, exclusions: Column, extras: Column, names: Column) -> Column:
-    """``array<struct<sort, name, n>>`` of known toppings with count > 0.
+def _ingredient_counts(variants: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per variant and known topping: count = 1 if in the recipe and not excluded, plus times added.
 
-    count = 1 if in the recipe and not excluded, plus the times it is an extra.
+    ``variants`` carries the parsed recipe ``ids``; only toppings with a
+    count above 0 appear.
     """
-    kept = F.filter(F.array_distinct(recipe), lambda x: ~F.array_contains(exclusions, x))
-    used = F.filter(F.concat(kept, extras), lambda x: names[x].isNotNull())
-    return F.transform(
-        F.array_distinct(used),
-        lambda x: F.struct(
-            F.lower(names[x]).alias("sort"),
-            names[x].alias("name"),
-            F.size(F.filter(used, lambda y: y == x)).alias("n"),
-            x.alias("topping_id"),
-        ),
+    not_excluded = F.filter(F.array_distinct("ids"), lambda x: ~F.array_contains(F.col("exclusions"), x))
+    kept = variants.select(*VARIANT, F.explode(not_excluded).alias("topping_id"))
+    added = variants.select(*VARIANT, F.explode("extras").alias("topping_id"))
+    return (
+        kept.unionByName(added)
+        .join(toppings, "topping_id", "inner")
+        .groupBy(*VARIANT, "topping_id", "topping_name")
+        .agg(F.count("*").alias("n"))
     )
 
 
@@ -601,14 +610,15 @@ def ingredient_list(items: DataFrame, menu: DataFrame, toppings: DataFrame) -> D
     The text is built once per distinct variant and attached to every item.
     """
     variants = _variants(items).join(recipes(menu), "pizza_id", "inner")
-    variants = variants.withColumn("_names", topping_names(toppings))
-    counted = F.array_sort(_ingredient_counts(F.col("ids"), F.col("exclusions"), F.col("extras"), F.col("_names")))
-    text = F.transform(
-        counted,
-        lambda s: F.when(s["n"] >= 2, F.concat(s["n"].cast("string"), F.lit("x"), s["name"])).otherwise(s["name"]),
+    counts = _ingredient_counts(variants, toppings)
+    text = F.when(F.col("n") >= 2, F.concat(F.col("n").cast("string"), F.lit("x"), F.col("topping_name")))
+    part = F.struct(
+        F.lower("topping_name").alias("_sort"), "topping_name", text.otherwise(F.col("topping_name")).alias("_text")
     )
-    described = variants.select(
-        *VARIANT, F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(text, ", ")).alias("ingredients")
+    texts = counts.groupBy(*VARIANT).agg(F.array_sort(F.collect_list(part)).alias("_parts"))
+    listed = F.coalesce(F.array_join(F.transform("_parts", lambda p: p["_text"]), ", "), F.lit(""))
+    described = variants.join(texts, VARIANT, "left").select(
+        *VARIANT, F.concat(F.col("pizza_name"), F.lit(": "), listed).alias("ingredients")
     )
     return _per_item(items, described, "ingredients")
 
@@ -639,21 +649,13 @@ def ingredient_usage(items: DataFrame, runs: DataFrame, menu: DataFrame, topping
     extras); the ingredient arithmetic then runs once per variant and is
     weighted by its count.
     """
-    variants = (
-        _delivered_items(items, runs)
-        .groupBy("pizza_id", "exclusions", "extras")
-        .agg(F.count("*").alias("_n"))
-        .join(recipes(menu), "pizza_id", "inner")
-        .withColumn("_names", topping_names(toppings))
-    )
-    parts = variants.select(
-        "_n",
-        F.explode(_ingredient_counts(F.col("ids"), F.col("exclusions"), F.col("extras"), F.col("_names"))).alias("s"),
-    )
-    totals = parts.groupBy(F.col("s.topping_id").alias("topping_id")).agg(
-        F.sum(F.col("s.n") * F.col("_n")).cast("bigint").alias("quantity")
+    delivered = _delivered_items(items, runs).groupBy(*VARIANT).agg(F.count("*").alias("_items"))
+    variants = delivered.join(recipes(menu), "pizza_id", "inner")
+    counts = _ingredient_counts(variants.drop("_items"), toppings)
+    weighted = counts.join(delivered, VARIANT, "inner")
+    return weighted.groupBy("topping_id", "topping_name").agg(
+        F.sum(F.col("n") * F.col("_items")).cast("bigint").alias("quantity")
     )
-    return totals.join(toppings, "topping_id", "inner").select("topping_id", "topping_name", "quantity")
 
 
 INGREDIENT_USAGE_SQL = _CLEAN_SQL + """,
