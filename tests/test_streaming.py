@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from tillroll.plans import delivery
 from tillroll.streaming import current_plan, hourly_revenue, runs_clean
+from tillroll.streaming.state import stream_home
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -41,6 +42,9 @@ def test_hourly_revenue_stream_counts_late_lines(spark, duck):
     for path, part in pieces[:3]:
         pq.write_table(part, path)
     hourly_revenue.run(spark, folder)
+    # the next refresh starts from this table and recomputes only recent days
+    home = stream_home(spark, "retail_hourly_revenue", folder)
+    assert hourly_revenue.previous_totals(spark, home) is not None
     for path, part in pieces[3:]:
         pq.write_table(part, path)
     result = hourly_revenue.run(spark, folder)

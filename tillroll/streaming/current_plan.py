@@ -7,10 +7,12 @@ distinct events and the latest (start_date, plan_id).  A late event older
 than the current one only raises the count.
 
 Each micro-batch appends the changed customers' full rows, tagged with the
-batch id, to an update log (merge on read).  Replaying a batch appends the
-same rows again, so the merged table -- the row of the latest batch per
+batch id, to an update log partitioned by batch.  Replaying a batch appends
+the same rows again, so the merged table -- the row of the latest batch per
 customer -- never changes on a replay or restart.  The merged table is
-published as ``subscription_current_plan``.
+published as ``subscription_current_plan`` and remembers the last batch it
+merged; the next refresh reads only the log partitions of later batches and
+upserts their customers into it.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 
 from tillroll.sources import publish_table
 from tillroll.sources.read import read_stream
-from tillroll.streaming.state import run_available, stream_home
+from tillroll.streaming.state import previous_table, run_available, stream_home
+
+TABLE = "subscription_current_plan"
 
 EVENT = ["customer_id", "plan_id", "start_date"]
 
@@ -38,8 +42,20 @@ def per_customer(events: DataFrame) -> DataFrame:
 def merge(log: DataFrame) -> DataFrame:
     """The current table from the update log: each customer's row from the latest batch."""
     return log.groupBy("customer_id").agg(
-        F.max_by(F.struct("plan_id", "start_date", "changes"), "batch_id").alias("r")
-    ).select("customer_id", "r.plan_id", "r.start_date", "r.changes")
+        F.max_by(F.struct("plan_id", "start_date", "changes", "batch_id"), "batch_id").alias("r")
+    ).select("customer_id", "r.plan_id", "r.start_date", "r.changes", "r.batch_id")
+
+
+def upsert(previous: DataFrame | None, log: DataFrame) -> DataFrame:
+    """Merge the log batches after the previous table's last batch into it, by customer."""
+    if previous is None:
+        return merge(log)
+    last = previous.agg(F.max("batch_id")).collect()[0][0]
+    if last is None:
+        return merge(log)
+    changed = merge(log.filter(F.col("batch_id") > F.lit(last)))
+    kept = previous.join(changed.select("customer_id"), "customer_id", "left_anti")
+    return kept.unionByName(changed)
 
 
 CURRENT_PLAN_SQL = """
@@ -56,7 +72,8 @@ def start(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1,
     log_path = f"{home}/updates"
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(log_path)
 
     events = read_stream(spark, source_dir, "subscriptions", max_files_per_trigger)
     writer = (
@@ -73,7 +90,9 @@ def run(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, ro
     """Merge every event file that has arrived, then publish and return the current-plan table."""
     query, log_path = start(spark, source_dir, max_files_per_trigger, root)
     run_available(query)
-    return publish_table(merge(spark.read.parquet(log_path)), "subscription_current_plan")
+    home = stream_home(spark, "subscription_current_plan", source_dir, root)
+    merged = upsert(previous_table(spark, TABLE, home), spark.read.parquet(log_path))
+    return publish_table(merged, TABLE, root=home).drop("batch_id")
 
 
 def current_plan_upsert_job(spark, data_dir):

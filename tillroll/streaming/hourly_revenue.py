@@ -10,17 +10,27 @@ log (latest batch per key, duplicates removed) is exactly-once.
 
 The published table ``retail_hourly_revenue`` folds the resolved log to one
 row per hour.  All lines of a transaction share its time, so the distinct
-transaction count per hour is exact.
+transaction count per hour is exact.  The log is partitioned by day, and a
+refresh recomputes only the hours that could still change: hours older than
+the previous table's last hour minus the lateness (and one more hour) were
+final when that table was written -- their state was dropped and later lines
+for them are discarded -- so they are taken from it unchanged and only the
+recent days of the log are read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import publish_table
 from tillroll.sources.read import read_stream
-from tillroll.streaming.state import run_available, stream_home
+from tillroll.streaming.state import previous_table, run_available, stream_home
+
+TABLE = "retail_hourly_revenue"
 
 
 def event_instant(ts: Column) -> Column:
@@ -95,7 +105,10 @@ def start(
     log_path = f"{home}/updates"
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
+            "day", F.to_date("hour_start")
+        )
+        tagged.write.mode("append").partitionBy("day").parquet(log_path)
 
     lines = read_stream(spark, source_dir, "basket_lines", max_files_per_trigger)
     writer = (
@@ -115,7 +128,34 @@ def run(
     """Process every file that has arrived, then publish and return the hourly totals."""
     query, log_path = start(spark, source_dir, lateness, max_files_per_trigger, root)
     run_available(query)
-    return publish_table(resolve(spark.read.parquet(log_path)), "retail_hourly_revenue")
+    home = stream_home(spark, "retail_hourly_revenue", source_dir, root)
+    return publish_table(refreshed(spark, log_path, home, lateness), TABLE, root=home)
+
+
+def duration(text: str) -> dt.timedelta:
+    """``'3 days'``, ``'12 hours'``, ``'30 minutes'`` or ``'10 seconds'`` as a timedelta."""
+    m = re.fullmatch(r"\s*(\d+)\s*(day|hour|minute|second)s?\s*", text)
+    if not m:
+        raise ValueError(f"unsupported duration {text!r}")
+    return dt.timedelta(**{m.group(2) + "s": int(m.group(1))})
+
+
+def previous_totals(spark: SparkSession, home: str) -> DataFrame | None:
+    """The last published hourly table of this stream, if the catalog still has it."""
+    return previous_table(spark, TABLE, home)
+
+
+def refreshed(spark: SparkSession, log_path: str, home: str, lateness: str) -> DataFrame:
+    """Hourly totals, recomputing only the hours that may have changed since the last refresh."""
+    log = spark.read.parquet(log_path)
+    previous = previous_totals(spark, home)
+    last = previous.agg(F.max("hour_start")).collect()[0][0] if previous is not None else None
+    if last is None:
+        return resolve(log)
+    cutoff = last - duration(lateness) - dt.timedelta(hours=1)
+    at = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    recent = resolve(log.filter(F.col("day") >= F.lit(cutoff.date()))).filter(F.col("hour_start") >= at)
+    return previous.filter(F.col("hour_start") < at).unionByName(recent)
 
 
 def hourly_revenue_stream_job(spark, data_dir):

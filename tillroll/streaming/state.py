@@ -10,8 +10,9 @@ instead of failing on an old checkpoint.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import __version__
 from tillroll.sources.sinks import DATABASE, output_root
@@ -28,3 +29,19 @@ def run_available(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def _path(uri: str) -> str:
+    return urlparse(uri).path if uri.startswith("file:") else uri
+
+
+def previous_table(spark: SparkSession, name: str, home: str) -> DataFrame | None:
+    """Catalog table ``tillroll.<name>`` if it was last published by the stream living in ``home``."""
+    qualified = f"{DATABASE}.{name}"
+    if not spark.catalog.tableExists(qualified):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+    location = next((r.data_type for r in rows if r.col_name == "Location"), "")
+    if not _path(location).startswith(_path(home) + "/"):
+        return None
+    return spark.table(qualified)
