@@ -25,7 +25,6 @@ from tillroll.plans.sqlfrag import half_up, signed_half_up
 from tillroll.sources import read_table
 
 TRIAL, ANNUAL, CHURN = 0, 3, 4
-ORDER = ["start_date", "plan_id"]
 COLUMNS = ["customer_id", "plan_id", "start_date"]
 
 
