@@ -59,3 +59,14 @@ PIZZA_TOPPINGS = [
 ]
 PLANS = [(0, "trial", Decimal("0.00")), (1, "basic monthly", Decimal("9.90")), (2, "pro monthly", Decimal("19.90")),
          (3, "pro annual", Decimal("199.00")), (4, "churn", None)]
+
+SUBSCRIPTIONS = [
+    (1, 0, D("2020-08-01")), (1, 1, D("2020-08-08")),
+    (2, 0, D("2020-09-20")), (2, 3, D("2020-09-27")),
+    (11, 0, D("2020-11-19")), (11, 4, D("2020-11-26")),
+    (13, 0, D("2020-12-15")), (13, 1, D("2020-12-22")), (13, 2, D("2021-03-29")),
+    (15, 0, D("2020-03-17")), (15, 2, D("2020-03-24")), (15, 4, D("2020-04-29")),
+    (16, 0, D("2020-05-31")), (16, 1, D("2020-06-07")), (16, 3, D("2020-10-21")),
+    (18, 0, D("2020-07-06")), (18, 2, D("2020-07-13")),
+    (19, 0, D("2020-06-22")), (19, 2, D("2020-06-29")), (19, 3, D("2020-08-29")),
+]

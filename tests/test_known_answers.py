@@ -132,3 +132,36 @@ def test_weekly_signups_no_cap(spark):
     ])
     got = as_dict(dl.weekly_signups(runners))
     assert got == {1: 1, 4: 1, 0: 1, 13: 1}
+
+
+@pytest.fixture(scope="module")
+def streaming_service(spark):
+    return fx.frame(spark, "subscriptions", fx.SUBSCRIPTIONS), fx.frame(spark, "plans", fx.PLANS)
+
+
+def test_subscription_journeys(streaming_service):
+    from tillroll.plans import subscription as sub
+
+    subs, plans = streaming_service
+    assert {r.days for r in sub.trial_length(subs).collect()} == {7}
+    months = [r.months for r in sub.plan_months(subs, plans, customer_ids=[19]).orderBy("start_date").collect()]
+    assert months == [0, 2, None]
+    steps = [(r.step, r.plan_name) for r in sub.journey(subs, plans, customer_ids=[13]).orderBy("step").collect()]
+    assert steps == [(1, "trial"), (2, "basic monthly"), (3, "pro monthly")]
+
+
+def test_subscription_rates_and_snapshot(streaming_service):
+    from tillroll.plans import subscription as sub
+
+    subs, plans = streaming_service
+    D = decimal.Decimal
+    assert tuple(sub.churn_rate(subs).collect()[0]) == (2, D("25.0"))
+    assert tuple(sub.trial_churn(subs).collect()[0]) == (1, 13)
+    mix = {r.next_plan_id: (r.customers, r.pct) for r in sub.post_trial_mix(subs).collect()}
+    assert mix == {1: (3, D("37.5")), 2: (3, D("37.5")), 3: (1, D("12.5")), 4: (1, D("12.5"))}
+    snap = {r.plan_id: (r.customers, r.pct) for r in sub.plan_snapshot(subs, plans).collect()}
+    assert snap == {1: (2, D("25.0")), 2: (1, D("12.5")), 3: (3, D("37.5")), 4: (2, D("25.0"))}
+    assert sub.days_to_annual(subs).collect()[0][0] == 73
+    hist = {r.bucket: (r.period, r.customers) for r in sub.upgrade_histogram(subs).collect()}
+    assert hist == {1: ("0 - 30 days", 1), 3: ("61 - 90 days", 1), 5: ("121 - 150 days", 1)}
+    assert sub.annual_upgrades(subs).collect()[0][0] == 3
