@@ -165,15 +165,24 @@ SELECT runner_id, COUNT(*) AS delivered FROM runs WHERE distance > 0 GROUP BY 1
 """
 
 
-def _delivered_items(items: DataFrame, runs: DataFrame) -> DataFrame:
-    return items.join(delivered_orders(runs), "order_id", "left_semi")
+def _delivered_counts(items: DataFrame, runs: DataFrame, *keys) -> DataFrame:
+    """Delivered pizzas counted per ``keys`` (names or aliased columns), as ``n``.
+
+    Pizzas are first counted per order and key with map-side partial
+    aggregation, so an order holding many pizzas reaches the join with the
+    delivered orders as a few rows; the counts are then summed per key.
+    """
+    per_order = items.groupBy("order_id", *keys).agg(F.count("*").alias("n"))
+    delivered = per_order.join(delivered_orders(runs), "order_id", "left_semi")
+    key_columns = [c for c in per_order.columns if c not in ("order_id", "n")]
+    return delivered.groupBy(*key_columns).agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def items_by_product(items: DataFrame, runs: DataFrame, menu: DataFrame) -> DataFrame:
     """Delivered pizzas per kind on the menu."""
-    per_order = _delivered_items(items, runs).groupBy("pizza_id").agg(F.count("*").alias("delivered"))
-    return per_order.join(menu.select("pizza_id", "pizza_name"), "pizza_id", "inner").select(
-        "pizza_id", "pizza_name", "delivered"
+    counts = _delivered_counts(items, runs, "pizza_id")
+    return counts.join(menu.select("pizza_id", "pizza_name"), "pizza_id", "inner").select(
+        "pizza_id", "pizza_name", F.col("n").alias("delivered")
     )
 
 
@@ -225,9 +234,11 @@ GROUP BY i.order_id ORDER BY items DESC, i.order_id LIMIT 1
 
 def changed_items(items: DataFrame, runs: DataFrame) -> DataFrame:
     """Delivered pizzas per customer with at least one change and with none."""
-    changed = (F.size("exclusions") > 0) | (F.size("extras") > 0)
-    return _delivered_items(items, runs).groupBy("customer_id").agg(
-        F.count_if(changed).alias("changed"), F.count_if(~changed).alias("unchanged")
+    changed = ((F.size("exclusions") > 0) | (F.size("extras") > 0)).alias("_changed")
+    counts = _delivered_counts(items, runs, "customer_id", changed)
+    return counts.groupBy("customer_id").agg(
+        F.coalesce(F.sum(F.when(F.col("_changed"), F.col("n"))), F.lit(0)).cast("bigint").alias("changed"),
+        F.coalesce(F.sum(F.when(~F.col("_changed"), F.col("n"))), F.lit(0)).cast("bigint").alias("unchanged"),
     )
 
 
@@ -241,8 +252,9 @@ FROM items i JOIN runs r ON i.order_id = r.order_id AND r.distance > 0 GROUP BY
 
 def both_changes(items: DataFrame, runs: DataFrame) -> DataFrame:
     """Delivered pizzas with both an exclusion and an extra."""
-    both = (F.size("exclusions") > 0) & (F.size("extras") > 0)
-    return _delivered_items(items, runs).agg(F.count_if(both).alias("items"))
+    both = ((F.size("exclusions") > 0) & (F.size("extras") > 0)).alias("_both")
+    counts = _delivered_counts(items, runs, both)
+    return counts.agg(F.coalesce(F.sum(F.when(F.col("_both"), F.col("n"))), F.lit(0)).cast("bigint").alias("items"))
 
 
 BOTH_CHANGES_SQL = _CLEAN_SQL + """
@@ -649,7 +661,7 @@ def ingredient_usage(items: DataFrame, runs: DataFrame, menu: DataFrame, topping
     extras); the ingredient arithmetic then runs once per variant and is
     weighted by its count.
     """
-    delivered = _delivered_items(items, runs).groupBy(*VARIANT).agg(F.count("*").alias("_items"))
+    delivered = _delivered_counts(items, runs, *VARIANT).withColumnRenamed("n", "_items")
     variants = delivered.join(recipes(menu), "pizza_id", "inner")
     counts = _ingredient_counts(variants.drop("_items"), toppings)
     weighted = counts.join(delivered, VARIANT, "inner")
@@ -674,21 +686,29 @@ FROM parts p JOIN pizza_toppings t ON t.topping_id = p.id GROUP BY 1, 2
 
 
 def _revenue_parts(items, runs, prices, default_price):
-    delivered = F.col("_d")
-    marked = items.join(
+    """Base revenue of delivered pizzas and extras counted on all and on delivered orders.
+
+    Pizzas are summed per order and kind first, so the join with delivered
+    orders carries one row per order and kind.
+    """
+    per_order = items.groupBy("order_id", "pizza_id").agg(
+        F.count("*").alias("n"), F.sum(F.size("extras")).alias("x")
+    )
+    marked = per_order.join(
         delivered_orders(runs).withColumn("_d", F.lit(True)), "order_id", "left"
-    ).withColumn("_d", F.coalesce(delivered, F.lit(False)))
+    ).withColumn("_d", F.coalesce(F.col("_d"), F.lit(False)))
     return marked.agg(
-        F.coalesce(F.sum(F.when(delivered, _price(prices, default_price))), F.lit(0)).alias("base"),
-        F.coalesce(F.sum(F.size("extras")), F.lit(0)).alias("extras_all"),
-        F.coalesce(F.sum(F.when(delivered, F.size("extras"))), F.lit(0)).alias("extras_delivered"),
+        F.coalesce(F.sum(F.when(F.col("_d"), _price(prices, default_price) * F.col("n"))), F.lit(0)).alias("base"),
+        F.coalesce(F.sum("x"), F.lit(0)).alias("extras_all"),
+        F.coalesce(F.sum(F.when(F.col("_d"), F.col("x"))), F.lit(0)).alias("extras_delivered"),
     )
 
 
 def revenue(items: DataFrame, runs: DataFrame, prices: dict = PRICES, default_price: int = DEFAULT_PRICE) -> DataFrame:
     """List-price revenue of delivered pizzas."""
-    d = _delivered_items(items, runs)
-    return d.agg(F.coalesce(F.sum(_price(prices, default_price)), F.lit(0)).cast("bigint").alias("revenue"))
+    counts = _delivered_counts(items, runs, "pizza_id")
+    earned = F.sum(_price(prices, default_price) * F.col("n"))
+    return counts.agg(F.coalesce(earned, F.lit(0)).cast("bigint").alias("revenue"))
 
 
 REVENUE_SQL = _CLEAN_SQL + """
