@@ -10,12 +10,12 @@ log (latest batch per key, duplicates removed) is exactly-once.
 
 The published table ``retail_hourly_revenue`` folds the resolved log to one
 row per hour.  All lines of a transaction share its time, so the distinct
-transaction count per hour is exact.  The log is partitioned by day, and a
+transaction count per hour is exact.  The log is partitioned by month, and a
 refresh recomputes only the hours that could still change: hours older than
 the previous table's last hour minus the lateness (and one more hour) were
 final when that table was written -- their state was dropped and later lines
 for them are discarded -- so they are taken from it unchanged and only the
-recent days of the log are read.
+recent months of the log are read (one file per month and batch).
 """
 
 from __future__ import annotations
@@ -106,9 +106,9 @@ def start(
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-            "day", F.to_date("hour_start")
+            "month", F.trunc(F.to_date("hour_start"), "month")
         )
-        tagged.write.mode("append").partitionBy("day").parquet(log_path)
+        tagged.repartition("month").write.mode("append").partitionBy("month").parquet(log_path)
 
     lines = read_stream(spark, source_dir, "basket_lines", max_files_per_trigger)
     writer = (
@@ -154,7 +154,8 @@ def refreshed(spark: SparkSession, log_path: str, home: str, lateness: str) -> D
         return resolve(log)
     cutoff = last - duration(lateness) - dt.timedelta(hours=1)
     at = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    recent = resolve(log.filter(F.col("day") >= F.lit(cutoff.date()))).filter(F.col("hour_start") >= at)
+    first_month = cutoff.date().replace(day=1)
+    recent = resolve(log.filter(F.col("month") >= F.lit(first_month))).filter(F.col("hour_start") >= at)
     return previous.filter(F.col("hour_start") < at).unionByName(recent)
 
 
