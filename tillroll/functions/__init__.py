@@ -8,7 +8,6 @@ from tillroll.functions.columns import (
     format_hms,
     keyed_rating,
     ratio,
-    rounded,
     timestamp_or_null,
 )
 
@@ -20,6 +19,5 @@ __all__ = [
     "format_hms",
     "keyed_rating",
     "ratio",
-    "rounded",
     "timestamp_or_null",
 ]

@@ -63,11 +63,6 @@ def ratio(num: Column, den: Column, scale: int, factor: int = 1, num_scale: int
     return F.round(q, scale).cast(f"decimal({min(38, 20 + scale)},{scale})")
 
 
-def rounded(value: Column, scale: int, precision: int) -> Column:
-    """Round a decimal half up and give it a fixed result type."""
-    return F.round(value, scale).cast(f"decimal({precision},{scale})")
-
-
 def format_hms(seconds: Column) -> Column:
     """Whole seconds as ``HH:MM:SS`` with two-digit fields and a ``-`` when negative.
 
