@@ -53,3 +53,11 @@ def test_matches_sql(spark, duck, job, sql):
 def test_odd_rows_match_sql(spark, duck_odd, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     assert_same(job(spark, data_dir("odd")), duck_odd, sql)
+
+
+def test_runner_weekly_matches_sql(spark, duck):
+    assert_same(dl.runner_weekly_job(spark, data_dir()), duck, dl.RUNNER_WEEKLY_SQL)
+
+
+def test_runner_weekly_on_odd_rows(spark, duck_odd):
+    assert_same(dl.runner_weekly_job(spark, data_dir("odd")), duck_odd, dl.RUNNER_WEEKLY_SQL)

@@ -869,6 +869,37 @@ LEFT JOIN wa ON r.runner_id = wa.runner_id
 """
 
 
+def runner_weekly(items: DataFrame, runs: DataFrame, anchor: str = "2020-01-01") -> DataFrame:
+    """Per runner and 7-day period of the order date: orders, deliveries and mean speed.
+
+    An order is dated by its earliest pizza's ``order_time``; ``week`` counts
+    7-day periods from ``anchor`` (week 1 starts on it, earlier dates give 0
+    or below).  Orders without pizzas have no date and are left out.
+    ``avg_speed_kmh`` is the mean of the orders' rounded speeds, rounded
+    half up, over timed orders with a distance (null when there are none).
+    """
+    dated = runs.join(_order_sizes(items).select("order_id", "order_time"), "order_id", "inner")
+    week = (F.floor(F.datediff(F.to_date("order_time"), F.lit(anchor).cast("date")) / 7) + 1).cast("int")
+    timed = (F.col("duration") > 0) & F.col("distance").isNotNull()
+    return dated.groupBy("runner_id", week.alias("week")).agg(
+        F.count("*").alias("orders"),
+        F.count_if(F.col("distance") > 0).alias("delivered"),
+        ratio(F.sum(F.when(timed, _speed())), F.count_if(timed), 2, num_scale=2).cast("decimal(9,2)").alias("avg_speed_kmh"),
+    )
+
+
+RUNNER_WEEKLY_SQL = _CLEAN_SQL + f""",
+sizes AS (SELECT order_id, MIN(order_time) AS order_time FROM items GROUP BY 1),
+d AS (SELECT r.*, CAST(floor((CAST(s.order_time AS DATE) - DATE '2020-01-01') / 7) + 1 AS INTEGER) AS week,
+             CASE WHEN r.duration > 0 AND r.distance IS NOT NULL
+                  THEN CAST({half_up("CAST(r.distance * 100 AS BIGINT) * 60", "r.duration * 100", 2)} AS DECIMAL(9,2)) END AS kmh
+      FROM runs r JOIN sizes s ON r.order_id = s.order_id)
+SELECT runner_id, week, COUNT(*) AS orders, COUNT(*) FILTER (WHERE distance > 0) AS delivered,
+       CAST({half_up("SUM(CAST(kmh * 100 AS BIGINT))", "COUNT(kmh) * 100", 2)} AS DECIMAL(9,2)) AS avg_speed_kmh
+FROM d GROUP BY 1, 2
+"""
+
+
 def add_product(
     menu: DataFrame, toppings: DataFrame, pizza_id: int = 3, name: str = "Supreme",
     topping_ids: list[int] | None = None, current: DataFrame | None = None,
@@ -1079,5 +1110,9 @@ def ingredient_usage_job(spark, data_dir):
     )
 
 
+def runner_weekly_job(spark, data_dir):
+    return runner_weekly(_items(spark, data_dir), _runs(spark, data_dir))
+
+
 def runner_scorecard_job(spark, data_dir):
     return runner_scorecard(_lookup(spark, data_dir, "runners"), _items(spark, data_dir), _runs(spark, data_dir))
