@@ -37,6 +37,11 @@ def priced(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def copies(n: str = "n") -> Column:
+    """Generator giving one row per purchase counted in ``n`` (restores the multiset)."""
+    return F.explode(F.array_repeat(F.lit(True), F.col(n).cast("int")))
+
+
 def _joined_members(members: DataFrame) -> DataFrame:
     return members.filter(F.col("join_date").isNotNull()).select("customer_id", "join_date")
 
@@ -71,8 +76,9 @@ SELECT customer_id, COUNT(DISTINCT order_date) AS visit_days FROM diner_sales GR
 
 def first_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Distinct menu items bought on each customer's first purchase date."""
-    first = sales.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    day_items = sales.join(first, ["customer_id", "order_date"], "inner")
+    daily = sales.select("customer_id", "order_date", "product_id").distinct()
+    first = daily.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
+    day_items = daily.join(first, ["customer_id", "order_date"], "inner")
     return (
         day_items.join(menu, "product_id", "inner")
         .select("customer_id", "order_date", "product_name")
@@ -130,11 +136,14 @@ def _member_dates(sales: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _purchases_on(sales: DataFrame, menu: DataFrame, days: DataFrame) -> DataFrame:
-    return (
-        sales.join(days, ["customer_id", "order_date"], "inner")
-        .join(menu, "product_id", "inner")
-        .select("customer_id", "order_date", "product_name")
-    )
+    """Every purchase on the given (customer, date) days, as a multiset.
+
+    Purchases are counted per (customer, date, product) before the join, so
+    the shuffle carries counts, not every identical purchase row.
+    """
+    counted = sales.groupBy("customer_id", "order_date", "product_id").agg(F.count("*").alias("n"))
+    picked = counted.join(days, ["customer_id", "order_date"], "inner").join(menu, "product_id", "inner")
+    return picked.select("customer_id", "order_date", "product_name", copies().alias("_copy")).drop("_copy")
 
 
 def first_after_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -268,13 +277,23 @@ WHERE j.join_date IS NOT NULL AND s.order_date <= DATE '2021-01-31' GROUP BY 1
 """
 
 
-def member_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every priced purchase flagged ``Y`` when bought on or after the buyer's join date."""
-    joined = priced(sales, menu).join(_joined_members(members), "customer_id", "left")
+def _ledger_counts(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Priced purchases counted per (customer, date, product) with the member flag."""
+    joined = daily_purchases(sales, menu).join(_joined_members(members), "customer_id", "left")
     flag = F.when(F.col("order_date") >= F.col("join_date"), F.lit("Y")).otherwise(F.lit("N"))
-    return joined.select(
-        "customer_id", "order_date", "product_name", "price", flag.alias("member")
-    )
+    return joined.select("customer_id", "order_date", "product_name", "price", flag.alias("member"), "n")
+
+
+def member_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Every priced purchase flagged ``Y`` when bought on or after the buyer's join date.
+
+    Identical purchases are counted before meeting the members table and
+    restored as separate rows afterwards.
+    """
+    ledger = _ledger_counts(sales, menu, members)
+    return ledger.select(
+        "customer_id", "order_date", "product_name", "price", "member", copies().alias("_copy")
+    ).drop("_copy")
 
 
 MEMBER_LEDGER_SQL = """
@@ -292,7 +311,7 @@ def member_ranking(sales: DataFrame, menu: DataFrame, members: DataFrame) -> Dat
     distinct member dates, so it is computed on distinct (customer, date)
     pairs and joined back on the pair; the window never sees raw purchases.
     """
-    ledger = member_ledger(sales, menu, members)
+    ledger = _ledger_counts(sales, menu, members)
     member_days = ledger.filter(F.col("member") == "Y").select("customer_id", "order_date").distinct()
     ranked = member_days.withColumn(
         "ranking",
@@ -300,8 +319,8 @@ def member_ranking(sales: DataFrame, menu: DataFrame, members: DataFrame) -> Dat
     )
     ranked = ranked.withColumn("member", F.lit("Y"))
     return ledger.join(ranked, ["customer_id", "order_date", "member"], "left").select(
-        "customer_id", "order_date", "product_name", "price", "member", "ranking"
-    )
+        "customer_id", "order_date", "product_name", "price", "member", "ranking", copies().alias("_copy")
+    ).drop("_copy")
 
 
 MEMBER_RANKING_SQL = f"""
