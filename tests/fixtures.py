@@ -1,4 +1,4 @@
-"""Small hand-written tables with known answers (made up for the tests)."""
+"""Small hand-written tables whose answers are known (worked out by hand)."""
 
 import datetime as dt
 from decimal import Decimal

@@ -32,3 +32,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     shuffled = lines.repartition(13).sortWithinPartitions("txn_id")
     assert sorted(rows_of(retail.product_report(shuffled, products))) == base
     assert rows_of(retail.avg_discount(shuffled)) == rows_of(retail.avg_discount(lines))
+
+
+def test_histories_and_labels_do_not_depend_on_partitioning(spark):
+    from tillroll.plans import delivery, subscription
+
+    subs = read_table(spark, data_dir(), "subscriptions")
+    shuffled = subs.repartition(11).sortWithinPartitions("start_date")
+    assert sorted(rows_of(subscription.plan_transitions(shuffled))) == sorted(rows_of(subscription.plan_transitions(subs)))
+    assert sorted(rows_of(subscription.journey(shuffled, read_table(spark, data_dir(), "plans")))) == sorted(
+        rows_of(subscription.journey(subs, read_table(spark, data_dir(), "plans")))
+    )
+    items = delivery.clean_items(read_table(spark, data_dir(), "customer_orders"))
+    menu = read_table(spark, data_dir(), "pizza_menu")
+    toppings = read_table(spark, data_dir(), "pizza_toppings")
+    assert sorted(rows_of(delivery.item_labels(items.repartition(5), menu, toppings))) == sorted(
+        rows_of(delivery.item_labels(items, menu, toppings))
+    )
