@@ -71,3 +71,12 @@ def test_batch_hourly_totals_match(spark, duck):
 
     lines = read_table(spark, data_dir(), "basket_lines")
     assert_same(hourly_revenue.hourly_totals(lines), duck, hourly_revenue.HOURLY_TOTALS_SQL)
+
+
+def test_runs_stream_can_drop_orders_landing_twice(spark, duck):
+    folder, pieces = land_in_pieces("runner_orders", 3)
+    for path, part in pieces:
+        pq.write_table(part, path)
+    pq.write_table(pieces[1][1], os.path.join(folder, "runner_orders-again.parquet"))  # a repeated delivery
+    result = runs_clean.run(spark, folder, dedupe_orders=True)
+    assert_same(result, duck, delivery.CLEAN_RUNS_SQL)
