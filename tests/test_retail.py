@@ -63,3 +63,13 @@ def test_approx_transaction_counts_within_five_percent(spark, duck):
     assert set(got) == set(exact)
     for month, n in exact.items():
         assert abs(got[month] - n) <= 0.05 * n, (month, got[month], n)
+
+
+def test_top_products_with_other_k(spark, duck):
+    from tillroll.sources import read_table
+
+    lines = read_table(spark, data_dir(), "basket_lines")
+    products = read_table(spark, data_dir(), "product_details")
+    got = [tuple(r) for r in retail.top_products(lines, products, k=7).collect()]
+    want = duck.execute(retail.TOP_PRODUCTS_SQL.replace("LIMIT 3", "LIMIT 7")).fetchall()
+    assert got == [tuple(r) for r in want]

@@ -36,3 +36,12 @@ def test_odd_rows_match_sql(spark, duck_odd, job, sql):
 
 def test_monthly_revenue_matches_sql(spark, duck):
     assert_same(sub.monthly_revenue_job(spark, data_dir()), duck, sub.MONTHLY_REVENUE_SQL)
+
+
+def test_snapshot_at_another_date(spark, duck):
+    from tillroll.sources import read_table
+
+    subs = read_table(spark, data_dir(), "subscriptions")
+    plans = read_table(spark, data_dir(), "plans")
+    sql = sub.PLAN_SNAPSHOT_SQL.replace("2020-12-31", "2021-03-31")
+    assert_same(sub.plan_snapshot(subs, plans, as_of="2021-03-31"), duck, sql)
