@@ -120,3 +120,34 @@ def flat_lists(values: pa.Array, lengths: Sequence[int]) -> pa.Array:
     """An Arrow list column from concatenated values and each row's number of values."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+class HashTable:
+    """Open-addressing map from 64-bit keys to non-negative integers, looked up a whole array at a time."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = max(4, (2 * len(keys)).bit_length())
+        self.keys = np.zeros(1 << self.bits, np.uint64)
+        self.values = np.full(1 << self.bits, -1, np.int32)
+        keys, values = keys.astype(np.uint64), np.asarray(values, np.int32)
+        slot = self._slot(keys)
+        while len(keys):
+            free = self.values[slot] < 0
+            self.keys[slot[free]], self.values[slot[free]] = keys[free], values[free]
+            left = self.keys[slot] != keys
+            keys, values, slot = keys[left], values[left], (slot[left] + 1) % len(self.keys)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (mix(keys) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def get(self, keys: np.ndarray, default: int = -1) -> np.ndarray:
+        keys = keys.astype(np.uint64)
+        out = np.full(len(keys), default, np.int64)
+        slot, left = self._slot(keys), np.arange(len(keys))
+        while len(left):
+            value = self.values[slot]
+            hit = (self.keys[slot] == keys) & (value >= 0)
+            out[left[hit]] = value[hit]
+            on = ~hit & (value >= 0)
+            left, keys, slot = left[on], keys[on], (slot[on] + 1) % len(self.keys)
+        return out
