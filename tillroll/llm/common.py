@@ -94,8 +94,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def bucket_of(column: str, modulus: int) -> Column:
-    """Remainder of the CRC-32 of an id's decimal digits: a fixed split into folds (null ids: null)."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % modulus
+    """Remainder of the CRC-32 of an id's decimal digits: a fixed split into folds (null ids: -1)."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % modulus, F.lit(-1))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
