@@ -151,3 +151,14 @@ class HashTable:
             on = ~hit & (value >= 0)
             left, keys, slot = left[on], keys[on], (slot[on] + 1) % len(self.keys)
         return out
+
+
+def repeated_keys(keys: DataFrame) -> DataFrame:
+    """(row, key) pairs from rows of ``row`` and a ``keys`` array, for keys that occur more than once overall.
+
+    Counts are added up before the shuffle, and the join back to the pairs can be split where one key is
+    frequent, so no task has to hold all rows of a key.
+    """
+    pairs = keys.select("row", F.explode("keys").alias("key"))
+    often = pairs.groupBy("key").count().where("count > 1").select("key")
+    return pairs.join(often, "key")
