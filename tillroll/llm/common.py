@@ -162,3 +162,49 @@ def repeated_keys(keys: DataFrame) -> DataFrame:
     pairs = keys.select("row", F.explode("keys").alias("key"))
     often = pairs.groupBy("key").count().where("count > 1").select("key")
     return pairs.join(often, "key")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], enough: int, weight: str | None = None) -> Iterator[pa.Table]:
+    """Tables of consecutive rows, sorted by their first column, that never split a group of equal values.
+
+    A table closes once it has ``enough`` rows (or ``enough`` in column ``weight``).
+    """
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        key = batch.column(0).to_numpy()
+        if size > enough and len(batch):
+            last = held[-1].column(0)[-1].as_py()
+            edges = np.flatnonzero(np.diff(key, prepend=last))
+            if len(edges):
+                cut = int(edges[0])
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held, size, batch = [], 0, batch.slice(cut)
+        if len(batch):
+            held.append(batch)
+            size += len(batch) if weight is None else int(np.asarray(batch.column(batch.schema.get_field_index(weight))).sum())
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """(row, root) for every row of the ``a``-``b`` edges: root is the smallest row it is connected with.
+
+    Alternates between linking each row's larger and its smaller neighbours to its smallest one, until
+    nothing changes. Each round is saved, so a lost executor costs one round at most.
+    """
+    edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a <> b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
+        edges = saved(small.select("e.*").where("a <> b").distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    roots = edges.select(F.col("a").alias("row"), F.col("b").alias("root"))
+    return roots.unionByName(edges.select(F.col("b").alias("row"), F.col("b").alias("root")).distinct())

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import chunks, flat_lists, mix, ranges, read, repeated_keys
+from tillroll.llm.common import chunks, flat_lists, mix, ranges, read, repeated_keys, whole_groups
 
 #: Bytes of an anchor.
 ANCHOR = 24
@@ -180,7 +180,7 @@ def find_repeats(docs: DataFrame, length: int = 100, keep: tuple[str, ...] = ("d
                 yield from _bodies(part, length)
 
     def resolve(batches):
-        for rows in _by_key(batches):
+        for rows in whole_groups(batches, SORTED, "passages"):
             yield _spans(rows, length)
 
     keys = repeated_keys(texts.select("row", "text").mapInArrow(mark, "row long, keys array<long>"))
@@ -223,23 +223,6 @@ def _bodies(part: pa.RecordBatch, length: int):
              pa.array(place[kept] - start[kept], pa.int32()), pa.array(bodies, pa.binary())], BODY)
 
 
-def _by_key(batches):
-    """Gather sorted rows until enough passages are there and a new key begins."""
-    held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        key = batch.column(0).to_numpy()
-        edges = np.flatnonzero(np.diff(key)) + 1
-        if size > SORTED and (held[-1].column(0)[-1].as_py() != key[0] or len(edges)):
-            cut = 0 if held[-1].column(0)[-1].as_py() != key[0] else int(edges[0])
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held, size, batch = [], 0, batch.slice(cut)
-        held.append(batch)
-        size += int(np.asarray(batch.column(4)).sum())
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _spans(rows: pa.Table, length: int) -> pa.RecordBatch:
     key, row, start, count, anchor = (rows[c].to_numpy() for c in ("key", "row", "start", "passages", "anchor"))
     bodies = rows["body"].to_pylist()
