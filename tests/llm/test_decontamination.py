@@ -36,8 +36,8 @@ def plain(docs, items, window=10):
 def test_index_counts_and_locates_every_occurrence():
     rng = np.random.default_rng(5)
     text = rng.integers(1, 5, 400)
-    grid = rng.integers(1, 5, (60, 3))
-    low, high = (index := FMIndex(text)).search(grid)
+    grid = rng.integers(1, 6, (60, 3))  # 5 isn't in the text
+    low, high = (index := FMIndex(text, 9)).search(grid)
     for phrase, a, b in zip(grid, low, high):
         at = [k for k in range(398) if (text[k:k + 3] == phrase).all()]
         assert sorted(index.locate(np.arange(a, b)).tolist()) == at

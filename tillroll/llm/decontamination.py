@@ -48,13 +48,13 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 class FMIndex:
-    """Backward search over integer symbols above 0, with sampled suffix positions."""
+    """Backward search over integer symbols from 1 to ``largest``, with sampled suffix positions."""
 
-    def __init__(self, symbols: np.ndarray):
+    def __init__(self, symbols: np.ndarray, largest: int):
         text = np.append(symbols, 0)
         order = suffix_array(text)
         bwt = text[order - 1]
-        self.bits = max(1, int(text.max()).bit_length())
+        self.bits = largest.bit_length()
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=(1 << self.bits)))])
         self.bwt = bwt
         self.ones, self.zeros, level = [], [], bwt
@@ -137,7 +137,7 @@ class Phrases:
             where = ranges(start, size + 1)
             symbols = ids[np.minimum(where, len(ids) - 1)].copy()
             symbols[np.cumsum(size + 1) - 1] = 1
-            index = FMIndex(symbols)
+            index = FMIndex(symbols, len(member))
             low, high = index.search(grid)
             rows = ranges(low, high - low)
             phrase = np.repeat(np.arange(len(grid)), high - low)
