@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import chunks, flat_lists, mix, ranges, read, repeated_keys, whole_groups
+from tillroll.llm.common import chunks, flat_lists, mix, ranges, read, whole_groups
 
 #: Bytes of an anchor.
 ANCHOR = 24
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 #: Suffixes sorted at a time; the copies around one anchor always stay together.
-SORTED = 400_000
+SORTED = 200_000
 
 
 def power(n: int) -> np.uint64:
@@ -164,33 +164,50 @@ def find_repeats(docs: DataFrame, length: int = 100, keep: tuple[str, ...] = ("d
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in keep]).alias("doc"),
                         F.coalesce(docs["doc_id"].cast("long"), F.lit(last)).alias("rank"),
                         F.coalesce(docs["text"].cast("binary"), F.lit(b"")).alias("text"))
-    # One shuffle of the texts serves all three steps that need them.
+    # One shuffle of the texts serves all three steps that need them, as long as each step takes all columns.
     texts = texts.repartition("row")
 
     def mark(batches):
         for batch in batches:
-            for part in chunks(batch, 1):
-                text, *_, key = anchors(part.column(1).to_pylist(), length)
+            for part in chunks(batch, 3):
+                text, *_, key = anchors(part.column(3).to_pylist(), length)
+                # An anchor that repeats right here is known to repeat. One of its places, counting double, tells
+                # the other batches; the rest stay away from the task that adds up the anchor.
+                key = key.view(np.int64)
+                _, first, back, times = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+                away = first[back] != np.arange(len(key))
+                spot = np.where(away, np.arange(len(key)) * 7919 + part.column(0).to_numpy()[text], key)
+                fields = [pa.array(spot), pa.array(key), pa.array(np.minimum(times[back], 2), pa.int32())]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), flat_lists(pa.array(key.view(np.int64)), np.bincount(text, minlength=len(part)))], ["row", "keys"])
+                    [part.column(0), flat_lists(pa.StructArray.from_arrays(fields, ["spot", "key", "n"]), np.bincount(text, minlength=len(part)))],
+                    ["row", "places"])
+
+    def judge(batches):
+        for table in whole_groups(batches, 200_000):
+            spot = table["spot"].to_numpy()
+            first = np.flatnonzero(np.diff(spot, prepend=spot[0] - 1))
+            total = np.add.reduceat(table["n"].to_numpy().astype(np.int64), first)
+            yield from table.select(["row", "key"]).filter(pa.array(np.repeat(total, np.diff(np.append(first, len(spot)))) > 1)).to_batches()
 
     def cut(batches):
         for batch in batches:
-            for part in chunks(batch, 2):
+            for part in chunks(batch, 3):
                 yield from _bodies(part, length)
 
     def resolve(batches):
         for rows in whole_groups(batches, SORTED, "passages"):
             yield _spans(rows, length)
 
-    keys = repeated_keys(texts.select("row", "text").mapInArrow(mark, "row long, keys array<long>"))
+    places = texts.mapInArrow(mark, "row long, places array<struct<spot:long,key:long,n:int>>")
+    places = places.select("row", F.inline("places")).select("spot", "key", "n", "row")
+    keys = places.repartition("spot").sortWithinPartitions("spot").mapInArrow(judge, "row long, key long")
     keys = keys.groupBy("row").agg(F.collect_set("key").alias("keys"))
-    bodies = texts.join(keys, "row").select("row", "rank", "text", "keys").mapInArrow(
+    bodies = texts.join(keys, "row").mapInArrow(
         cut, "key long, rank long, row long, start int, passages int, anchor int, body binary")
     bodies = bodies.repartition("key").sortWithinPartitions("key", "rank", "row", "start")
     spans = bodies.mapInArrow(resolve, "row long, start int, end int")
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    both = texts.join(spans, "row", "left").select("doc", "text", "spans")
+    both = texts.join(spans, "row", "left")
     done = both.select("doc", F.col("text").alias("kept"), F.lit(0).cast("long").alias("n_bytes"), "spans")
     return both.mapInArrow(_keep, done.schema)
 
@@ -201,12 +218,12 @@ BODY = ["key", "rank", "row", "start", "passages", "anchor", "body"]
 def _bodies(part: pa.RecordBatch, length: int):
     """The text around repeated anchors. Of equal bodies in one batch only the first travels; the others are
     known to repeat and go out as spans, without text, under keys of their own."""
-    texts = part.column(2).to_pylist()
+    texts = part.column(3).to_pylist()
     text, start, count, place, key = anchors(texts, length)
-    shared = np.unique(part.column(3).flatten().to_numpy(zero_copy_only=False))
+    shared = np.unique(part.column(4).flatten().to_numpy(zero_copy_only=False))
     key = key.view(np.int64)
     kept = np.flatnonzero(np.isin(key, shared))
-    row, rank = part.column(0).to_numpy()[text[kept]], part.column(1).to_numpy()[text[kept]]
+    row, rank = part.column(0).to_numpy()[text[kept]], part.column(2).to_numpy()[text[kept]]
     begin = np.cumsum([0, *map(len, texts)])[text[kept]]
     order = np.lexsort((start[kept], row, rank))
     kept, row, rank, begin = kept[order], row[order], rank[order], begin[order]
@@ -257,9 +274,9 @@ def _portions(rows: np.ndarray, count: np.ndarray, key: np.ndarray):
 
 def _keep(batches):
     for batch in batches:
-        for part in chunks(batch, 1):
+        for part in chunks(batch, 3):
             kept, size, spans = [], [], []
-            for text, found in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+            for text, found in zip(part.column(3).to_pylist(), part.column(4).to_pylist()):
                 merged: list[list[int]] = []
                 for a, b in sorted((s["start"], s["end"]) for s in found or []):
                     if merged and a <= merged[-1][1]:
@@ -270,8 +287,8 @@ def _keep(batches):
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 size.append(len(text))
                 spans.append([{"start": a, "end": b} for a, b in merged])
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(kept, pa.binary()), pa.array(size, pa.int64()),
-                                              pa.array(spans, part.column(2).type)], ["doc", "kept", "n_bytes", "spans"])
+            yield pa.RecordBatch.from_arrays([part.column(1), pa.array(kept, pa.binary()), pa.array(size, pa.int64()),
+                                              pa.array(spans, part.column(4).type)], ["doc", "kept", "n_bytes", "spans"])
 
 
 def repeated_passage_job(spark: SparkSession, data_dir: str) -> DataFrame:
