@@ -1,4 +1,4 @@
-"""Small hand-written tables whose answers are known (worked out by hand)."""
+"""Small tables with known answers: public sample rows with published results, and rows made up for the tests."""
 
 import datetime as dt
 from decimal import Decimal

@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 
 from tillroll.plans import delivery
 from tillroll.streaming import current_plan, hourly_revenue, runs_clean
-from tillroll.streaming.state import stream_home
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -37,19 +36,37 @@ def test_runs_stream_survives_restart(spark, duck):
     assert_same(again, duck, delivery.CLEAN_RUNS_SQL)
 
 
-def test_hourly_revenue_stream_counts_late_lines(spark, duck):
+def test_hourly_revenue_counts_lines_in_any_order(spark, duck):
     folder, pieces = land_in_pieces("basket_lines", 6)
-    for path, part in pieces[:3]:
+    for path, part in reversed(pieces[2:]):  # a bulk copy lands the newest lines first
         pq.write_table(part, path)
-    hourly_revenue.run(spark, folder)
-    # the next refresh starts from this table and recomputes only recent days
-    home = stream_home(spark, "retail_hourly_revenue", folder)
-    assert hourly_revenue.previous_totals(spark, home) is not None
-    for path, part in pieces[3:]:
+        hourly_revenue.run(spark, folder)
+    for path, part in pieces[:2]:
         pq.write_table(part, path)
-    result = hourly_revenue.run(spark, folder)
-    assert_same(result, duck, hourly_revenue.HOURLY_TOTALS_SQL)
     assert_same(hourly_revenue.run(spark, folder), duck, hourly_revenue.HOURLY_TOTALS_SQL)
+    assert_same(hourly_revenue.run(spark, folder), duck, hourly_revenue.HOURLY_TOTALS_SQL)
+
+
+def test_hourly_revenue_replayed_batch_changes_nothing(spark):
+    log = tempfile.mkdtemp(prefix="hourly-log-") + "/log"
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "basket_lines.parquet"))
+    for batch_id in (0, 1, 1):
+        hourly_revenue.append_sums(lines.filter(f"qty % 2 = {batch_id}"), batch_id, log)
+    got = hourly_revenue.resolve(spark.read.parquet(log))
+    want = hourly_revenue.hourly_totals(lines)
+    assert got.exceptAll(want.select(got.columns)).count() == 0 and got.count() == want.count()
+
+
+def test_streams_read_tables_of_several_part_files(spark, duck):
+    folder = tempfile.mkdtemp(prefix="landing-folders-")
+    for name in ("basket_lines", "subscriptions", "runner_orders"):
+        os.mkdir(os.path.join(folder, f"{name}.parquet"))
+        _, pieces = land_in_pieces(name, 3)
+        for path, part in pieces:
+            pq.write_table(part, os.path.join(folder, f"{name}.parquet", os.path.basename(path)))
+    assert_same(hourly_revenue.run(spark, folder), duck, hourly_revenue.HOURLY_TOTALS_SQL)
+    assert_same(current_plan.run(spark, folder), duck, current_plan.CURRENT_PLAN_SQL)
+    assert_same(runs_clean.run(spark, folder), duck, delivery.CLEAN_RUNS_SQL)
 
 
 def test_current_plan_upsert_handles_any_order_and_replays(spark, duck):

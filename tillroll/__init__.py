@@ -12,4 +12,4 @@ DataFrame so that Catalyst plans the whole query:
 ``tillroll.streaming`` holds the incremental (Structured Streaming) jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -41,7 +41,6 @@ from tillroll.functions.columns import (
 from tillroll.operators import top_k
 from tillroll.plans.sqlfrag import half_up, signed_half_up
 from tillroll.sources import publish_table, read_table
-from tillroll.sources.sinks import DATABASE
 
 PRICES = {1: 12}
 DEFAULT_PRICE = 10
@@ -389,6 +388,22 @@ SELECT CAST(MAX(duration) - MIN(duration) AS INTEGER) AS range_minutes FROM runs
 """
 
 
+def duration_summary(runs: DataFrame) -> DataFrame:
+    """Shortest, mean (2 places) and longest timed duration."""
+    timed = runs.filter(F.col("duration") > 0)
+    return timed.agg(
+        F.min("duration").alias("shortest_minutes"),
+        ratio(F.sum("duration"), F.count("*"), 2).cast("decimal(9,2)").alias("mean_minutes"),
+        F.max("duration").alias("longest_minutes"),
+    )
+
+
+DURATION_SUMMARY_SQL = _CLEAN_SQL + f"""
+SELECT MIN(duration) AS shortest_minutes, CAST({half_up("SUM(duration)", "COUNT(*)", 2)} AS DECIMAL(9,2)) AS mean_minutes,
+       MAX(duration) AS longest_minutes FROM runs WHERE duration > 0
+"""
+
+
 def _speed() -> Column:
     return ratio(F.col("distance") * 60, F.col("duration"), 2, num_scale=2).cast("decimal(9,2)")
 
@@ -534,34 +549,16 @@ JOIN pizza_toppings t ON t.topping_id = u.id JOIN recipes r ON r.pizza_id = i.pi
 VARIANT = ["pizza_id", "exclusions", "extras"]
 
 
-def _variants(items: DataFrame) -> DataFrame:
-    """Distinct (pizza_id, exclusions, extras) combinations of the items.
-
-    Most pizzas share a handful of variants, so text work runs once per
-    variant; map-side partial aggregation keeps the shuffle small even when
-    one variant holds most of the items.
-    """
-    return items.select(*VARIANT).distinct()
-
+def _topping_names(toppings: DataFrame) -> Column:
+    """The whole topping lookup as one map value, id to name: a few rows, whatever the number of orders."""
+    known = toppings.filter("topping_id is not null and topping_name is not null").select(F.struct("topping_id", "topping_name").alias("t"))
+    return known.agg(F.map_from_entries(F.collect_list("t"))).scalar()
 
-def _per_item(items: DataFrame, described: DataFrame, column: str) -> DataFrame:
-    """Attach a per-variant ``column`` to every item.
 
-    The variant table is small once aggregated, so adaptive execution turns
-    this into a broadcast join at run time and the items are not shuffled.
-    """
-    return items.join(described, VARIANT, "inner").select("order_id", column)
-
-
-def _variant_names(variants: DataFrame, toppings: DataFrame, column: str, alias: str) -> DataFrame:
-    """Per variant: names of the distinct known ids of ``column``, in id order."""
-    ids = variants.select(*VARIANT, F.explode(F.array_distinct(column)).alias("topping_id"))
-    named = ids.join(toppings, "topping_id", "inner")
-    return named.groupBy(*VARIANT).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("topping_id", "topping_name"))), lambda t: t["topping_name"]
-        ).alias(alias)
-    )
+def _names(ids: Column, names: Column) -> Column:
+    """Names of the distinct known ids, in id order."""
+    known = F.filter(F.array_sort(F.array_distinct(ids)), lambda x: F.array_contains(F.map_keys(names), x))
+    return F.transform(known, lambda x: F.element_at(names, x))
 
 
 def _section(names: Column, title: str) -> Column:
@@ -571,18 +568,15 @@ def _section(names: Column, title: str) -> Column:
 
 def item_labels(items: DataFrame, menu: DataFrame, toppings: DataFrame) -> DataFrame:
     """``Name[ - Exclude A, B][ - Extra C]`` for every pizza on the menu."""
-    variants = _variants(items).join(menu.select("pizza_id", "pizza_name"), "pizza_id", "inner")
-    labelled = (
-        variants.join(_variant_names(variants, toppings, "exclusions", "_excl"), VARIANT, "left")
-        .join(_variant_names(variants, toppings, "extras", "_extra"), VARIANT, "left")
-        .select(
-            *VARIANT,
-            F.concat(
-                F.col("pizza_name"), _section(F.col("_excl"), " - Exclude "), _section(F.col("_extra"), " - Extra ")
-            ).alias("label"),
-        )
+    rows = items.join(menu.select("pizza_id", "pizza_name"), "pizza_id", "inner").withColumn("_names", _topping_names(toppings))
+    return rows.select(
+        "order_id",
+        F.concat(
+            F.col("pizza_name"),
+            _section(_names(F.col("exclusions"), F.col("_names")), " - Exclude "),
+            _section(_names(F.col("extras"), F.col("_names")), " - Extra "),
+        ).alias("label"),
     )
-    return _per_item(items, labelled, "label")
 
 
 ITEM_LABELS_SQL = _CLEAN_SQL + """,
@@ -619,20 +613,20 @@ def _ingredient_counts(variants: DataFrame, toppings: DataFrame) -> DataFrame:
 def ingredient_list(items: DataFrame, menu: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each pizza's ingredients alphabetically with counts, as ``Name: 2xA, B``.
 
-    The text is built once per distinct variant and attached to every item.
+    Each row is worked out by itself from its own lists, the recipe and the topping lookup.
     """
-    variants = _variants(items).join(recipes(menu), "pizza_id", "inner")
-    counts = _ingredient_counts(variants, toppings)
-    text = F.when(F.col("n") >= 2, F.concat(F.col("n").cast("string"), F.lit("x"), F.col("topping_name")))
-    part = F.struct(
-        F.lower("topping_name").alias("_sort"), "topping_name", text.otherwise(F.col("topping_name")).alias("_text")
-    )
-    texts = counts.groupBy(*VARIANT).agg(F.array_sort(F.collect_list(part)).alias("_parts"))
-    listed = F.coalesce(F.array_join(F.transform("_parts", lambda p: p["_text"]), ", "), F.lit(""))
-    described = variants.join(texts, VARIANT, "left").select(
-        *VARIANT, F.concat(F.col("pizza_name"), F.lit(": "), listed).alias("ingredients")
-    )
-    return _per_item(items, described, "ingredients")
+    rows = items.join(recipes(menu), "pizza_id", "inner").withColumn("_names", _topping_names(toppings))
+    kept = F.filter(F.array_distinct("ids"), lambda x: ~F.array_contains(F.col("exclusions"), x))
+    rows = rows.withColumn("_all", F.concat(kept, F.col("extras")))
+    known = F.filter(F.array_distinct("_all"), lambda x: F.array_contains(F.map_keys("_names"), x))
+
+    def part(x: Column) -> Column:
+        name, n = F.element_at(F.col("_names"), x), F.size(F.filter("_all", lambda y: y == x))
+        text = F.when(n >= 2, F.concat(n.cast("string"), F.lit("x"), name)).otherwise(name)
+        return F.struct(F.lower(name).alias("_sort"), name.alias("_name"), text.alias("_text"))
+
+    listed = F.array_join(F.transform(F.array_sort(F.transform(known, part)), lambda p: p["_text"]), ", ")
+    return rows.select("order_id", F.concat(F.col("pizza_name"), F.lit(": "), listed).alias("ingredients"))
 
 
 _INGREDIENTS_SQL = _CLEAN_SQL + """,
@@ -1024,6 +1018,10 @@ def duration_range_job(spark, data_dir):
     return duration_range(_runs(spark, data_dir))
 
 
+def duration_summary_job(spark, data_dir):
+    return duration_summary(_runs(spark, data_dir))
+
+
 def speed_job(spark, data_dir):
     return speed(_runs(spark, data_dir))
 
@@ -1090,11 +1088,9 @@ def net_revenue_job(spark, data_dir):
 
 
 def add_product_job(spark, data_dir):
-    """Merge the new pizza into stored table ``delivery_menu`` (created from the input on first run)."""
-    name = "delivery_menu"
-    current = spark.table(f"{DATABASE}.{name}") if spark.catalog.tableExists(f"{DATABASE}.{name}") else None
-    merged = add_product(_lookup(spark, data_dir, "pizza_menu"), _lookup(spark, data_dir, "pizza_toppings"), current=current)
-    return publish_table(merged, name)
+    """Save the given menu with the new pizza merged in as table ``delivery_menu``, replacing an earlier copy."""
+    merged = add_product(_lookup(spark, data_dir, "pizza_menu"), _lookup(spark, data_dir, "pizza_toppings"))
+    return publish_table(merged, "delivery_menu")
 
 
 def ingredient_list_job(spark, data_dir):

@@ -287,13 +287,12 @@ def _ledger_counts(sales: DataFrame, menu: DataFrame, members: DataFrame) -> Dat
 def member_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every priced purchase flagged ``Y`` when bought on or after the buyer's join date.
 
-    Identical purchases are counted before meeting the members table and
-    restored as separate rows afterwards.
+    Purchases meet the members table as plain rows, so a join task that one busy
+    customer fills can be split at run time.
     """
-    ledger = _ledger_counts(sales, menu, members)
-    return ledger.select(
-        "customer_id", "order_date", "product_name", "price", "member", copies().alias("_copy")
-    ).drop("_copy")
+    joined = sales.join(menu, "product_id", "inner").join(_joined_members(members), "customer_id", "left")
+    flag = F.when(F.col("order_date") >= F.col("join_date"), F.lit("Y")).otherwise(F.lit("N"))
+    return joined.select("customer_id", "order_date", "product_name", "price", flag.alias("member"))
 
 
 MEMBER_LEDGER_SQL = """
@@ -476,3 +475,8 @@ def member_retention_job(spark, data_dir):
 
 def load_job(spark, data_dir):
     return load(spark, data_dir)
+
+
+def sorted_member_ledger_job(spark, data_dir):
+    """The member ledger in reading order: by customer, date, product and price."""
+    return member_ledger_job(spark, data_dir).orderBy("customer_id", "order_date", "product_name", "price")

@@ -479,14 +479,19 @@ def basket_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select(
         "product_1", "product_2", "transactions",
         ratio(F.col("transactions"), total, 4).cast("decimal(6,4)").alias("support"),
-        ratio(
-            F.col("transactions").cast("decimal(20,0)") * total,
-            F.col("n1").cast("decimal(20,0)") * F.col("n2"),
-            4,
-        ).cast("decimal(12,4)").alias("lift"),
+        _lift(F.col("transactions"), total, F.col("n1"), F.col("n2")).alias("lift"),
     )
 
 
+def _lift(both: Column, total: Column, n1: Column, n2: Column) -> Column:
+    """``both * total / (n1 * n2)`` rounded half up to 4 places, in whole numbers of up to 38 digits."""
+    wide = "decimal(38,0)"
+    expected = (n1.cast("decimal(19,0)") * n2.cast("decimal(19,0)")).cast(wide)
+    doubled = (both.cast("decimal(19,0)") * total.cast("decimal(19,0)")).cast(wide) * F.lit(20_000) + expected
+    steps = F.call_function("div", doubled.cast(wide), (expected * 2).cast(wide))
+    return (steps.cast("decimal(16,0)") * F.lit("0.0001").cast("decimal(4,4)")).cast("decimal(12,4)")
+
+
 BASKET_PAIRS_SQL = f"""
 WITH b AS (SELECT DISTINCT l.txn_id, p.product_name AS name
            FROM basket_lines l JOIN product_details p ON l.prod_id = p.product_id WHERE l.qty >= 1),

@@ -377,7 +377,9 @@ def monthly_revenue(
     periods = priced.select(
         "customer_id", "plan_id", "price", "start_date", end.alias("_end"), step.alias("_step")
     ).filter(F.col("_end") >= F.col("start_date"))
-    count = (F.floor(F.months_between("_end", "start_date") / F.col("_step")) + 1).cast("int")
+    # Calendar months bound the number of bills (30 January also bills on 29 February); later ones are cut below.
+    months = 12 * (F.year("_end") - F.year("start_date")) + F.month("_end") - F.month("start_date")
+    count = (F.floor(months / F.col("_step")) + 1).cast("int")
     bills = (
         periods.select("*", F.explode(F.sequence(F.lit(0), count - 1)).alias("_k"))
         .select("customer_id", "price", "_end", F.add_months("start_date", F.col("_k") * F.col("_step")).alias("bill_date"))

@@ -53,17 +53,26 @@ def stream_glob(name: str) -> str:
     return f"{name}{{,-*}}.parquet"
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(found)
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one raw table with its declared schema.
 
-    The table's files land in ``data_dir`` as ``<name>.parquet`` or
-    ``<name>-<suffix>.parquet``.  New files are picked up as they arrive; the
-    file source records the files it has processed in the query checkpoint,
-    so a restarted query never reads a committed file twice.
+    The table is either a folder ``<name>.parquet`` that part files land in, or
+    files ``<name>.parquet`` and ``<name>-<suffix>.parquet`` in ``data_dir``.
+    New files are picked up as they arrive, all that are there in one batch
+    unless ``max_files_per_trigger`` says otherwise; the file source records the
+    files it has processed in the query checkpoint, so a restarted query never
+    reads a committed file twice.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", stream_glob(name))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
-    )
+    stream = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, table_path(data_dir, name)):
+        return stream.parquet(table_path(data_dir, name))
+    return stream.option("pathGlobFilter", stream_glob(name)).parquet(data_dir)

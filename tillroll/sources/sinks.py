@@ -8,11 +8,14 @@ the table instead of appending to it.  Nothing is deleted: older copies are
 left for the operator's retention policy.
 
 The root comes from the session: ``tillroll.output.dir`` if set, otherwise
-``spark.sql.warehouse.dir``.  On a cluster both name shared storage.
+``spark.sql.warehouse.dir``.  On a cluster both must name shared storage; a
+warehouse left at its default, a folder of the machine that starts the job, is
+refused there.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,9 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get("tillroll.output.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        default = root.removeprefix("file:").rstrip("/") == f"{os.getcwd()}/spark-warehouse"
+        if default and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set tillroll.output.dir or spark.sql.warehouse.dir to a folder that all machines share")
     return root.rstrip("/")
 
 

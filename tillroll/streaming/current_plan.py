@@ -1,18 +1,11 @@
 """Each customer's current plan, merged from subscription events as they arrive.
 
-Events may arrive in any order and more than once.  The stream first drops
-repeated events (state keyed by the whole event, spread evenly over
-partitions), then keeps one running aggregate per customer: the number of
-distinct events and the latest (start_date, plan_id).  A late event older
-than the current one only raises the count.
-
-Each micro-batch appends the changed customers' full rows, tagged with the
-batch id, to an update log partitioned by batch.  Replaying a batch appends
-the same rows again, so the merged table -- the row of the latest batch per
-customer -- never changes on a replay or restart.  The merged table is
-published as ``subscription_current_plan`` and remembers the last batch it
-merged; the next refresh reads only the log partitions of later batches and
-upserts their customers into it.
+Events may arrive in any order and more than once.  Each micro-batch appends
+its distinct events to a log, partitioned by batch; no streaming state is kept.
+A refresh finds the customers with events in batches that the published table
+``subscription_current_plan`` hasn't merged yet, recomputes them from all their
+distinct events and leaves the other customers' rows as they are.  Replaying a
+batch repeats events that are already there, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -30,32 +23,23 @@ EVENT = ["customer_id", "plan_id", "start_date"]
 
 
 def per_customer(events: DataFrame) -> DataFrame:
-    """Running per-customer state over distinct events (works on batch or streaming input)."""
+    """Latest plan, number of distinct events and last batch of every customer."""
     return (
-        events.dropDuplicates(EVENT)
+        events.groupBy(*EVENT).agg(F.max("batch_id").alias("batch_id"))
         .groupBy("customer_id")
-        .agg(F.count("*").alias("changes"), F.max(F.struct("start_date", "plan_id")).alias("_latest"))
-        .select("customer_id", "_latest.plan_id", "_latest.start_date", "changes")
+        .agg(F.count("*").alias("changes"), F.max(F.struct("start_date", "plan_id")).alias("_latest"), F.max("batch_id").alias("batch_id"))
+        .select("customer_id", "_latest.plan_id", "_latest.start_date", "changes", "batch_id")
     )
 
 
-def merge(log: DataFrame) -> DataFrame:
-    """The current table from the update log: each customer's row from the latest batch."""
-    return log.groupBy("customer_id").agg(
-        F.max_by(F.struct("plan_id", "start_date", "changes", "batch_id"), "batch_id").alias("r")
-    ).select("customer_id", "r.plan_id", "r.start_date", "r.changes", "r.batch_id")
-
-
 def upsert(previous: DataFrame | None, log: DataFrame) -> DataFrame:
-    """Merge the log batches after the previous table's last batch into it, by customer."""
-    if previous is None:
-        return merge(log)
-    last = previous.agg(F.max("batch_id")).collect()[0][0]
+    """The previous table with the customers of later batches recomputed from the whole log."""
+    last = previous.agg(F.max("batch_id")).first()[0] if previous is not None else None
     if last is None:
-        return merge(log)
-    changed = merge(log.filter(F.col("batch_id") > F.lit(last)))
-    kept = previous.join(changed.select("customer_id"), "customer_id", "left_anti")
-    return kept.unionByName(changed)
+        return per_customer(log)
+    touched = log.filter(F.col("batch_id") > F.lit(last)).select("customer_id").distinct()
+    changed = per_customer(log.join(touched, "customer_id", "left_semi"))
+    return previous.join(touched, "customer_id", "left_anti").unionByName(changed)
 
 
 CURRENT_PLAN_SQL = """
@@ -66,27 +50,25 @@ SELECT customer_id, plan_id, start_date, changes FROM r WHERE rn = 1
 """
 
 
-def start(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, root: str | None = None, trigger=None):
+def start(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, root: str | None = None, trigger=None):
     """Start the streaming query; returns ``(query, log_path)``."""
     home = stream_home(spark, "subscription_current_plan", source_dir, root)
     log_path = f"{home}/updates"
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged = batch.select(*EVENT).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         tagged.write.mode("append").partitionBy("batch_id").parquet(log_path)
 
     events = read_stream(spark, source_dir, "subscriptions", max_files_per_trigger)
     writer = (
-        per_customer(events)
-        .writeStream.outputMode("update")
-        .foreachBatch(append_updates)
+        events.writeStream.foreachBatch(append_updates)
         .option("checkpointLocation", f"{home}/checkpoint")
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start(), log_path
 
 
-def run(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, root: str | None = None) -> DataFrame:
+def run(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, root: str | None = None) -> DataFrame:
     """Merge every event file that has arrived, then publish and return the current-plan table."""
     query, log_path = start(spark, source_dir, max_files_per_trigger, root)
     run_available(query)

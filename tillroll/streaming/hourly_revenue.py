@@ -1,81 +1,50 @@
 """Hourly retail totals kept up to date as basket lines arrive.
 
-The stream is aggregated per (hour, transaction) with an event-time
-watermark that accepts lines up to ``lateness`` behind the newest line seen;
-state for an hour is dropped once the watermark passes it, so state stays
-bounded by the lateness window.  Every micro-batch appends the updated
-(hour, transaction) rows -- full running totals, tagged with the batch id --
-to an update log.  A replayed batch appends identical rows, so resolving the
-log (latest batch per key, duplicates removed) is exactly-once.
-
-The published table ``retail_hourly_revenue`` folds the resolved log to one
-row per hour.  All lines of a transaction share its time, so the distinct
-transaction count per hour is exact.  The log is partitioned by month, and a
-refresh recomputes only the hours that could still change: hours older than
-the previous table's last hour minus the lateness (and one more hour) were
-final when that table was written -- their state was dropped and later lines
-for them are discarded -- so they are taken from it unchanged and only the
-recent months of the log are read (one file per month and batch).
+Every micro-batch appends its own sums per (hour, transaction) to an update
+log, tagged with the batch id.  Publishing adds the log up.  A line counts
+whenever it arrives: nothing is kept in streaming state and nothing expires.
+A replayed batch appends the same rows under the same id, and each id counts
+once per transaction, so the totals are exactly-once.
+
+All lines of a transaction share its time, so the number of transactions per
+hour is the number of (hour, transaction) pairs in the log.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import publish_table
 from tillroll.sources.read import read_stream
-from tillroll.streaming.state import previous_table, run_available, stream_home
+from tillroll.streaming.state import run_available, stream_home
 
 TABLE = "retail_hourly_revenue"
 
 
-def event_instant(ts: Column) -> Column:
-    """A ``timestamp_ntz`` wall-clock time as an instant, read as UTC whatever the session zone."""
-    seconds = (
-        F.unix_date(F.to_date(ts)).cast("bigint") * 86400
-        + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    )
-    return F.timestamp_seconds(seconds)
-
-
 def hour_of(ts: Column) -> Column:
     """``ts`` truncated to the hour, as ``timestamp_ntz`` (no zone involved)."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def per_transaction_hour(lines: DataFrame, lateness: str) -> DataFrame:
-    """Streaming aggregate per (hour, transaction) with a watermark of ``lateness``."""
-    return (
-        lines.withColumn("_event", event_instant(F.col("start_txn_time")))
-        .withWatermark("_event", lateness)
-        .groupBy(
-            F.window("_event", "1 hour").alias("_window"),
-            hour_of(F.col("start_txn_time")).alias("hour_start"),
-            "txn_id",
-        )
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("qty").cast("bigint").alias("quantity"),
-            F.sum(F.col("qty").cast("bigint") * F.col("price")).alias("revenue"),
-        )
-        .drop("_window")
+def per_transaction_hour(lines: DataFrame) -> DataFrame:
+    """Sums of one batch of lines per (hour, transaction)."""
+    return lines.groupBy(hour_of(F.col("start_txn_time")).alias("hour_start"), "txn_id").agg(
+        F.count("*").alias("lines"),
+        F.sum("qty").cast("bigint").alias("quantity"),
+        F.sum(F.col("qty").cast("bigint") * F.col("price")).alias("revenue"),
     )
 
 
 def resolve(log: DataFrame) -> DataFrame:
-    """Hourly totals from the update log: last update per (hour, transaction), then per hour."""
-    latest = log.groupBy("hour_start", "txn_id").agg(
-        F.max_by(F.struct("lines", "quantity", "revenue"), "batch_id").alias("t")
-    )
-    return latest.groupBy("hour_start").agg(
-        F.sum("t.lines").cast("bigint").alias("lines"),
+    """Hourly totals from the update log."""
+    batches = log.dropDuplicates(["hour_start", "txn_id", "batch_id"])
+    transactions = batches.groupBy("hour_start", "txn_id").agg(*[F.sum(c).alias(c) for c in ("lines", "quantity", "revenue")])
+    return transactions.groupBy("hour_start").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
         F.count("*").alias("transactions"),
-        F.sum("t.quantity").cast("bigint").alias("quantity"),
-        F.sum("t.revenue").cast("bigint").alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
     )
 
 
@@ -96,25 +65,19 @@ FROM basket_lines GROUP BY 1
 """
 
 
+def append_sums(lines: DataFrame, batch_id: int, log_path: str) -> None:
+    per_transaction_hour(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
+
+
 def start(
-    spark: SparkSession, source_dir: str, lateness: str = "3 days", max_files_per_trigger: int = 1,
-    root: str | None = None, trigger=None,
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, root: str | None = None, trigger=None,
 ):
     """Start the streaming query; returns ``(query, log_path)``."""
     home = stream_home(spark, "retail_hourly_revenue", source_dir, root)
     log_path = f"{home}/updates"
-
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-            "month", F.trunc(F.to_date("hour_start"), "month")
-        )
-        tagged.repartition("month").write.mode("append").partitionBy("month").parquet(log_path)
-
-    lines = read_stream(spark, source_dir, "basket_lines", max_files_per_trigger)
     writer = (
-        per_transaction_hour(lines, lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(append_updates)
+        read_stream(spark, source_dir, "basket_lines", max_files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, batch_id: append_sums(batch, batch_id, log_path))
         .option("checkpointLocation", f"{home}/checkpoint")
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -122,41 +85,13 @@ def start(
 
 
 def run(
-    spark: SparkSession, source_dir: str, lateness: str = "3 days", max_files_per_trigger: int = 1,
-    root: str | None = None,
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, root: str | None = None,
 ) -> DataFrame:
     """Process every file that has arrived, then publish and return the hourly totals."""
-    query, log_path = start(spark, source_dir, lateness, max_files_per_trigger, root)
+    query, log_path = start(spark, source_dir, max_files_per_trigger, root)
     run_available(query)
     home = stream_home(spark, "retail_hourly_revenue", source_dir, root)
-    return publish_table(refreshed(spark, log_path, home, lateness), TABLE, root=home)
-
-
-def duration(text: str) -> dt.timedelta:
-    """``'3 days'``, ``'12 hours'``, ``'30 minutes'`` or ``'10 seconds'`` as a timedelta."""
-    m = re.fullmatch(r"\s*(\d+)\s*(day|hour|minute|second)s?\s*", text)
-    if not m:
-        raise ValueError(f"unsupported duration {text!r}")
-    return dt.timedelta(**{m.group(2) + "s": int(m.group(1))})
-
-
-def previous_totals(spark: SparkSession, home: str) -> DataFrame | None:
-    """The last published hourly table of this stream, if the catalog still has it."""
-    return previous_table(spark, TABLE, home)
-
-
-def refreshed(spark: SparkSession, log_path: str, home: str, lateness: str) -> DataFrame:
-    """Hourly totals, recomputing only the hours that may have changed since the last refresh."""
-    log = spark.read.parquet(log_path)
-    previous = previous_totals(spark, home)
-    last = previous.agg(F.max("hour_start")).collect()[0][0] if previous is not None else None
-    if last is None:
-        return resolve(log)
-    cutoff = last - duration(lateness) - dt.timedelta(hours=1)
-    at = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    first_month = cutoff.date().replace(day=1)
-    recent = resolve(log.filter(F.col("month") >= F.lit(first_month))).filter(F.col("hour_start") >= at)
-    return previous.filter(F.col("hour_start") < at).unionByName(recent)
+    return publish_table(resolve(spark.read.parquet(log_path)), TABLE, root=home)
 
 
 def hourly_revenue_stream_job(spark, data_dir):

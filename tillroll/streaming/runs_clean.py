@@ -19,7 +19,7 @@ from tillroll.streaming.state import run_available, stream_home
 
 
 def start(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, root: str | None = None,
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, root: str | None = None,
     trigger=None, dedupe_orders: bool = False,
 ):
     """Start the streaming query; returns ``(query, sink_path)``."""
@@ -39,7 +39,7 @@ def start(
 
 
 def run(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, root: str | None = None,
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, root: str | None = None,
     dedupe_orders: bool = False,
 ) -> DataFrame:
     """Process every file that has arrived, then return the cleaned table."""
