@@ -167,22 +167,19 @@ class Network:
         return grad, to_x
 
 
-def contrast(owner: np.ndarray, bucket: np.ndarray, words: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def contrast(grams: np.ndarray, first: np.ndarray, count: np.ndarray, texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """How much more often each subword is in toxic documents, scaled by its uncertainty to (-1, 1).
 
-    ``words`` has (document, word) pairs. This starts one dimension of the vectors, so that training
-    first looks at windows that matter.
+    ``grams`` holds each word's subwords, from ``first`` on; ``texts`` has word numbers. This starts one dimension of
+    the vectors, so that training first looks at windows that matter.
     """
-    order = np.argsort(owner, kind="stable")
-    count = np.bincount(owner)
-    first = np.cumsum(count) - count
-    pair = np.stack([np.repeat(words[0], count[words[1]]), bucket[order][ranges(first[words[1]], count[words[1]])]], 1)
-    key = np.sort(pair[:, 0] * BUCKETS + pair[:, 1])
-    key = key[np.diff(key, prepend=-1) > 0]
-    toxic = np.bincount(key % BUCKETS, labels[key // BUCKETS], BUCKETS)
-    clean = np.bincount(key % BUCKETS, minlength=BUCKETS) - toxic
-    p, q = (toxic + 0.5) / (labels.sum() + 1), (clean + 0.5) / ((1 - labels).sum() + 1)
-    return np.tanh(np.log(p / q) / np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)) / 4).astype(np.float32)
+    seen = np.zeros((2, BUCKETS))
+    for ids, label in zip(texts, labels):
+        words = np.unique(ids)
+        seen[int(label), np.unique(grams[ranges(first[words], count[words])])] += 1
+    clean, toxic = seen + 0.5
+    p, q = toxic / (labels.sum() + 1), clean / ((1 - labels).sum() + 1)
+    return np.tanh(np.log(p / q) / np.sqrt(1 / toxic + 1 / clean) / 4).astype(np.float32)
 
 
 def train(texts: list[bytes], labels: np.ndarray, rounds: int = 4, rate: float = 0.05, seed: int = 0) -> Network:
@@ -197,15 +194,16 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 4, rate: float =
     ids = np.array([names.setdefault(w, len(names)) for t in split for w in t] + [0], np.int64)[:-1]
     sizes = np.array([len(t) for t in split])
     owner, h = subwords(list(names))
-    bucket = (h % np.uint64(BUCKETS)).astype(np.int64)
+    owner, bucket = owner.astype(np.int32), (h % np.uint64(BUCKETS)).astype(np.int32)
+    del h
     labels = np.asarray(labels, np.float32)
-    tilt = contrast(owner, bucket, np.stack([np.repeat(np.arange(len(sizes)), sizes), ids]), labels)
+    order = np.argsort(owner, kind="stable").astype(np.int32)
+    count = np.bincount(owner, minlength=len(names))
+    first = np.cumsum(count) - count
+    tilt = contrast(bucket[order], first, count, np.split(ids, np.cumsum(sizes)[:-1]), labels)
     net.word[:, 0], net.char[:, 0] = tilt, tilt
     place, text = windows(sizes)
     place = np.where(place < 0, len(names), np.append(ids, 0)[place])
-    order = np.argsort(owner, kind="stable")
-    count = np.bincount(owner, minlength=len(names))
-    first = np.cumsum(count) - count
     speed: dict[str, np.ndarray] = {}
 
     def step(name: str, value: np.ndarray, grad: np.ndarray, at=slice(None)) -> None:
@@ -230,7 +228,7 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 4, rate: float =
         # One clean word repeated over a whole window stays clean.
         echo = np.repeat(place[extra[::3], rng.integers(WINDOW)][:, None], WINDOW, axis=1)
         grid, target = np.concatenate([place[chosen], echo]), np.append(labels[text[chosen]], np.zeros(len(echo)))
-        for _ in range(2):
+        for _ in range(max(2, 12_000 // len(grid))):
             for some in np.array_split(rng.permutation(len(grid)), -(-len(grid) // 256)):
                 used, at = np.unique(grid[some], return_inverse=True)
                 real = used[used < len(names)]
@@ -287,8 +285,8 @@ class Scorer:
         return sigmoid(np.maximum.reduceat(score, np.searchsorted(text, np.arange(len(texts)))).astype(np.float64))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",), most: int = 3_000,
-                   longest: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",), most: int = 2_100,
+                   longest: int = 10_000) -> DataFrame:
     """Per document: struct ``doc`` of the ``keep`` columns and ``score``, the probability of label 1.
 
     Learns from at most ``most`` labelled rows outside fold 0 of 5 whose texts have at most ``longest``
