@@ -6,7 +6,7 @@ analysis with default parameters; the name's first word is the domain.
 
 from __future__ import annotations
 
-from tillroll.plans import delivery, loyalty, retail, subscription
+from tillroll.plans import audit, delivery, loyalty, retail, subscription
 from tillroll.streaming import current_plan, hourly_revenue, runs_clean
 
 
@@ -35,6 +35,7 @@ JOBS = {
     **_collect("delivery", delivery),
     **_collect("subscription", subscription),
     **_collect("retail", retail),
+    "orphan_key_audit": audit.orphan_key_audit_job,
     "delivery_runs_stream_clean": runs_clean.runs_stream_clean_job,
     "retail_hourly_revenue_stream": hourly_revenue.hourly_revenue_stream_job,
     "subscription_current_plan_upsert": current_plan.current_plan_upsert_job,

@@ -894,6 +894,44 @@ FROM d GROUP BY 1, 2
 """
 
 
+def service_level(items: DataFrame, runs: DataFrame, target_minutes: int = 60) -> DataFrame:
+    """Per order date: the share of orders at the door within ``target_minutes``, and door-to-door times.
+
+    An order's time runs from its earliest pizza's ``order_time`` to pickup
+    plus the drive.  Orders that were cancelled, never assigned or have no
+    times count as missed.
+    """
+    timed = (F.col("duration") > 0) & F.col("pickup_time").isNotNull()
+    seconds = F.timestamp_diff("SECOND", F.col("order_time"), F.col("pickup_time")) + 60 * F.col("duration")
+    orders = (
+        _order_sizes(items).select("order_id", "order_time")
+        .join(runs.select("order_id", "pickup_time", "duration"), "order_id", "left")
+        .select(F.to_date("order_time").alias("order_date"), F.when(timed, seconds).cast("bigint").alias("_seconds"))
+    )
+    return orders.groupBy("order_date").agg(
+        F.count("*").alias("orders"),
+        F.count("_seconds").alias("timed"),
+        F.count_if(F.col("_seconds") <= 60 * target_minutes).alias("on_time"),
+        ratio(F.count_if(F.col("_seconds") <= 60 * target_minutes), F.count("*"), 1, 100).cast("decimal(5,1)").alias("on_time_pct"),
+        ratio(F.sum("_seconds"), F.count("_seconds"), 2).cast("decimal(12,2)").alias("avg_seconds"),
+        F.min("_seconds").alias("min_seconds"),
+        F.max("_seconds").alias("max_seconds"),
+    )
+
+
+SERVICE_LEVEL_SQL = _CLEAN_SQL + f""",
+o AS (SELECT order_id, MIN(order_time) AS placed FROM items GROUP BY 1),
+t AS (SELECT CAST(placed AS DATE) AS order_date,
+             CASE WHEN duration > 0 AND pickup_time IS NOT NULL THEN date_diff('second', placed, pickup_time) + 60 * duration END AS s
+      FROM o LEFT JOIN runs r ON r.order_id = o.order_id),
+a AS (SELECT order_date, COUNT(*) AS orders, COUNT(s) AS timed, COUNT(*) FILTER (WHERE s <= 3600) AS on_time, SUM(s) AS total,
+             MIN(s) AS min_seconds, MAX(s) AS max_seconds FROM t GROUP BY 1)
+SELECT order_date, orders, timed, on_time, CAST({half_up("on_time", "orders", 1, 100)} AS DECIMAL(5,1)) AS on_time_pct,
+       CAST({signed_half_up("total", "timed", 2)} AS DECIMAL(12,2)) AS avg_seconds, min_seconds, max_seconds
+FROM a
+"""
+
+
 def add_product(
     menu: DataFrame, toppings: DataFrame, pizza_id: int = 3, name: str = "Supreme",
     topping_ids: list[int] | None = None, current: DataFrame | None = None,
@@ -1110,5 +1148,9 @@ def runner_weekly_job(spark, data_dir):
     return runner_weekly(_items(spark, data_dir), _runs(spark, data_dir))
 
 
+def service_level_job(spark, data_dir):
+    return service_level(_items(spark, data_dir), _runs(spark, data_dir))
+
+
 def runner_scorecard_job(spark, data_dir):
     return runner_scorecard(_lookup(spark, data_dir, "runners"), _items(spark, data_dir), _runs(spark, data_dir))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ratio
 from tillroll.operators import top_k, top_ties
-from tillroll.plans.sqlfrag import half_up
+from tillroll.plans.sqlfrag import half_up, signed_half_up
 from tillroll.sources import read_table
 
 RATE = 10
@@ -407,6 +407,49 @@ SELECT join_month, members, retained, CAST({half_up("retained", "members", 1, 10
 """
 
 
+def programme_effect(sales: DataFrame, menu: DataFrame, members: DataFrame, days: int = 90) -> DataFrame:
+    """Members' visits and spending in the ``days`` before and after joining, per join month.
+
+    The join date opens the time after.  Purchases are added up per customer
+    and day before they meet the members, so a heavy customer brings one row
+    per day.  Products that are unknown or have no price add nothing to the
+    spending, but their day is still a visit.
+    """
+    visits = (
+        sales.join(menu.select("product_id", "price"), "product_id", "left")
+        .groupBy("customer_id", "order_date").agg(F.coalesce(F.sum("price"), F.lit(0)).alias("_spent"))
+    )
+    joined = _joined_members(members).withColumn("join_month", F.trunc("join_date", "month"))
+    since = F.datediff("order_date", "join_date")
+    near = visits.join(joined, "customer_id", "inner").filter(since.between(-days, days - 1))
+    before = near.groupBy("join_month").agg(
+        F.count_if(since < 0).alias("visits_before"), F.count_if(since >= 0).alias("visits_after"),
+        F.sum(F.when(since < 0, F.col("_spent"))).alias("spent_before"),
+        F.sum(F.when(since >= 0, F.col("_spent"))).alias("spent_after"),
+    )
+    figures = ["visits_before", "visits_after", "spent_before", "spent_after"]
+    out = joined.groupBy("join_month").agg(F.count("*").alias("members")).join(before, "join_month", "left").select(
+        "join_month", "members", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in figures]
+    )
+    change = ratio(F.col("spent_after") - F.col("spent_before"), F.col("spent_before"), 1, 100)
+    return out.withColumn("change_pct", change.cast("decimal(20,1)"))
+
+
+PROGRAMME_EFFECT_SQL = f"""
+WITH j AS (SELECT customer_id, join_date, CAST(date_trunc('month', join_date) AS DATE) AS join_month FROM members WHERE join_date IS NOT NULL),
+     s AS (SELECT j.join_month, j.customer_id, s.order_date, s.order_date < j.join_date AS early, COALESCE(m.price, 0) AS price
+           FROM j JOIN diner_sales s ON s.customer_id = j.customer_id LEFT JOIN menu m ON s.product_id = m.product_id
+           WHERE s.order_date >= j.join_date - 90 AND s.order_date < j.join_date + 90),
+     a AS (SELECT join_month, COUNT(DISTINCT (customer_id, order_date)) FILTER (WHERE early) AS visits_before,
+                  COUNT(DISTINCT (customer_id, order_date)) FILTER (WHERE NOT early) AS visits_after,
+                  SUM(price) FILTER (WHERE early) AS b, SUM(price) FILTER (WHERE NOT early) AS a FROM s GROUP BY 1),
+     t AS (SELECT c.join_month, c.members, COALESCE(visits_before, 0) AS visits_before, COALESCE(visits_after, 0) AS visits_after,
+                  CAST(COALESCE(b, 0) AS BIGINT) AS spent_before, CAST(COALESCE(a, 0) AS BIGINT) AS spent_after
+           FROM (SELECT join_month, COUNT(*) AS members FROM j GROUP BY 1) c LEFT JOIN a ON a.join_month = c.join_month)
+SELECT *, CAST({signed_half_up("(spent_after - spent_before)", "spent_before", 1, 100)} AS DECIMAL(20,1)) AS change_pct FROM t
+"""
+
+
 def load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy diner_sales, menu and members into typed tables; report rows written."""
     from tillroll.plans.loading import load_tables
@@ -480,3 +523,7 @@ def load_job(spark, data_dir):
 def sorted_member_ledger_job(spark, data_dir):
     """The member ledger in reading order: by customer, date, product and price."""
     return member_ledger_job(spark, data_dir).orderBy("customer_id", "order_date", "product_name", "price")
+
+
+def programme_effect_job(spark, data_dir):
+    return programme_effect(*_tables(spark, data_dir, "diner_sales", "menu", "members"))

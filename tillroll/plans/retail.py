@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import ratio
 from tillroll.operators import combinations_of_three, share_of_group, top_k, top_ties
 from tillroll.operators.combinations import item_sets
-from tillroll.plans.sqlfrag import half_up
+from tillroll.plans.sqlfrag import half_up, signed_half_up
 from tillroll.sources import publish_table, read_table
 
 
@@ -611,6 +611,68 @@ FROM b JOIN s USING (segment_name), a
 """
 
 
+REPORT_LEVELS = ("total", "category", "segment", "product")
+
+
+def monthly_report(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, discount and growth per month: in total and per category, segment and product.
+
+    Money is added up per month and product before the catalogue is joined.
+    Transactions are counted from one row per month and transaction with the
+    set of its catalogue products, which the catalogue bounds, so one shuffle
+    serves the distinct counts of all levels.  Lines of unknown products
+    count in the total only.
+    """
+    month = F.trunc(F.to_date("start_txn_time"), "month").alias("month_start")
+    names = products.select(
+        F.col("product_id").alias("prod_id"),
+        F.array(*[F.struct(F.lit(level).alias("level"), F.col(f"{level}_name").alias("name")) for level in REPORT_LEVELS[1:]]).alias("_levels"),
+    )
+    every = F.array(F.struct(F.lit("total").alias("level"), F.lit("all").alias("name")))
+    sums = (
+        lines.groupBy(month, "prod_id")
+        .agg(F.sum("qty").alias("_qty"), F.sum(line_revenue()).alias("_revenue"), F.sum(line_discount_cents()).alias("_cents"))
+        .join(names, "prod_id", "left")
+        .select("month_start", "_qty", "_revenue", "_cents", F.inline(F.concat(every, F.coalesce("_levels", F.array()))))
+        .groupBy("month_start", "level", "name")
+        .agg(F.sum("_qty").alias("quantity"), F.sum("_revenue").alias("revenue"), F.sum("_cents").alias("_cents"))
+    )
+    baskets = (
+        lines.select(month, "txn_id", "prod_id").join(names, "prod_id", "left")
+        .groupBy("month_start", "txn_id").agg(F.flatten(F.collect_set("_levels")).alias("_levels"))
+        .select("month_start", "txn_id", F.inline(F.array_distinct(F.concat(every, "_levels"))))
+        .groupBy("month_start", "level", "name").agg(F.count("txn_id").alias("transactions"))
+    )
+    by_month = Window.partitionBy("level", "name").orderBy("month_start")
+    follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    previous = F.when(follows, F.lag("revenue").over(by_month))
+    discount = cents_to_money(F.col("_cents"))
+    return sums.join(baskets, ["month_start", "level", "name"], "inner").select(
+        "month_start", "level", "name", "transactions", "quantity", "revenue",
+        discount.alias("discount"), (F.col("revenue") - discount).cast("decimal(20,2)").alias("net_revenue"),
+        ratio(F.col("revenue") - previous, previous, 1, 100).cast("decimal(20,1)").alias("growth_pct"),
+    ).orderBy("month_start", F.array_position(F.lit(list(REPORT_LEVELS)), F.col("level")), F.desc("revenue"), "name")
+
+
+MONTHLY_REPORT_SQL = f"""
+WITH l AS (SELECT b.*, CAST(date_trunc('month', start_txn_time) AS DATE) AS month_start, category_name, segment_name, product_name
+           FROM basket_lines b LEFT JOIN product_details p ON b.prod_id = p.product_id),
+u AS (SELECT 1 AS o, 'total' AS level, 'all' AS name, * FROM l
+      UNION ALL SELECT 2, 'category', category_name, * FROM l WHERE category_name IS NOT NULL
+      UNION ALL SELECT 3, 'segment', segment_name, * FROM l WHERE segment_name IS NOT NULL
+      UNION ALL SELECT 4, 'product', product_name, * FROM l WHERE product_name IS NOT NULL),
+a AS (SELECT month_start, o, level, name, COUNT(DISTINCT txn_id) AS transactions, CAST(SUM(qty) AS BIGINT) AS quantity,
+             CAST(SUM(qty * price) AS BIGINT) AS revenue, SUM(CAST(discount AS BIGINT) * qty * price) AS cents
+      FROM u GROUP BY 1, 2, 3, 4)
+SELECT a.month_start, a.level, a.name, a.transactions, a.quantity, a.revenue,
+       CAST(CAST(a.cents AS DECIMAL(20,2)) / 100 AS DECIMAL(20,2)) AS discount,
+       CAST(a.revenue - CAST(a.cents AS DECIMAL(20,2)) / 100 AS DECIMAL(20,2)) AS net_revenue,
+       CAST({signed_half_up("(a.revenue - b.revenue)", "b.revenue", 1, 100)} AS DECIMAL(20,1)) AS growth_pct
+FROM a LEFT JOIN a b ON a.level = b.level AND a.name = b.name AND b.month_start = a.month_start - INTERVAL 1 MONTH
+ORDER BY a.month_start, a.o, a.revenue DESC, a.name
+"""
+
+
 def load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the catalogue and basket lines into typed tables; report rows written."""
     from tillroll.plans.loading import load_tables
@@ -720,3 +782,7 @@ def product_report_job(spark, data_dir):
 
 def load_job(spark, data_dir):
     return load(spark, data_dir)
+
+
+def monthly_report_job(spark, data_dir):
+    return monthly_report(*_tables(spark, data_dir))

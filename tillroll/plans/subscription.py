@@ -15,16 +15,16 @@ of all events cannot stall one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ratio
 from tillroll.operators import distinct_history, with_next
 from tillroll.operators.sequence import pack_date_int, unpack_int
 from tillroll.plans.sqlfrag import half_up, signed_half_up
-from tillroll.sources import read_table
+from tillroll.sources import publish_table, read_table
 
-TRIAL, ANNUAL, CHURN = 0, 3, 4
+TRIAL, STARTER, PREMIUM, ANNUAL, CHURN = range(5)
 COLUMNS = ["customer_id", "plan_id", "start_date"]
 
 
@@ -406,6 +406,124 @@ FROM b WHERE bill_date <= e GROUP BY 1
 """
 
 
+def _months_apart(later: Column, earlier: Column) -> Column:
+    """Calendar months from the month of ``earlier`` to that of ``later``."""
+    return 12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)
+
+
+def payments(subs: DataFrame, plans: DataFrame, year: int = 2020) -> DataFrame:
+    """Every payment due in ``year``, with a credit for upgrades within a month already paid.
+
+    Of a customer's changes on one day the largest plan counts, and it holds
+    until the next such change.  Monthly plans are due on the start date and
+    each month after it, the annual plan every 12 months; a day that a month
+    lacks becomes its last day.  The first payment after a move from the
+    starter plan is reduced by the starter price, unless a starter payment
+    would have been due that day anyway.  Plans without a price are not paid.
+
+    With one change per day left, a customer's history is bounded by the
+    calendar, so the window over it can't grow with repeated events.
+    """
+    changes = subs.groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
+    in_order = Window.partitionBy("customer_id").orderBy("start_date")
+    held = changes.select(
+        "*",
+        F.lead("start_date").over(in_order).alias("_until"),
+        F.lag("plan_id").over(in_order).alias("_old_plan"),
+        F.lag("start_date").over(in_order).alias("_old_start"),
+    ).filter(F.col("plan_id").isin(STARTER, PREMIUM, ANNUAL) & (F.year("start_date") <= year))
+    starter_due = F.add_months("_old_start", _months_apart(F.col("start_date"), F.col("_old_start"))) == F.col("start_date")
+    upgrade = (F.col("_old_plan") == STARTER) & F.col("plan_id").isin(PREMIUM, ANNUAL) & ~starter_due
+    january = 12 * (year - F.year("start_date")) + 1 - F.month("start_date")
+    due = held.select(
+        "customer_id", "plan_id", "start_date", "_until", F.when(upgrade, STARTER).alias("_credit_plan"),
+        F.explode(F.sequence(F.greatest(january, F.lit(0)), january + 11)).alias("_month"),
+    ).filter((F.col("plan_id") != ANNUAL) | (F.col("_month") % 12 == 0))
+    dated = due.withColumn("payment_date", F.add_months("start_date", F.col("_month"))).filter(
+        F.col("_until").isNull() | (F.col("payment_date") < F.col("_until"))
+    )
+    credits = plans.select(F.col("plan_id").alias("_credit_plan"), F.col("price").alias("_credit"))
+    credit = F.when(F.col("_month") == 0, F.col("_credit"))
+    return (
+        dated.join(plans.filter(F.col("price").isNotNull()), "plan_id", "inner")
+        .join(credits, "_credit_plan", "left")
+        .withColumn("credit", F.coalesce(credit, F.lit(0)).cast("decimal(12,2)"))
+        .select("customer_id", "payment_date", "plan_id", "plan_name", "credit",
+                (F.col("price") - F.col("credit")).cast("decimal(12,2)").alias("amount"))
+    )
+
+
+PAYMENTS_SQL = """
+WITH c AS (SELECT customer_id, start_date, MAX(plan_id) AS plan_id FROM subscriptions GROUP BY 1, 2),
+n AS (SELECT *, LEAD(start_date) OVER w AS until, LAG(plan_id) OVER w AS old_plan, LAG(start_date) OVER w AS old_start
+      FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY start_date)),
+p AS (SELECT n.*, pl.plan_name, pl.price, k,
+             CAST(start_date + to_months(CAST(k * CASE WHEN n.plan_id = 3 THEN 12 ELSE 1 END AS INTEGER)) AS DATE) AS payment_date,
+             list_contains(list_transform(range(1, 200), lambda m: CAST(old_start + to_months(CAST(m AS INTEGER)) AS DATE)), start_date) AS starter_due
+      FROM n JOIN plans pl ON n.plan_id = pl.plan_id, range(0, 200) AS r(k)
+      WHERE n.plan_id IN (1, 2, 3) AND pl.price IS NOT NULL AND year(start_date) <= 2020),
+q AS (SELECT *, CASE WHEN k = 0 AND old_plan = 1 AND plan_id IN (2, 3) AND NOT starter_due
+                     THEN COALESCE((SELECT MAX(price) FROM plans WHERE plan_id = 1), 0) ELSE 0 END AS c
+      FROM p WHERE year(payment_date) = 2020 AND (until IS NULL OR payment_date < until))
+SELECT customer_id, payment_date, plan_id, plan_name, CAST(c AS DECIMAL(12,2)) AS credit,
+       CAST(price - c AS DECIMAL(12,2)) AS amount FROM q
+"""
+
+
+def cohort_retention(subs: DataFrame) -> DataFrame:
+    """Per join month and month since: customers who hold a paid plan at the month's end.
+
+    The last change in a month decides its end and holds until the customer's
+    next month with a change.  A paid stretch adds one where it starts and
+    takes one off where it ends, so the months in between are filled by a
+    running total over the few rows per join month, not per customer.
+    """
+    latest = subs.groupBy("customer_id", F.trunc("start_date", "month").alias("month")).agg(
+        F.max(pack_date_int(F.col("start_date"), F.col("plan_id"))).alias("_latest")
+    )
+    customer = Window.partitionBy("customer_id")
+    stretches = latest.select(
+        "month",
+        F.min("month").over(customer).alias("cohort_month"),
+        F.lead("month").over(customer.orderBy("month")).alias("_until"),
+        unpack_int(F.col("_latest")).isin(STARTER, PREMIUM, ANNUAL).cast("int").alias("_paid"),
+    )
+    joined = (F.col("month") == F.col("cohort_month")).cast("int")
+    steps = stretches.select("cohort_month", F.inline(F.array(
+        F.struct(F.col("month").alias("at"), F.col("_paid").alias("change"), joined.alias("new")),
+        F.struct(F.col("_until").alias("at"), (-F.col("_paid")).alias("change"), F.lit(0).alias("new")),
+    ))).filter(F.col("at").isNotNull())
+    changes = steps.groupBy(
+        "cohort_month", _months_apart(F.col("at"), F.col("cohort_month")).cast("int").alias("month_no")
+    ).agg(F.sum("change").alias("_change"), F.sum("new").alias("_new"))
+    last = subs.agg(F.max("start_date")).scalar()
+    months = changes.filter(F.col("month_no") == 0).select(
+        "cohort_month", F.col("_new").alias("customers"),
+        F.explode(F.sequence(F.lit(0), _months_apart(last, F.col("cohort_month")).cast("int"))).alias("month_no"),
+    )
+    so_far = Window.partitionBy("cohort_month").orderBy("month_no")
+    return (
+        months.join(changes.drop("_new"), ["cohort_month", "month_no"], "left")
+        .withColumn("retained", F.coalesce(F.sum("_change").over(so_far), F.lit(0)).cast("bigint"))
+        .select("cohort_month", "month_no", "customers", "retained",
+                ratio(F.col("retained"), F.col("customers"), 1, 100).cast("decimal(5,1)").alias("retained_pct"))
+    )
+
+
+COHORT_RETENTION_SQL = f"""
+WITH f AS (SELECT customer_id, CAST(date_trunc('month', MIN(start_date)) AS DATE) AS cohort_month FROM subscriptions GROUP BY 1),
+g AS (SELECT f.*, CAST(k AS INTEGER) AS month_no, CAST(cohort_month + to_months(CAST(k + 1 AS INTEGER)) AS DATE) AS month_after
+      FROM f, range(0, 200) AS r(k)
+      WHERE cohort_month + to_months(CAST(k AS INTEGER)) <= (SELECT MAX(start_date) FROM subscriptions)),
+h AS (SELECT g.cohort_month, g.month_no, g.customer_id, s.plan_id,
+             ROW_NUMBER() OVER (PARTITION BY g.customer_id, g.month_no ORDER BY s.start_date DESC, s.plan_id DESC) AS r
+      FROM g JOIN subscriptions s ON s.customer_id = g.customer_id AND s.start_date < g.month_after),
+a AS (SELECT cohort_month, month_no, COUNT(*) AS customers, COUNT(*) FILTER (WHERE plan_id IN (1, 2, 3)) AS retained
+      FROM h WHERE r = 1 GROUP BY 1, 2)
+SELECT *, CAST({half_up("retained", "customers", 1, 100)} AS DECIMAL(5,1)) AS retained_pct FROM a
+"""
+
+
 def load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy plans and subscriptions into typed tables; report rows written."""
     from tillroll.plans.loading import load_tables
@@ -490,3 +608,12 @@ def monthly_revenue_job(spark, data_dir):
 
 def load_job(spark, data_dir):
     return load(spark, data_dir)
+
+
+def payments_job(spark, data_dir, year: int = 2020):
+    """Save the year's payments as table ``subscription_payments_<year>``; a rerun replaces that year's table."""
+    return publish_table(payments(_subs(spark, data_dir), _plans(spark, data_dir), year), f"subscription_payments_{year}")
+
+
+def cohort_retention_job(spark, data_dir):
+    return cohort_retention(_subs(spark, data_dir))
