@@ -47,7 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, their number, and whether they decode to its text again."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    both = byte_bpe.decode(byte_bpe.encode(docs, ranks, ("doc_id", "lang", "source", "text")), ranks)
+    both = byte_bpe.round_trip(docs, ranks, ("doc_id", "lang", "source", "text"))
     exact = F.col("bytes") == F.coalesce(F.col("doc.text").cast("binary"), F.lit(b""))
     return both.select("doc.doc_id", "doc.lang", "doc.source", "ids", F.size("ids").alias("n_tokens"), exact.alias("round_trip"))
 

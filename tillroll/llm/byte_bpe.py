@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ NONE = np.iinfo(np.int32).max
 #: Longest pre-token, in bytes, that goes into a matrix; a matrix holds lengths up to a power of two.
 WIDEST = 64
 CACHED = 300_000
+#: Pre-tokens looked up at a time, which bounds a worker's memory however long a text is.
+BLOCK = 1 << 17
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -33,6 +36,46 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines()) if a}
 
 
+def pre_tokens(texts: list[str]) -> Iterator[tuple[list[str], list[int], list[int]]]:
+    """All pre-tokens in order, in lists of about BLOCK, each with the numbers of the texts in it and
+    how many pre-tokens come from each."""
+    pieces, texts_in, counts = [], [], []
+    for k, text in enumerate(texts):
+        short = len(text) <= BLOCK
+        for part in [PATTERN.findall(text)] if short else batched((m.group() for m in PATTERN.finditer(text)), BLOCK):
+            pieces += part
+            texts_in.append(k), counts.append(len(part))
+            if len(pieces) >= BLOCK:
+                yield pieces, texts_in, counts
+                pieces, texts_in, counts = [], [], []
+    yield pieces, texts_in, counts
+
+
+def sums(values: np.ndarray, counts: list[int]) -> np.ndarray:
+    """Sums of consecutive stretches of ``values`` with ``counts`` elements each."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])])
+
+
+class TokenBytes:
+    """The bytes of every token id, as one array."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = {r: t for t, r in ranks.items()}
+        self.size = np.zeros(max(tokens) + 1, np.int64)
+        self.size[list(tokens)] = [len(t) for t in tokens.values()]
+        self.start = np.cumsum(self.size) - self.size
+        self.text = np.frombuffer(b"".join(tokens.get(k, b"") for k in range(len(self.size))), np.uint8)
+
+    def join(self, lists: pa.ListArray) -> pa.Array:
+        """What each list of ids stands for (a null list: null)."""
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        out = self.text[ranges(self.start[ids], self.size[ids])]
+        size = sums(self.size[ids], np.asarray(pc.fill_null(pc.list_value_length(lists), 0), np.int64))
+        ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+        made = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(out)])
+        return pc.if_else(pc.is_null(lists), None, made.cast(pa.binary()))
+
+
 class Merger:
     """Merges pre-tokens by rank and remembers the ids of those seen."""
 
@@ -128,18 +171,17 @@ class Merger:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Concatenated ids of all texts and each text's number of ids."""
-        pieces, ends = [], [0]
-        for text in texts:
-            pieces += PATTERN.findall(text)
-            ends.append(len(pieces))
-        if len(self.seen) > CACHED:
-            self.forget()
-        if new := set(pieces).difference(self.seen):
-            self.learn(new)
-        at = np.fromiter(map(self.seen.__getitem__, pieces), np.int64, len(pieces))
-        size = self.sizes[at]
-        total = np.concatenate([[0], np.cumsum(size)])[ends]
-        return self.ids[ranges(self.starts[at], size)], np.diff(total)
+        ids, total = [], np.zeros(len(texts), np.int64)
+        for pieces, texts_in, counts in pre_tokens(texts):
+            if len(self.seen) > CACHED:
+                self.forget()
+            if new := set(pieces).difference(self.seen):
+                self.learn(new)
+            at = np.fromiter(map(self.seen.__getitem__, pieces), np.int64, len(pieces))
+            size = self.sizes[at]
+            np.add.at(total, texts_in, sums(size, counts))
+            ids.append(self.ids[ranges(self.starts[at], size)])
+        return np.concatenate(ids), total
 
 
 def encode(docs: DataFrame, ranks: bytes, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -160,29 +202,31 @@ def encode(docs: DataFrame, ranks: bytes, keep: tuple[str, ...] = ("doc_id",)) -
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``encoded`` with ``bytes``, what its ``ids`` stand for (null ids: null)."""
     def run(batches):
-        tokens = {r: t for t, r in parse_ranks(ranks).items()}
-        size = np.zeros(max(tokens) + 1, np.int64)
-        size[list(tokens)] = [len(t) for t in tokens.values()]
-        start = np.cumsum(size) - size
-        text = np.frombuffer(b"".join(tokens.get(k, b"") for k in range(len(size))), np.uint8)
+        tokens = TokenBytes(parse_ranks(ranks))
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index("ids"))
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            out = text[ranges(start[ids], size[ids])]
-            count = np.asarray(pc.fill_null(pc.list_value_length(lists), 0), np.int64)
-            ends = np.concatenate([[0], np.cumsum(size[ids])])[np.concatenate([[0], np.cumsum(count)])]
-            made = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(out.tobytes())])
-            made = pc.if_else(pc.is_null(lists), None, made.cast(pa.binary()))
+            made = tokens.join(batch.column(batch.schema.get_field_index("ids")))
             yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, "bytes"])
 
     return encoded.mapInArrow(run, encoded.withColumn("bytes", F.lit(None).cast("binary")).schema)
 
 
+def round_trip(docs: DataFrame, ranks: bytes, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """What :func:`encode` and then :func:`decode` give, with one worker for both."""
+    merger = docs.sparkSession.sparkContext.broadcast(_Lazy(ranks))
+
+    def compute(texts):
+        ids, sizes = merger.value.merger().encode(texts)
+        lists = flat_lists(pa.array(ids, pa.int32()), sizes)
+        return [lists, merger.value.tokens().join(lists)]
+
+    return map_texts(docs, compute, "ids array<int>, bytes binary", keep)
+
+
 class _Lazy:
-    """A vocabulary that builds its merge tables once in each worker."""
+    """A vocabulary that builds its tables once in each worker."""
 
     def __init__(self, content: bytes):
-        self.content, self._merger = content, None
+        self.content, self._merger, self._tokens = content, None, None
 
     def __getstate__(self):
         return self.content
@@ -195,11 +239,16 @@ class _Lazy:
             self._merger = Merger(parse_ranks(self.content))
         return self._merger
 
+    def tokens(self) -> TokenBytes:
+        if self._tokens is None:
+            self._tokens = TokenBytes(self.merger().ranks)
+        return self._tokens
+
 
 def round_trip_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    both = decode(encode(read(spark, data_dir, "documents"), ranks), ranks)
+    both = round_trip(read(spark, data_dir, "documents"), ranks)
     return both.select("doc.doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("bytes", 256).alias("decoded_sha256"))

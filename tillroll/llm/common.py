@@ -45,8 +45,10 @@ def map_texts(docs: DataFrame, compute: Callable[[Texts], Sequence], fields: str
     list or Arrow array for each of ``fields`` (a DDL string). Keeping the input columns in a
     struct means that their names can't clash with the results'.
     """
-    source = docs.select(F.struct(*[docs[c] for c in keep]).alias("doc"),
-                         docs[text].cast("binary" if binary else "string").alias("text"))
+    kept = F.struct(*[docs[c] for c in keep]).alias("doc")
+    # A text that is kept anyway travels once.
+    inside = list(keep).index(text) if text in keep and not binary and docs.schema[text].dataType == T.StringType() else None
+    source = docs.select(kept) if inside is not None else docs.select(kept, docs[text].cast("binary" if binary else "string").alias("text"))
     results = T.StructType.fromDDL(fields)
     schema = T.StructType([source.schema["doc"], *results])
     types = [f.type for f in to_arrow_schema(results)]
@@ -55,6 +57,8 @@ def map_texts(docs: DataFrame, compute: Callable[[Texts], Sequence], fields: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if inside is not None:
+                batch = pa.RecordBatch.from_arrays([batch.column(0), batch.column(0).field(inside)], ["doc", "text"])
             for part in chunks(batch, 1):
                 made = compute([blank if x is None else x for x in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays(

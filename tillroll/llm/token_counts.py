@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.byte_bpe import PATTERN
+from tillroll.llm.byte_bpe import PATTERN, pre_tokens, sums
 from tillroll.llm.common import HashTable, map_texts, read, tokenizer_file
 
 CACHED = 400_000
@@ -56,19 +56,17 @@ class Counts:
         if self.tokenizer is None:
             self.tokenizer = load(self.content)
             self.special = [t["content"] for t in json.loads(self.content)["added_tokens"]]
-        pieces, ends = [], [0]
-        for text in texts:
-            pieces += PATTERN.findall(text)
-            ends.append(len(pieces))
-        if len(self.seen) > CACHED:
-            self.seen = {}
-        if new := list(set(pieces).difference(self.seen)):
-            size = self.table.get(hashes(new))
-            rest = np.flatnonzero(size < 0)
-            size[rest] = lengths(self.tokenizer, [new[k] for k in rest])
-            self.seen.update(zip(new, size.tolist()))
-        each = np.fromiter(map(self.seen.__getitem__, pieces), np.int64, len(pieces))
-        total = np.diff(np.concatenate([[0], np.cumsum(each)])[ends])
+        total = np.zeros(len(texts), np.int64)
+        for pieces, texts_in, counts in pre_tokens(texts):
+            if len(self.seen) > CACHED:
+                self.seen = {}
+            if new := list(set(pieces).difference(self.seen)):
+                size = self.table.get(hashes(new))
+                rest = np.flatnonzero(size < 0)
+                size[rest] = lengths(self.tokenizer, [new[k] for k in rest])
+                self.seen.update(zip(new, size.tolist()))
+            each = np.fromiter(map(self.seen.__getitem__, pieces), np.int64, len(pieces))
+            np.add.at(total, texts_in, sums(each, counts))
         for k, text in enumerate(texts):
             if any(s in text for s in self.special):  # the library cuts these out before it splits
                 total[k] = len(self.tokenizer.encode(text, add_special_tokens=False))
