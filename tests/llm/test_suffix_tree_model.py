@@ -1,14 +1,14 @@
 """The language model against plain counts, as a probability distribution, and on held-out text."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
-import numpy as np
 import pytest
 
-from tillroll.llm.suffix_tree_model import END, grow, language_model_job, score_texts, word_counts
+from tillroll.llm.suffix_tree_model import END, language_model_job, score_texts
 
 
 def tokens(text):
@@ -27,37 +27,66 @@ def test_base_score_and_counts(spark, make_docs):
             assert r.base_score == pytest.approx(sum(math.log10((seen[t] + 1) / (n + v + 1)) for t in own))
 
 
-def test_next_word_probabilities_add_up_to_one(spark, make_docs):
+@pytest.mark.parametrize("share", [5e-7, 0.2])
+def test_next_word_probabilities_add_up_to_one(make_docs, share):
     train = ["a b c d", "a b c e", "b a d", "a b c d", "e e b c d"] * 40
-    texts = make_docs(train).selectExpr("cast(text as binary) text")
-    tree = grow(texts, word_counts(texts), 3, 5e-7)
-    assert len(tree.grams) == 3 and any((~np.isnan(r)).any() for r in tree.log_rest[1:])
-    words = [w.decode() for w in tree.words if w]
-
-    def score(text):
-        return tree.score([text.encode()])[3][0].as_py()
-
-    for context in ("", "a", "a b", "a b c", "e b c", "d d"):
-        # P(next = w) from texts that end after w, and the end's own probability after the context.
-        end = 10 ** (score(context) - prefix(tree, context))
-        rest = sum(10 ** (prefix(tree, f"{context} {w}") - prefix(tree, context)) for w in words)
-        unseen = 10 ** -math.log10(tree.tokens + tree.distinct + 1)
-        assert end + rest <= 1 + 1e-9
-        assert end + rest >= 1 - 2 * unseen
-
-
-def prefix(tree, text):
-    """Log-probability of a text's words without the end."""
-    ids, sizes, _ = tree.ids([text.encode()])
-    whole = tree.score([text.encode()])[3][0].as_py()
-    levels = tree.levels(ids, sizes)
-    value = tree.root()[ids[-1]]
-    for k in range(len(tree.grams)):
-        context = levels[k][-2] if len(ids) > k + 1 and len(ids) > 1 else -1
-        if context >= 0 and not np.isnan(tree.log_rest[k][context]):
-            gram = levels[k + 1][-1]
-            value = tree.log_next[k][gram] if gram >= 0 else value + tree.log_rest[k][context]
-    return whole - value
+    contexts, words = ["", "a", "a b", "a b c", "e b c", "d d"], list("abcde")
+    model = Model(train, 3)
+    assert len(model.kept) > 5 and any(len(c) == 3 for c in model.kept)
+    texts = contexts + [f"{c} {w}" for c in contexts for w in words]
+    score = {texts[r.doc.doc_id]: r.score for r in score_texts(make_docs(texts), make_docs(train), 3, share).collect()}
+    for context in contexts:
+        # P(next = w) from texts that end after w, without the end's own probability.
+        start = score[context] - model.log(tokens(context)[:-1], END)
+        end = 10 ** (score[context] - start)
+        rest = sum(10 ** (score[f"{context} {w}"] - model.log(tokens(f"{context} {w}")[:-1], END) - start) for w in words)
+        unseen = 1 / (model.tokens + model.distinct + 1)
+        assert 1 - 2 * unseen <= end + rest <= 1 + 1e-9
+
+
+class Model:
+    """The tree in plain dictionaries: every n-gram that occurs twice counts, however large the corpus."""
+
+    def __init__(self, texts, depth):
+        self.depth, self.counts = depth, Counter()
+        for words in map(tokens, texts):
+            self.counts.update(tuple(words[k:k + n]) for n in range(1, depth + 2) for k in range(len(words) - n + 1))
+        self.tokens = sum(n for g, n in self.counts.items() if len(g) == 1)
+        self.distinct = sum(len(g) == 1 for g in self.counts)
+        self.kept = {}
+        following = {}
+        for gram, n in self.counts.items():
+            if len(gram) > 1 and n > 1:
+                following.setdefault(gram[:-1], {})[gram[-1]] = n
+        for context in sorted(following, key=len):
+            total, next_ = self.counts[context], following[context]
+            rest = 1 - sum(n - 0.75 for n in next_.values()) / total
+            parent = {w: self.log(context[1:], w) for w in next_}
+            own = {w: math.log10((n - 0.75) / total + rest * 10 ** parent[w]) for w, n in next_.items()}
+            gain = sum(n * (own[w] - parent[w]) for w, n in next_.items()) + (total - sum(next_.values())) * math.log10(rest)
+            if gain > 0.5 * len(next_) * math.log10(self.tokens):
+                self.kept[context] = own, math.log10(rest)
+
+    def log(self, before, word):
+        before = tuple(before)[-self.depth:] if before else ()
+        if not before:
+            return math.log10((self.counts[(word,)] + 1) / (self.tokens + self.distinct + 1))
+        own, rest = self.kept.get(before, ({}, 0))
+        return own[word] if word in own else rest + self.log(before[1:], word)
+
+    def score(self, text):
+        words = tokens(text)
+        return sum(self.log(words[:k], w) for k, w in enumerate(words))
+
+
+def test_rare_contexts_count_in_a_large_corpus(make_docs):
+    rng = random.Random(3)
+    # Made-up words. With 400,000 tokens of filler a share of 1e-4 is 40 occurrences; these phrases have three.
+    phrases = [f"p{k} q{k % 7} r{k} s{k}" for k in range(60)]
+    train = phrases * 3 + [" ".join(f"w{int(rng.paretovariate(0.8))}" for _ in range(2000)) for _ in range(200)]
+    model, docs = Model(train, 2), phrases + train[-3:] + ["q1 r1 new p2 q2 r3"]
+    for r in score_texts(make_docs(docs), make_docs(train), share=1e-4).collect():
+        assert r.score == pytest.approx(model.score(docs[r.doc.doc_id]))
 
 
 def test_empty_tables(spark, make_docs):

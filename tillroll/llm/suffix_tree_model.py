@@ -5,190 +5,242 @@ diverge enough from those of its parent (the same context without its first word
 distribution is smoothed with its parent's, down to single-word frequencies, and every word of a text is
 scored by the longest kept context before it.
 
-Counting and scoring run over all documents. The tree itself is small: its n-grams make up at least a
-given share of all tokens each, which bounds their number. Rarer words are scored through a join.
+The tree holds every n-gram that occurs at least twice, so it grows with the corpus, and it lives in
+distributed tables. A text's score is a sum of one weight for each occurrence of an n-gram of the tree.
+The weights of the most frequent n-grams are sent to all workers; the others are joined.
+
+Words and n-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass, field
-from itertools import repeat
+from dataclasses import dataclass
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import HashTable, bucket_of, chunks, flat_lists, map_texts, read, saved
+from tillroll.llm.common import HashTable, bucket_of, chunks, flat_lists, map_texts, mix, read, saved
 
 #: Stands after every text. No word is empty.
 END = b""
 DISCOUNT = 0.75
-RARE = -1
+#: An n-gram seen once says nothing about what usually follows.
+LEAST = 2
+#: Bits of a filter over hashes. A fuller filter lets more through and never drops anything.
+FILTER_BITS = 28
 
 
-@dataclass
-class Tree:
-    """Frequent words, and for each length of n-gram its ids, log-probabilities and contexts."""
+class Hashes(dict):
+    """Hashes of words, remembered."""
 
-    words: dict[bytes, int]
-    counts: np.ndarray
-    tokens: int
-    distinct: int
-    # One entry per level, from pairs of words on. Keys are (n-gram one shorter) << 32 | word.
-    grams: list[HashTable] = field(default_factory=list)
-    keys: list[np.ndarray] = field(default_factory=list)
-    gram_counts: list[np.ndarray] = field(default_factory=list)
-    log_next: list[np.ndarray] = field(default_factory=list)
-    log_rest: list[np.ndarray] = field(default_factory=list)  # per context; nan: not kept
-
-    def ids(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Word ids of all texts, each followed by END; the sizes; and the words."""
-        words, ends = [], [0]
-        for text in texts:
-            words += text.lower().split()
-            words.append(END)
-            ends.append(len(words))
-        return np.fromiter(map(self.words.get, words, repeat(RARE)), np.int64, len(words)), np.diff(ends), words
-
-    def levels(self, ids: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        """At every position, the id of the n-gram that ends there, by length; -1 where the tree has none."""
-        first = np.zeros(len(ids), bool)
-        first[(np.cumsum(sizes) - sizes)] = True
-        out = [ids]
-        for table in self.grams:
-            before = np.concatenate([[-1], out[-1][:-1]])
-            before[first] = -1
-            gram = np.full(len(ids), -1, np.int64)
-            some = np.flatnonzero((before >= 0) & (ids >= 0) & (out[-1] >= 0))
-            gram[some] = table.get(before[some] << 32 | ids[some])
-            out.append(gram)
-        return out
-
-    def root(self) -> np.ndarray:
-        return np.log10((self.counts + 1) / (self.tokens + self.distinct + 1))
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Take in the frequent n-grams one word longer than the last level's and test their contexts."""
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(float)
-        context, word = keys >> 32, keys & 0xFFFFFFFF
-        totals = (self.gram_counts[-1] if self.grams else self.counts).astype(float)
-        parent = self.root()[word]
-        if self.grams:  # the same words without the first one; an n-gram is counted only if those are there
-            parent = self.log_next[-1][self.grams[-1].get(self.shorter(context, len(self.grams) - 1) << 32 | word)]
-        taken = np.bincount(context, counts - DISCOUNT, len(totals))
-        rest = 1 - taken / np.maximum(totals, 1)
-        logs = np.log10((counts - DISCOUNT) / totals[context] + rest[context] * 10**parent)
-        seen, kinds = np.bincount(context, counts, len(totals)), np.bincount(context, minlength=len(totals))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = np.bincount(context, counts * (logs - parent), len(totals)) + np.where(totals > seen, (totals - seen) * np.log10(rest), 0)
-        # Kept if the divergence outweighs the cost of describing the context's own distribution.
-        keep = (kinds > 0) & (gain > 0.5 * kinds * np.log10(max(self.tokens, 2)))
-        self.log_next.append(np.where(keep[context], logs, parent))
-        self.log_rest.append(np.where(keep, np.log10(np.maximum(rest, 1e-12)), np.nan))
-        self.grams.append(HashTable(keys.astype(np.uint64), np.arange(len(keys))))
-        self.keys.append(keys)
-        self.gram_counts.append(counts)
-
-    def shorter(self, gram: np.ndarray, level: int) -> np.ndarray:
-        """Ids of n-grams of a level without their first word, one level up."""
-        key = self.keys[level][gram]
-        if level == 0:
-            return key & 0xFFFFFFFF
-        return self.grams[level - 1].get(self.shorter(key >> 32, level - 1) << 32 | key & 0xFFFFFFFF)
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return value
 
-    def score(self, texts: list[bytes]) -> list[pa.Array]:
-        """Per text: tokens, known ones, base and model log-probability without rare words' own frequencies,
-        and the rare words."""
-        ids, sizes, words = self.ids(texts)
-        levels = self.levels(ids, sizes)
-        base = np.append(self.root(), 0.0)[ids]  # a rare word's -1 finds the last entry
-        score = base.copy()
-        first = np.zeros(len(ids), bool)
-        first[np.cumsum(sizes) - sizes] = True
-        for k, (log_next, log_rest) in enumerate(zip(self.log_next, self.log_rest)):
-            context, gram = np.concatenate([[-1], levels[k][:-1]]), levels[k + 1]
-            context[first] = -1
-            rest = np.where(context >= 0, log_rest[context], np.nan)
-            kept = ~np.isnan(rest)
-            score = np.where(kept, score + np.nan_to_num(rest), score)
-            some = np.flatnonzero(kept & (gram >= 0))
-            score[some] = log_next[gram[some]]
-        rare = np.flatnonzero(ids < 0)
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-
-        def per_text(values):
-            return np.diff(np.concatenate([[0], np.cumsum(values)])[ends])
-
-        return [pa.array(sizes, pa.int64()), pa.array(per_text(ids >= 0), pa.int64()), pa.array(per_text(base)),
-                pa.array(per_text(score)), flat_lists(pa.array([words[k] for k in rare.tolist()], pa.binary()), per_text(ids < 0))]
-
-
-def word_counts(texts: DataFrame, flush: int = 400_000) -> DataFrame:
+
+HASHES = Hashes()
+
+
+def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' words, each text followed by END, and the number of words of each."""
+    words, ends = [], [0]
+    for text in texts:
+        words += text.lower().split()
+        words.append(END)
+        ends.append(len(words))
+    return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words)), np.diff(ends)
+
+
+def longer(context: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams from those of all words but the last and of all but the first."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + tail)
+
+
+def places(sizes: np.ndarray) -> np.ndarray:
+    """Every word's place in its text."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for every leading part of a hash that occurs in ``key``, in 64-bit words."""
+    word, bit = f"shiftrightunsigned(key, {70 - FILTER_BITS})", f"cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int)"
+    found = keys.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits")).toArrow()
+    out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys >> np.uint64(64 - FILTER_BITS)
+    return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def word_counts(texts: DataFrame, flush: int = 4_000_000) -> DataFrame:
     """How often each word, and END, occurs. Tasks add up their own words before anything is shuffled."""
     def run(batches):
-        found = Counter()
+        for keys in gathered((word_keys(part)[0][:, None] for part in parts(batches)), flush):
+            found, n = np.unique(keys[:, 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
 
-        def out():
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
+    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` saved, and the shuffle files behind it let go: those of all levels together outgrow the texts."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return saved(df)
+    finally:
+        conf.set(name, before)
+
+
+def parts(batches):
+    for batch in batches:
+        for part in chunks(batch, 0):
+            yield [x or b"" for x in part.column(0).to_pylist()]
+
+
+def gathered(arrays, enough: int):
+    """Arrays joined until they have more than ``enough`` rows."""
+    held, size = [], 0
+    for array in arrays:
+        held.append(array)
+        size += len(array)
+        if size > enough:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
+def gram_counts(texts: DataFrame, length: int, shorter, flush: int = 4_000_000) -> DataFrame:
+    """N-grams of ``length`` words that occur at least LEAST times: ``key``, ``context`` (without the last
+    word), ``tail`` (without the first) and ``n``. ``shorter`` filters n-grams one word shorter: both parts
+    of a repeated n-gram are repeated."""
+    def pairs(part):
+        keys, sizes = word_keys(part)
+        at = places(sizes)
+        for _ in range(length - 2):
+            keys[1:] = longer(keys[:-1], keys[1:])
+        known = passes(shorter.value, keys)
+        some = np.flatnonzero(known[1:] & known[:-1] & (at[1:] >= length - 1))
+        return np.stack([keys[some], keys[some + 1]], 1)
+
+    def run(batches):
+        for found in gathered(map(pairs, parts(batches)), flush):
+            _, first, n = np.unique(longer(found[:, 0], found[:, 1]), return_index=True, return_counts=True)
+            context, tail = found[first].T.copy().view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(tail), pa.array(n, pa.int64())], ["context", "tail", "n"])
+
+    def name(batches):
         for batch in batches:
-            for part in chunks(batch, 0):
-                for text in part.column(0).to_pylist():
-                    found.update((text or b"").lower().split())
-                found[END] += len(part)
-                if len(found) > flush:
-                    yield out()
-                    found = Counter()
-        if found:
-            yield out()
+            context, tail = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(longer(context, tail).view(np.int64)), *batch.columns], ["key", *batch.schema.names])
 
-    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(run, "context long, tail long, n long").groupBy("context", "tail").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") >= LEAST).mapInArrow(name, "key long, context long, tail long, n long")
 
 
-def gram_counts(texts: DataFrame, tree, flush: int = 4_000_000) -> DataFrame:
-    """Counts of the n-grams one word longer than the tree's, whose parts the tree has."""
-    def run(batches):
-        kept, size = [], 0
+def tested(grams: DataFrame, shorter: DataFrame, tokens: int) -> DataFrame:
+    """``grams`` with ``log`` (log-probability of the last word), ``rest`` (log of the share that the context
+    leaves to its parent) and ``gain`` (log-probability over the parent's); the last two are null where the context isn't kept.
 
-        def out():
-            keys, counts = np.unique(np.concatenate(kept), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["key", "n"])
+    ``shorter`` has ``n`` and ``log`` of the n-grams one word shorter.
+    """
+    totals = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"))
+    contexts = grams.groupBy("context").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds")).join(totals, "context")
+    contexts = contexts.withColumn("rest", 1 - (F.col("seen") - DISCOUNT * F.col("kinds")) / F.col("total"))
+    parents = shorter.select(F.col("key").alias("tail"), F.col("log").alias("parent"))
+    own = F.log10((F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.pow(F.lit(10.0), "parent"))
+    both = grams.join(parents, "tail").join(contexts, "context").withColumn("own", own)
+    # Kept if the divergence outweighs the cost of describing the context's own distribution.
+    left = F.first(F.col("total") - F.col("seen")) * F.log10(F.first("rest"))
+    gain = F.sum(F.col("n") * (F.col("own") - F.col("parent"))) + left
+    kept = both.groupBy("context").agg((gain > 0.5 * F.first("kinds") * float(np.log10(max(tokens, 2)))).alias("kept")).where("kept")
+    is_kept = F.col("kept").isNotNull()
+    return both.join(kept, "context", "left").select(
+        "key", "context", "n", "total", F.when(is_kept, F.col("own")).otherwise(F.col("parent")).alias("log"),
+        F.when(is_kept, F.log10("rest")).alias("rest"), F.when(is_kept, F.col("own") - F.col("parent")).alias("gain"))
 
-        for batch in batches:
-            for part in chunks(batch, 0):
-                ids, sizes, _ = tree.value.ids([x or b"" for x in part.column(0).to_pylist()])
-                last = tree.value.levels(ids, sizes)[-1]
-                before = np.concatenate([[-1], last[:-1]])
-                before[np.cumsum(sizes) - sizes] = -1
-                some = (before >= 0) & (last >= 0)
-                kept.append(before[some] << 32 | ids[some])
-                size += len(kept[-1])
-                if size > flush:
-                    yield out()
-                    kept, size = [], 0
-        if size:
-            yield out()
 
-    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+@dataclass
+class Tree:
+    """``weights`` has a row for each word and n-gram with a part in scores: ``key``, ``n``, ``known`` (1 for a
+    word), ``base`` (log10 of a word's count plus one) and ``weight`` (what an occurrence adds to the base score)."""
+
+    weights: DataFrame
+    tokens: int
+    distinct: int
+    depth: int
 
 
-def grow(texts: DataFrame, counts: DataFrame, depth: int, share: float) -> Tree:
+def grow(texts: DataFrame, counts: DataFrame, depth: int) -> Tree:
     """Grow the tree from all ``texts``, one length of context after another."""
-    spark = texts.sparkSession
+    context = texts.sparkSession.sparkContext
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 1 / share words, or n-grams of one length, can be this frequent.
-    least = max(2, int(np.ceil(share * tokens)))
-    common = counts.where(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    tree = Tree({w: k for k, w in enumerate(common["word"].to_pylist())}, common["n"].to_numpy(), tokens, distinct)
-    for _ in range(depth if tree.words else 0):
-        found = gram_counts(texts, spark.sparkContext.broadcast(tree)).where(F.col("n") >= least).toArrow()
-        if not len(found):
+    level = counts.withColumn("log", F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))))
+    none = F.lit(0.0)
+    weights = [counts.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), none.alias("weight"))]
+    for length in range(2, depth + 2):
+        repeated = key_filter(level.where(F.col("n") >= LEAST))
+        if not repeated.any():
             break
-        tree.add_level(found["key"].to_numpy(), found["n"].to_numpy())
-    return tree
+        grams = stored(gram_counts(texts, length, context.broadcast(repeated)))
+        level = stored(tested(grams, level, tokens))
+        # Where a context is followed by a word it knows, the word's gain takes the place of the context's rest.
+        kept = level.where("rest is not null")
+        weights.append(kept.select("key", "n", F.lit(0).alias("known"), none.alias("base"), (F.col("gain") - F.col("rest")).alias("weight")))
+        weights.append(kept.groupBy(F.col("context").alias("key")).agg(
+            F.first("total").alias("n"), F.lit(0).alias("known"), none.alias("base"), F.first("rest").alias("weight")))
+    total = reduce(DataFrame.unionByName, weights).groupBy("key").agg(
+        F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"), F.sum("weight").alias("weight"))
+    return Tree(stored(total), tokens, distinct, depth)
+
+
+@dataclass
+class Frequent:
+    """The most frequent rows of a tree's weights, and a filter of all of them."""
+
+    table: HashTable
+    values: np.ndarray  # known, base and weight, and a last row of zeros
+    every: np.ndarray
+    depth: int
+
+    def score(self, texts: list[bytes]) -> list[pa.Array]:
+        """Per text: tokens; known ones, base and added weights as far as frequent; keys to look up."""
+        keys, sizes = word_keys(texts)
+        at, ends = places(sizes), np.concatenate([[0], np.cumsum(sizes)])
+        total, rare = np.zeros((3, len(keys))), []
+        for length in range(1, self.depth + 2):
+            if length > 1:
+                keys[1:] = longer(keys[:-1], keys[1:])
+            some = np.flatnonzero((at >= length - 1) & passes(self.every, keys))
+            found = self.table.get(keys[some])
+            total[:, some] += self.values[found].T
+            rare.append(some[found < 0])
+            rare[-1] = np.stack([rare[-1].astype(np.uint64), keys[rare[-1]]])
+        place, key = np.concatenate(rare, 1)
+        order = np.argsort(place, kind="stable")
+        per_text = [np.diff(np.concatenate([[0], np.cumsum(x)])[ends]) for x in total]
+        lookups = np.diff(np.searchsorted(place[order], ends.astype(np.uint64)))
+        return [pa.array(sizes, pa.int64()), pa.array(np.rint(per_text[0]).astype(np.int64)), pa.array(per_text[1]), pa.array(per_text[2]),
+                flat_lists(pa.array(key[order].view(np.int64)), lookups)]
+
+
+def frequent(tree: Tree, share: float) -> Frequent:
+    """Rows that make up ``share`` of all tokens each; at most 1 / share of each length can."""
+    top = tree.weights.where(F.col("n") >= max(LEAST, share * tree.tokens)).select("key", "known", "base", "weight").toArrow()
+    values = np.stack([top[c].to_numpy().astype(float) for c in ("known", "base", "weight")], 1)
+    return Frequent(HashTable(top["key"].to_numpy().view(np.uint64), np.arange(len(top))), np.concatenate([values, np.zeros((1, 3))]),
+                    key_filter(tree.weights), tree.depth)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, depth: int = 2, share: float = 5e-7,
@@ -199,22 +251,21 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = 2, share: flo
 
     Words are separated by ASCII white space; A-Z count as lower case. A null or empty text is one end
     token. With no training text at all, every token has probability 1. Repeated rows are learnt from and
-    scored each by itself.
+    scored each by itself. ``share`` sets which n-grams are looked up without a join, not the result.
     """
     texts = training.select(F.col("text").cast("binary").alias("text"))
-    counts = saved(word_counts(texts))
-    tree = grow(texts, counts, depth, share)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    tree = grow(texts, stored(word_counts(texts)), depth)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent(tree, share))
     scored = map_texts(docs, lambda x: shared.value.score(x),
-                       "n_tokens long, n_known long, base_score double, score double, rare array<binary>", keep, binary=True)
-    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
-    log = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tree.tokens + tree.distinct + 1)))
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("known"), F.sum(log).alias("log"))
-    both = scored.drop("rare").join(rare, "row", "left").na.fill(0, ["known", "log"])
-    return both.select("doc", "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"),
-                       F.lit(tree.tokens).cast("long").alias("train_tokens"), (F.col("base_score") + F.col("log")).alias("base_score"),
-                       (F.col("score") + F.col("log")).alias("score"))
+                       "n_tokens long, n_known long, base double, weight double, rare array<long>", keep, binary=True)
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
+    rare = scored.select("row", F.explode("rare").alias("key")).join(tree.weights, "key").groupBy("row").agg(
+        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("weight").alias("more_weight"))
+    both = scored.drop("rare").join(rare, "row", "left").na.fill(0, ["more_known", "more_base", "more_weight"])
+    base = F.col("base") + F.col("more_base") - F.col("n_tokens") * float(np.log10(tree.tokens + tree.distinct + 1))
+    return both.select("doc", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"),
+                       F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+                       (base + F.col("weight") + F.col("more_weight")).alias("score"))
 
 
 def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
