@@ -53,6 +53,17 @@ def test_trees_add_numbers_that_look_alike_in_context(spark):
     assert other == []
 
 
+def test_numbers_without_country_code_are_found_where_most_are_written_so(make_docs):
+    # Made-up numbers and orders.
+    rng = random.Random(4)
+    phone = lambda: f"{rng.randint(200, 999)} 555 {rng.randint(1000, 9999)}"
+    texts = [f"please call +1 {phone()} now" for _ in range(200)] + [f"please call {phone()} now" for _ in range(600)]
+    texts += [f"order {rng.randint(10, 99)}-{rng.randint(1000, 9999)} came" for _ in range(300)]
+    rows = {r.doc.doc_id: r.clean_text for r in find_personal_data(make_docs(texts)).collect()}
+    assert all(rows[k] == "please call <phone> now" for k in range(800))
+    assert all(rows[k] is None for k in range(800, 1100))
+
+
 def test_redaction_and_odd_rows(make_docs):
     texts = ["mail ab.1@c.example or +1 (456) 555-2186!", None, "", "nothing", "é 10.0.0.1", "é 10.0.0.1"]
     rows = {r.doc.doc_id: r for r in find_personal_data(make_docs(texts)).collect()}

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import map_texts, read
+from tillroll.llm.common import map_texts, read, saved
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -155,27 +156,66 @@ def boost(x: np.ndarray, y: np.ndarray, trees: int = 60, rate: float = 0.2, prec
     return model
 
 
-def learn(docs: DataFrame, sample_docs: int = 5_000, most: int = 20_000) -> Trees:
-    """Fit the trees on proposals from about ``sample_docs`` documents (``most`` proposals at most).
+def loose_form(kind: int, value: str, which: int) -> str:
+    """A strictly matched value as people also write it, in a form that the strict patterns miss."""
+    if kind == 0:
+        name, domain = value.split("@")
+        return (f"{name} (at) {domain}", f"{name} @ {domain}", f"{name}[at]{domain.replace('.', '[dot]')}")[which % 3]
+    if kind == 1:
+        return value.replace(".", (" . ", ",", ", ")[which % 3])
+    if kind == 2:
+        digits = digits_of(value)
+        return "./_"[which % 3].join(digits[k : k + 4] for k in range(0, len(digits), 4))
+    groups = re.findall("[0-9]+", value)
+    return (value[1:], "00" + " ".join(groups), ".".join(groups), " ".join(groups[1:] if len(groups) > 3 else groups))[which % 4]
 
-    No labels are needed: a proposal counts as right if it overlaps a strictly validated span of its kind.
+
+def impossible(kind: int, value: str) -> bool:
+    """Whether a value can't be of its kind, however it is written."""
+    digits, groups = digits_of(value), re.findall("[0-9]+", value)
+    if kind == 1:
+        return any(int(g) > 255 for g in groups[:4])
+    if kind == 2:
+        return not (16 <= len(digits) <= 19 and luhn(digits))
+    return kind == 3 and (not 7 <= len(digits) <= 15 or all(len(g) == 4 and g[:2] in ("19", "20") for g in groups))
+
+
+def examples(text: str) -> list[tuple[int, bool, list[float]]]:
+    """Labelled proposals (kind, whether right, features) for what the strict patterns miss.
+
+    Right ones are strict matches rewritten in a looser form, in their own context. Wrong ones can't be of their
+    kind, or lie on a rewritten match of another kind. Other look-alikes may be either and are left out.
     """
+    plain, out = plain_spans(text), []
+    for span in proposals(text):
+        if impossible(span[0], text[span[1] : span[2]]) and not any(a < span[2] and span[1] < b for _, a, b in plain):
+            out.append((span[0], False, features(text, span)))
+    for kind, a, b in plain:
+        value = loose_form(kind, text[a:b], a + b)
+        before, after = text[max(0, a - 90) : a], text[b : b + 90]
+        near, start, end = before + value + after, len(before), len(before) + len(value)
+        for span in proposals(near):
+            if span[1] < end and start < span[2]:
+                out.append((span[0], span[0] == kind, features(near, span)))
+    return out
+
+
+def learn(docs: DataFrame, most: int = 2_500) -> Trees:
+    """Fit the trees on up to ``most`` right and as many wrong examples of each kind, from all documents."""
     def run(batches):
         for batch in batches:
-            rows = []
-            for text in batch.column(0):
-                text = text.as_py() or ""
-                plain = plain_spans(text)
-                for span in proposals(text):
-                    good = any(k == span[0] and a < span[2] and span[1] < b for k, a, b in plain)
-                    rows.append([float(good), *map(float, features(text, span))])
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
-
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    found = docs.select("text").sample(share, seed=2).mapInArrow(run, "row array<double>")
-    rows = found.orderBy(F.xxhash64("row"), "row").limit(most).collect()
-    grid = np.array([r.row for r in rows]).reshape(-1, N_FEATURES + 1)
-    return boost(grid[:, 1:], grid[:, 0])
+            found = [x for text in batch.column(0) for x in examples(text.as_py() or "")]
+            kind, right, row = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(kind, pa.int32()), pa.array(right, pa.bool_()),
+                                              pa.array([[*map(float, r)] for r in row], pa.list_(pa.float64()))], ["kind", "good", "row"])
+
+    found = saved(docs.select("text").mapInArrow(run, "kind int, good boolean, row array<double>"))
+    order = F.xxhash64("row"), "row"
+    each = [found.where((F.col("kind") == k) & (F.col("good") == good)).orderBy(*order).limit(most) for k in range(len(KINDS)) for good in (True, False)]
+    rows = sorted((tuple(r.row), r.good) for r in reduce(DataFrame.unionByName, each).collect())
+    # Held-out rows are every fifth one, so the rows must not follow any order.
+    at = np.random.default_rng(2).permutation(len(rows))
+    return boost(np.array([rows[k][0] for k in at]).reshape(-1, N_FEATURES), np.array([rows[k][1] for k in at], float))
 
 
 def all_spans(texts: list[str], trees: Trees) -> list[list[tuple[int, int, int, bool]]]:
@@ -208,7 +248,7 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), tre
     """Per document: struct ``doc`` of the ``keep`` columns, ``spans`` (kind, start, end in code points, and
     whether a strict pattern found it) and ``clean_text``, redacted (null where nothing was found).
 
-    A null or empty text has no spans. ``trees`` are learnt from a sample of ``docs`` unless given.
+    A null or empty text has no spans. ``trees`` are learnt from ``docs`` unless given.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees or learn(docs))
 
