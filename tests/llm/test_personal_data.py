@@ -64,6 +64,11 @@ def test_numbers_without_country_code_are_found_where_most_are_written_so(make_d
     assert all(rows[k] is None for k in range(800, 1100))
 
 
+def test_spaced_addresses_are_proposed_without_any_digit():
+    # A made-up address.
+    assert proposals("write to jane @ example.org") == [(0, 9, 27)]
+
+
 def test_redaction_and_odd_rows(make_docs):
     texts = ["mail ab.1@c.example or +1 (456) 555-2186!", None, "", "nothing", "é 10.0.0.1", "é 10.0.0.1"]
     rows = {r.doc.doc_id: r for r in find_personal_data(make_docs(texts)).collect()}

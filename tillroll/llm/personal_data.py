@@ -73,7 +73,7 @@ N_FEATURES = 14 + len(CONTEXT)
 
 
 def proposals(text: str) -> list[Span]:
-    if not DIGIT.search(text) and not re.search(r"[\[(] ?at", text, re.I):
+    if "@" not in text and not DIGIT.search(text) and not re.search(r"[\[(] ?at", text, re.I):
         return []
     return [(kind, *m.span()) for kind, p in PROPOSE for m in p.finditer(text) if m.end() - m.start() > 6]
 
