@@ -4,9 +4,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tillroll.llm.repeated_passages import Suffixes, find_repeats, repeated_passage_job
+from tillroll.llm import repeated_passages
+from tillroll.llm.repeated_passages import Suffixes, _bodies, anchors, find_repeats, repeated_passage_job
 
 
 def plain(texts, length):
@@ -31,8 +33,9 @@ def test_sort_orders_suffixes_like_bytes():
     assert order.tolist() == want
 
 
-@pytest.mark.parametrize("length", [30, 100])
-def test_matches_dictionary(spark, make_docs, length):
+@pytest.mark.parametrize("length, crowded", [(30, 5_000), (100, 5_000), (30, 3), (100, 3)])
+def test_matches_dictionary(make_docs, monkeypatch, length, crowded):
+    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
     rng = random.Random(length)
     word = lambda: rng.choice(["the ", "of ", "é ", "banana ", "xyz", "\n", "ab" * 9]) if rng.random() < 0.7 else f"{rng.random()} "
     passages = ["".join(word() for _ in range(rng.randint(2, 60))) for _ in range(12)]
@@ -42,6 +45,18 @@ def test_matches_dictionary(spark, make_docs, length):
     assert [got[k] for k in range(len(texts))] == plain([(t or "").encode() for t in texts], length)
 
 
+def test_surroundings_of_a_crowded_anchor_do_not_meet():
+    line = b"All rights reserved, and this line stands in many different texts. "
+    texts = [b"%0120d" % (k * 7919**9) + line + b"%0120d" % (k * 104729**9) for k in range(1, 40)]
+    keys = anchors(texts, 100)[4].view(np.int64)
+    found, times = np.unique(keys, return_counts=True)
+    shared = [found[times >= 39].tolist()] * len(texts)
+    ids = list(range(len(texts)))
+    part = pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, ids, ids, texts, shared, shared)], list("abcdef"))
+    rows = pa.Table.from_batches(_bodies(part, 100))
+    assert shared[0] and np.unique(rows["key"].to_numpy(), return_counts=True)[1].max() == 1
+
+
 def test_repeated_and_missing_ids(make_docs):
     text = "".join(f"{k} " for k in range(200))
     rows = find_repeats(make_docs([(None, text), (4, text), (4, text), (9, "x")])).collect()

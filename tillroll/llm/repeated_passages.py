@@ -8,6 +8,8 @@ common extension of two suffixes with prefix hashes; neighbours that look equal
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ ANCHOR = 24
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 #: Suffixes sorted at a time; the copies around one anchor always stay together.
 SORTED = 200_000
+#: An anchor with more runs of passages than this has them dealt by their own bytes.
+CROWDED = 5_000
 
 
 def power(n: int) -> np.uint64:
@@ -201,7 +205,10 @@ def find_repeats(docs: DataFrame, length: int = 100, keep: tuple[str, ...] = ("d
     places = texts.mapInArrow(mark, "row long, places array<struct<spot:long,key:long,n:int>>")
     places = places.select("row", F.inline("places")).select("spot", "key", "n", "row")
     keys = places.repartition("spot").sortWithinPartitions("spot").mapInArrow(judge, "row long, key long")
-    keys = keys.groupBy("row").agg(F.collect_set("key").alias("keys"))
+    # Few anchors can be that frequent, so they fit into every task.
+    crowded = keys.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.col("key").alias("crowded"))
+    keys = keys.join(F.broadcast(crowded), "key", "left")
+    keys = keys.groupBy("row").agg(F.collect_set("key").alias("keys"), F.collect_set("crowded").alias("crowded"))
     bodies = texts.join(keys, "row").mapInArrow(
         cut, "key long, rank long, row long, start int, passages int, anchor int, body binary")
     bodies = bodies.repartition("key").sortWithinPartitions("key", "rank", "row", "start")
@@ -217,7 +224,8 @@ BODY = ["key", "rank", "row", "start", "passages", "anchor", "body"]
 
 def _bodies(part: pa.RecordBatch, length: int):
     """The text around repeated anchors. Of equal bodies in one batch only the first travels; the others are
-    known to repeat and go out as spans, without text, under keys of their own."""
+    known to repeat and go out as spans, without text, under keys of their own. Around crowded anchors every
+    passage travels by itself, under a hash of its bytes, so that one task needn't hold all surroundings."""
     texts = part.column(3).to_pylist()
     text, start, count, place, key = anchors(texts, length)
     shared = np.unique(part.column(4).flatten().to_numpy(zero_copy_only=False))
@@ -234,10 +242,25 @@ def _bodies(part: pa.RecordBatch, length: int):
         seen.add(body)
     known = np.array([b is None for b in bodies], bool)
     own = np.where(known, mix(row.astype(np.uint64) + start[kept].astype(np.uint64)).view(np.int64), key[kept])
-    if len(kept):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(own), pa.array(rank), pa.array(row), pa.array(start[kept] - begin, pa.int32()), pa.array(count[kept], pa.int32()),
-             pa.array(place[kept] - start[kept], pa.int32()), pa.array(bodies, pa.binary())], BODY)
+    columns = [own, rank, row, start[kept] - begin, count[kept], place[kept] - start[kept]]
+    crowded = ~known & np.isin(key[kept], np.unique(part.column(5).flatten().to_numpy(zero_copy_only=False)))
+    if crowded.any():
+        some = np.flatnonzero(crowded)
+        source, inside = np.repeat(some, count[kept][some]), ranges(np.zeros(len(some)), count[kept][some])
+        single = [c[source] for c in columns]
+        single[3], single[4], single[5] = single[3] + inside, np.ones_like(single[4]), single[5] - inside
+        passages, seen = [], set()
+        for n, (k, i) in enumerate(zip(source.tolist(), inside.tolist())):
+            passage = bodies[k][i : i + length]
+            new = passage not in seen
+            passages.append(passage if new else None)
+            seen.add(passage)
+            single[0][n] = int.from_bytes(blake2b(passage if new else b"%d %d" % (single[2][n], single[3][n]), digest_size=8).digest(), "little", signed=True)
+        columns = [np.concatenate([c[~crowded], d]) for c, d in zip(columns, single)]
+        bodies = [b for b, c in zip(bodies, crowded.tolist()) if not c] + passages
+    if bodies:
+        types = [pa.int64()] * 3 + [pa.int32()] * 3
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns, types), pa.array(bodies, pa.binary())], BODY)
 
 
 def _spans(rows: pa.Table, length: int) -> pa.RecordBatch:
