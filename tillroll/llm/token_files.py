@@ -180,7 +180,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents written to ``path``: doc_id, ``start`` (tokens of all documents before it), ``n_tokens``
     and ``ids``, unsigned 32-bit integers in little-endian bytes."""
     blocks = spark.read.schema(BLOCK).parquet(path)
-    # One row per task that wrote blocks.
+    # One row per task that wrote blocks, so this is small enough to reach all machines; the blocks stay where they are.
     shards = blocks.select("shard", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x).alias("n")).groupBy("shard").agg(F.sum("n").alias("n"))
     earlier = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = shards.select("shard", F.coalesce(earlier, F.lit(0)).alias("earlier"))
@@ -197,7 +197,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     [docs.values, pa.array(ends[:-1] + start.as_py()), pa.array(sizes), texts.cast(pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    placed = blocks.join(shards, "shard").select(
+    placed = blocks.join(F.broadcast(shards), "shard").select(
         (F.col("before") + F.col("earlier")).alias("start"), "doc_ids", "sizes", "vocabulary", "control", "data")
     return placed.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
