@@ -24,7 +24,9 @@ from tillroll.llm.common import chunks, read, saved
 TEXT_BYTES, ROWS = 6 << 20, 1 << 16
 #: Lower-case letters, one kind of space, and line feeds for everything that ends a piece of text.
 LETTERS = bytes.maketrans(bytes(range(65, 91)) + b"\t" + b".,;:!?\n\x0b\x0c\r", bytes(range(97, 123)) + b" " + b"\n" * 10)
-WINDOW = "lang string, w1 string, w2 string, w3 string, open int, n long"
+#: ``w1`` also names the language, before a line feed. ``n`` is four times the count, plus what crowded() says.
+WINDOW = "w1 string, w2 string, w3 string, n long"
+ROW = pa.schema([("w1", pa.string()), ("w2", pa.string()), ("w3", pa.string()), ("n", pa.int64())])
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -71,21 +73,20 @@ def crowded(words: pa.Array, ids: np.ndarray, singles: list[str], pairs: list[tu
 
 
 def window_stream(docs: DataFrame, hot: dict[str, tuple[list, list]]) -> DataFrame:
-    """Word windows with their numbers, added up over several megabytes of text. ``hot`` has the very
-    frequent words and pairs of each language."""
+    """Word windows with their numbers, added up over several megabytes of text, and the number of all words as
+    the count of an empty one. ``hot`` has the very frequent words and pairs of each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, 1, TEXT_BYTES):
                 for lang in part.column(0).unique().to_pylist():
-                    texts = part.column(1).filter(pc.equal(part.column(0), lang))
-                    words, ids, n = windows(texts)
-                    open_ = crowded(words, ids, *hot.get(lang, ([], [])))
+                    words, ids, n = windows(part.column(1).filter(pc.equal(part.column(0), lang)))
+                    packed = 4 * n + crowded(words, ids, *hot.get(lang, ([], [])))
+                    named = pc.binary_join_element_wise(lang, words, "\n")
+                    yield pa.RecordBatch.from_pylist([{"w1": lang + "\n", "n": 4 * int(n.sum()) + 1}], ROW)
                     for k in range(0, len(n), ROWS):
                         some = slice(k, k + ROWS)
-                        columns = [words.take(pa.array(w[some] - 1, mask=w[some] == 0)) for w in ids]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(pa.scalar(lang, pa.string()), len(columns[0])), *columns, pa.array(open_[some]), pa.array(n[some])],
-                            ["lang", "w1", "w2", "w3", "open", "n"])
+                        columns = [x.take(pa.array(w[some] - 1, mask=w[some] == 0)) for x, w in zip((named, words, words), ids)]
+                        yield pa.RecordBatch.from_arrays([*columns, pa.array(packed[some])], schema=ROW)
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return rows.mapInArrow(run, WINDOW)
@@ -94,13 +95,15 @@ def window_stream(docs: DataFrame, hot: dict[str, tuple[list, list]]) -> DataFra
 def very_frequent(docs: DataFrame, sample_docs: int, share: float) -> dict[str, tuple[list, list]]:
     """Words and pairs that begin more than ``share`` of a sample's windows: at most 1 / share of each."""
     sample = docs.sample(min(1.0, sample_docs / max(1, docs.count())), seed=1)
-    pairs = saved(window_stream(sample, {}).groupBy("lang", "w1", "w2").agg(F.sum("n").alias("n")))
+    pairs = saved(window_stream(sample, {}).where("w1 NOT LIKE '%\n'").groupBy("w1", "w2").agg(F.sum(F.shiftright("n", 2)).alias("n")))
     least = F.col("n") > share * (pairs.agg(F.sum("n")).first()[0] or 0)
     hot: dict[str, tuple[list, list]] = {}
-    for r in pairs.groupBy("lang", "w1").agg(F.sum("n").alias("n")).where(least).collect():
-        hot.setdefault(r.lang, ([], []))[0].append(r.w1)
+    for r in pairs.groupBy("w1").agg(F.sum("n").alias("n")).where(least).collect():
+        lang, word = r.w1.rsplit("\n", 1)
+        hot.setdefault(lang, ([], []))[0].append(word)
     for r in pairs.where(least & F.col("w2").isNotNull()).collect():
-        hot[r.lang][1].append((r.w1, r.w2))
+        lang, word = r.w1.rsplit("\n", 1)
+        hot[lang][1].append((word, r.w2))
     return hot
 
 
@@ -108,41 +111,43 @@ def count_prefixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
     """Counts of words, pairs and triples from a window stream in prefix order.
 
     A count below ``least`` is left out if it is complete. Counts that may go on elsewhere are kept as they are:
-    those at the ends of a batch, of crowded words and pairs, and of all words of a language (no phrase).
+    those at the ends of a batch, of crowded words and pairs, and of all words of a language (an empty phrase).
     """
     for batch in batches:
         if not len(batch):
             continue
-        names = [pc.fill_null(batch.column(k), "") for k in range(4)]
-        open_, n = np.asarray(batch.column(4)), np.asarray(batch.column(5))
-        new = np.zeros(len(n), bool)
+        words = [pc.fill_null(batch.column(k), "") for k in range(3)]
+        packed = np.asarray(batch.column(3))
+        new = np.zeros(len(packed), bool)
         new[0] = True
-        for size, column in enumerate(names):
+        for size, column in enumerate(words, 1):
             new[1:] |= np.asarray(pc.not_equal(column[1:], column[:-1]))
             starts = np.flatnonzero(new)
-            total = np.add.reduceat(n, starts)
-            keep = (total >= least) | (open_[starts] >= max(size, 1)) if size else np.ones(len(starts), bool)
+            total = np.add.reduceat(packed >> 2, starts)
+            keep = (total >= least) | (packed[starts] & 3 >= size)
             keep[[0, -1]] = True
-            keep &= np.asarray(pc.not_equal(column, ""))[starts] | (size == 0)
+            keep &= np.asarray(pc.not_equal(column, ""))[starts]
             at = pa.array(starts[keep])
-            phrase = pc.binary_join_element_wise(*[c.take(at) for c in names[1:size + 1]], " ") if size else pa.nulls(len(at), pa.string())
-            yield pa.RecordBatch.from_arrays([names[0].take(at), phrase, pa.array(np.full(len(at), size, np.int32)), pa.array(total[keep])],
-                                             ["lang", "phrase", "size", "n"])
+            phrase = pc.binary_join_element_wise(*[c.take(at) for c in words[:size]], " ")
+            yield pa.RecordBatch.from_arrays([phrase, pa.array(np.full(len(at), size, np.int32)), pa.array(total[keep])], ["phrase", "size", "n"])
 
 
 def count_phrases(docs: DataFrame, least: int, sample_docs: int = 2_000, share: float = 1e-4) -> DataFrame:
     """Words, pairs and triples that occur at least ``least`` times in a language, with ``size`` and ``n``; the
-    row without a phrase has the language's number of words.
+    row of the empty phrase has the language's number of words.
 
     The windows of a word meet in one task, unless the word begins more than ``share`` of a sample's windows:
     then they are dealt out by their next words. The sample has no influence on counts.
     """
     hot = very_frequent(docs, sample_docs, share)
-    key = ["lang", "w1", F.when(F.col("open") > 0, F.col("w2")), F.when(F.col("open") > 1, F.col("w3"))]
-    stream = window_stream(docs, hot).repartition(*key).sortWithinPartitions("lang", "w1", "w2", "w3")
-    counts = stream.mapInArrow(lambda batches: count_prefixes(batches, least), "lang string, phrase string, size int, n long")
-    total = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-    return total.where((F.col("n") >= least) | F.col("phrase").isNull())
+    crowd = F.col("n").bitwiseAND(3)
+    stream = window_stream(docs, hot).repartition("w1", F.when(crowd > 0, F.col("w2")), F.when(crowd > 1, F.col("w3")))
+    counts = stream.sortWithinPartitions("w1", "w2", "w3").mapInArrow(lambda b: count_prefixes(b, least), "phrase string, size int, n long")
+    total = counts.groupBy("phrase", "size").agg(F.sum("n").alias("n"))
+    phrase = F.substring_index("phrase", "\n", -1)
+    lang = F.left("phrase", F.length("phrase") - F.length(phrase) - 1)
+    named = total.select(lang.alias("lang"), phrase.alias("phrase"), "size", "n")
+    return named.where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:
@@ -154,7 +159,7 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut")).select(
         "lang", "phrase", "size", "a", "cut",
         F.expr("substring_index(phrase, ' ', cut)").alias("left"), F.expr("substring_index(phrase, ' ', cut - size)").alias("right"))
-    part = lambda side, n: counts.where("size < 3 AND phrase IS NOT NULL").select("lang", F.col("phrase").alias(side), F.col("n").alias(n)).hint("merge")
+    part = lambda side, n: counts.where("size < 3 AND phrase <> ''").select("lang", F.col("phrase").alias(side), F.col("n").alias(n)).hint("merge")
     parted = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"])
     a, l, r = (F.col(c).cast("decimal(18,0)") for c in "alr")
     weakest = F.min(F.struct(F.call_function("div", a * a * F.lit(1_000_000), l * r).alias("score"), "cut", "l", "r")).alias("weakest")
@@ -180,7 +185,7 @@ def collocations(docs: DataFrame, least: int = 10, percent: int = 50, top: int =
     counts = saved(count_phrases(docs.select("lang", "text"), least))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = without_fragments(score_phrases(counts), percent).select("*", F.row_number().over(best).alias("rank")).where(F.col("rank") <= top)
-    total = counts.where("phrase IS NULL").select("lang", "n")
+    total = counts.where("phrase = ''").select("lang", "n")
     return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
