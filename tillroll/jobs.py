@@ -6,8 +6,8 @@ analysis with default parameters; the name's first word is the domain.
 
 from __future__ import annotations
 
-from tillroll.plans import audit, delivery, loyalty, retail, subscription
-from tillroll.streaming import current_plan, hourly_revenue, runs_clean
+from tillroll.plans import activity, audit, base, delivery, loyalty, retail, rules, subscription, trends, workload
+from tillroll.streaming import basket_archive, current_plan, hourly_revenue, runs_clean, visit_streaks
 
 
 def _collect(domain: str, module) -> dict:
@@ -35,8 +35,15 @@ JOBS = {
     **_collect("delivery", delivery),
     **_collect("subscription", subscription),
     **_collect("retail", retail),
+    **_collect("loyalty", activity),
+    **_collect("delivery", workload),
+    **_collect("subscription", base),
+    **_collect("retail", trends),
+    **_collect("retail", rules),
     "orphan_key_audit": audit.orphan_key_audit_job,
     "delivery_runs_stream_clean": runs_clean.runs_stream_clean_job,
+    "loyalty_visit_streaks": visit_streaks.visit_streaks_stream_job,
+    "retail_basket_archive": basket_archive.archive_stream_job,
     "retail_hourly_revenue_stream": hourly_revenue.hourly_revenue_stream_job,
     "subscription_current_plan_upsert": current_plan.current_plan_upsert_job,
 }

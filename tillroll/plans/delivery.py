@@ -902,7 +902,7 @@ def service_level(items: DataFrame, runs: DataFrame, target_minutes: int = 60) -
     times count as missed.
     """
     timed = (F.col("duration") > 0) & F.col("pickup_time").isNotNull()
-    seconds = F.timestamp_diff("SECOND", F.col("order_time"), F.col("pickup_time")) + 60 * F.col("duration")
+    seconds = F.timestamp_diff("SECOND", F.col("order_time"), F.col("pickup_time")) + 60 * F.col("duration").cast("bigint")
     orders = (
         _order_sizes(items).select("order_id", "order_time")
         .join(runs.select("order_id", "pickup_time", "duration"), "order_id", "left")
@@ -922,7 +922,7 @@ def service_level(items: DataFrame, runs: DataFrame, target_minutes: int = 60) -
 SERVICE_LEVEL_SQL = _CLEAN_SQL + f""",
 o AS (SELECT order_id, MIN(order_time) AS placed FROM items GROUP BY 1),
 t AS (SELECT CAST(placed AS DATE) AS order_date,
-             CASE WHEN duration > 0 AND pickup_time IS NOT NULL THEN date_diff('second', placed, pickup_time) + 60 * duration END AS s
+             CASE WHEN duration > 0 AND pickup_time IS NOT NULL THEN date_diff('second', placed, pickup_time) + 60 * CAST(duration AS BIGINT) END AS s
       FROM o LEFT JOIN runs r ON r.order_id = o.order_id),
 a AS (SELECT order_date, COUNT(*) AS orders, COUNT(s) AS timed, COUNT(*) FILTER (WHERE s <= 3600) AS on_time, SUM(s) AS total,
              MIN(s) AS min_seconds, MAX(s) AS max_seconds FROM t GROUP BY 1)

@@ -61,3 +61,14 @@ def publish_table(df: DataFrame, name: str, root: str | None = None) -> DataFram
     location = new_location(spark, name, root)
     df.write.mode("errorifexists").parquet(location)
     return point_table(spark, name, location)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to shared scratch storage and read back, so that what follows never recomputes it.
+
+    The folder is ``spark.checkpoint.dir`` if the session names one, otherwise the output root.
+    """
+    spark = df.sparkSession
+    location = new_location(spark, name, spark.conf.get("spark.checkpoint.dir", None))
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
