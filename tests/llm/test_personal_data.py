@@ -5,7 +5,8 @@ import re
 
 import numpy as np
 
-from tillroll.llm.personal_data import KINDS, all_spans, boost, features, find_personal_data, personal_data_job, plain_spans, proposals
+from tests.conftest import data_dir
+from tillroll.llm.personal_data import KINDS, all_spans, boost, features, find_personal_data, personal_data_job, learn, loose_form, plain_spans, proposals, redact
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -64,6 +65,23 @@ def test_numbers_without_country_code_are_found_where_most_are_written_so(make_d
     assert all(rows[k] is None for k in range(800, 1100))
 
 
+def test_rewritten_values_are_found_and_dates_and_numbers_stay(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet")
+    trees = learn(docs.where("doc_id % 2 = 0"))
+    clean = lambda text: redact(text, all_spans([text], trees)[0])
+    # Made-up sentences.
+    for text in ("Released 12.05.2021, see page 3.", "order 4021-3312 came", "The years 1998 2001 2005 were wet", "a population of 12 500 000"):
+        assert clean(text) == text
+    assert clean("write to jane (at) example.org") == "write to <email>"
+    found = []
+    for text in (r.text or "" for r in docs.where("doc_id % 2 = 1").collect()):
+        for kind, a, b in plain_spans(text):
+            value, before = loose_form(kind, text[a:b], a), text[max(0, a - 90):a]
+            spans = all_spans([before + value + text[b:b + 90]], trees)[0]
+            found.append(any(k == kind and s < len(before) + len(value) and len(before) < e for k, s, e, _ in spans))
+    assert len(found) > 200 and np.mean(found) > 0.9
+
+
 def test_spaced_addresses_are_proposed_without_any_digit():
     # A made-up address.
     assert proposals("write to jane @ example.org") == [(0, 9, 27)]

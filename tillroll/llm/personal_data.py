@@ -7,6 +7,7 @@ by format and context, and a threshold per kind, set on rows the trees didn't le
 
 from __future__ import annotations
 
+import random
 import re
 from dataclasses import dataclass
 from functools import reduce
@@ -26,6 +27,7 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
+DATE = re.compile(r"^(?:[0-9]{1,2}[ ./-]{1,2}[0-9]{1,2}[ ./-]{1,2}(?:19|20)?[0-9]{2}|(?:19|20)[0-9]{2}[ ./-][0-9]{1,2}[ ./-][0-9]{1,2})(?![0-9])")
 
 Span = tuple[int, int, int]  # index in KINDS, start, end
 
@@ -51,7 +53,7 @@ def plain_spans(text: str) -> list[Span]:
             found.append((0, start, end))
         at = text.find("@", max(at + 1, end))
     if DIGIT.search(text):
-        found += [(1, *m.span()) for m in ADDRESS.finditer(text) if all(len(p) < 400 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(1, *m.span()) for m in ADDRESS.finditer(text) if all(len(v := p.lstrip("0")) < 4 and int(v or 0) <= 255 for p in m[0].split("."))]
         found += [(2, *m.span()) for m in CARD.finditer(text) if len(m[0]) >= 16 and 16 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
     if "+" in text:
         found += [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits_of(m[0])) <= 15]
@@ -72,10 +74,22 @@ CONTEXT = tuple(re.compile(p, re.I) for p in (
 N_FEATURES = 14 + len(CONTEXT)
 
 
+def impossible(kind: int, value: str) -> bool:
+    """Whether a value can't be of its kind, however it is written."""
+    digits, groups = digits_of(value), re.findall("[0-9]+", value)
+    if kind == 0:
+        return not re.search("[A-Za-z]{2}[^A-Za-z]*$", value)
+    if kind == 1:
+        return any(int(g) > 255 for g in groups[:4])
+    if kind == 2:
+        return not (16 <= len(digits) <= 19 and luhn(digits))
+    return not 7 <= len(digits) <= 15 or all(len(g) == 4 and g[:2] in ("19", "20") for g in groups) or bool(DATE.search(value))
+
+
 def proposals(text: str) -> list[Span]:
     if "@" not in text and not DIGIT.search(text) and not re.search(r"[\[(] ?at", text, re.I):
         return []
-    return [(kind, *m.span()) for kind, p in PROPOSE for m in p.finditer(text) if m.end() - m.start() > 6]
+    return [(kind, *m.span()) for kind, p in PROPOSE for m in p.finditer(text) if m.end() - m.start() > 6 and not impossible(kind, m[0])]
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -124,8 +138,9 @@ def best_split(bins: np.ndarray, gradient: np.ndarray, weight: np.ndarray) -> tu
 
 
 def boost(x: np.ndarray, y: np.ndarray, trees: int = 60, rate: float = 0.2, precision: float = 0.98) -> Trees:
-    """Fit on four fifths of the rows; on the rest, set each kind's threshold to the lowest one that keeps
-    ``precision`` (above 1, so that nothing passes, if none does or fewer than 20 rows would pass)."""
+    """Fit on four fifths of the rows; on the rest, find each kind's lowest threshold, 0.5 at least, that keeps
+    ``precision``. It lies halfway between the last row that may pass and the next one. A kind of which fewer
+    than 20 rows would pass gets a threshold above 1, so that nothing does."""
     held = np.arange(len(x)) % 5 == 4
     edges = [np.unique(np.quantile(x[:, k], np.linspace(0, 1, 17)[1:-1])) if len(x) else np.zeros(0) for k in range(N_FEATURES)]
     share = (y[~held].sum() + 1) / ((~held).sum() + 2)
@@ -145,14 +160,15 @@ def boost(x: np.ndarray, y: np.ndarray, trees: int = 60, rate: float = 0.2, prec
         splits.append(tree), leaves.append(value)
     if splits:
         model.splits, model.leaves = np.array(splits), np.array(leaves)
-        score = model.score(x[held])
-        for kind in range(len(KINDS)):
-            own = x[held, 0] == kind
-            order = np.argsort(-score[own])
-            right = np.cumsum(y[held][own][order]) / np.arange(1, own.sum() + 1)
-            good = np.flatnonzero(right >= precision)
-            if len(good) and good[-1] >= 19:
-                model.thresholds[kind] = max(0.5, score[own][order][good[-1]])
+    score = model.score(x[held])
+    for kind in range(len(KINDS)):
+        own = x[held, 0] == kind
+        order = np.argsort(-score[own])
+        right = np.cumsum(y[held][own][order]) / np.arange(1, own.sum() + 1)
+        good = np.flatnonzero(right >= precision)
+        if len(good) and good[-1] >= 19:
+            last, after = np.append(score[own][order], 0)[good[-1] : good[-1] + 2]
+            model.thresholds[kind] = max(0.5, (last + after) / 2)
     return model
 
 
@@ -170,33 +186,33 @@ def loose_form(kind: int, value: str, which: int) -> str:
     return (value[1:], "00" + " ".join(groups), ".".join(groups), " ".join(groups[1:] if len(groups) > 3 else groups))[which % 4]
 
 
-def impossible(kind: int, value: str) -> bool:
-    """Whether a value can't be of its kind, however it is written."""
-    digits, groups = digits_of(value), re.findall("[0-9]+", value)
-    if kind == 1:
-        return any(int(g) > 255 for g in groups[:4])
-    if kind == 2:
-        return not (16 <= len(digits) <= 19 and luhn(digits))
-    return kind == 3 and (not 7 <= len(digits) <= 15 or all(len(g) == 4 and g[:2] in ("19", "20") for g in groups))
+def look_alike(rng: random.Random) -> str:
+    """A made-up number or phrase that a generator may propose, but that is no personal data."""
+    n = lambda digits: str(rng.randrange(10 ** (digits - 1), 10**digits))
+    return rng.choice((
+        f"order {n(4)}-{n(4)}", f"{n(4)}-{n(4)}", f"no. {n(3)}/{n(4)}", f"{n(4)}/{n(4)}/{n(2)}", f"{n(2)} {n(3)} {n(3)}", f"{n(1)}.{n(3)}.{n(3)}", f"{n(2)}.{n(2)}-{n(2)}.{n(2)}",
+        f"version {n(1)} . {n(2)} . {n(1)} . {n(1)}", f"{n(1)}, {n(1)}, {n(2)}, {n(2)}", f"{n(2)},{n(2)},{n(2)},{n(2)}", f"{n(1)} @ {n(1)}.{n(2)} each", f"seen (at) {n(2)}.{n(2)} noon",
+    ))
 
 
 def examples(text: str) -> list[tuple[int, bool, list[float]]]:
     """Labelled proposals (kind, whether right, features) for what the strict patterns miss.
 
-    Right ones are strict matches rewritten in a looser form, in their own context. Wrong ones can't be of their
-    kind, or lie on a rewritten match of another kind. Other look-alikes may be either and are left out.
+    Right ones are strict matches rewritten in looser forms, in their own context. For each match the text also gets
+    eight look-alikes between its other words, and what is proposed there is wrong. Numbers that the
+    text has itself may be either and are left out.
     """
-    plain, out = plain_spans(text), []
-    for span in proposals(text):
-        if impossible(span[0], text[span[1] : span[2]]) and not any(a < span[2] and span[1] < b for _, a, b in plain):
-            out.append((span[0], False, features(text, span)))
+    out, plain = [], plain_spans(text)
     for kind, a, b in plain:
-        value = loose_form(kind, text[a:b], a + b)
-        before, after = text[max(0, a - 90) : a], text[b : b + 90]
-        near, start, end = before + value + after, len(before), len(before) + len(value)
-        for span in proposals(near):
-            if span[1] < end and start < span[2]:
-                out.append((span[0], span[0] == kind, features(near, span)))
+        placed = [(kind, text[max(0, a - 90) : a], loose_form(kind, text[a:b], k), text[b : b + 90]) for k in range(4 if kind == 3 else 3)]
+        rng = random.Random(a + b)
+        for _ in range(8):
+            at = text.find(" ", rng.randrange(len(text)))
+            if at >= 0:
+                placed.append((None, text[max(0, at - 90) : at + 1], look_alike(rng), text[at : at + 90]))
+        for right, before, value, after in placed:
+            near, start, end = before + value + after, len(before), len(before) + len(value)
+            out += [(s[0], s[0] == right, features(near, s)) for s in proposals(near) if s[1] < end and start < s[2]]
     return out
 
 
@@ -248,7 +264,8 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), tre
     """Per document: struct ``doc`` of the ``keep`` columns, ``spans`` (kind, start, end in code points, and
     whether a strict pattern found it) and ``clean_text``, redacted (null where nothing was found).
 
-    A null or empty text has no spans. ``trees`` are learnt from ``docs`` unless given.
+    A null or empty text has no spans, repeated rows are searched each, and a text's length doesn't matter.
+    ``trees`` are learnt from ``docs`` unless given.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees or learn(docs))
 
