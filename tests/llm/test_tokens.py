@@ -19,7 +19,9 @@ def odd_texts():
     letters = "aàbcdehilnorstu éß \n\t 0123.,'!?-日本語🙂<|>"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 300))) for _ in range(60)]
     return texts + [None, "", " ", "\n\n  x", "a" * 3000, "abcdefgh" * 500, "=" * 130, " " * 200 + "end", "word " * 500,
-                    "I'll they've it's 'tis", "x<|endoftext|>y", "<|endoftext|>", "same", "same"]
+                    "I'll they've it's 'tis", "x<|endoftext|>y", "<|endoftext|>", "same", "same",
+                    # Letters and digits newer than the libraries, and a text longer than a block of pre-tokens.
+                    "a\u0558b !\u0558 \u088f\u088f1 x\ua7ce\ua7ce, Ж\u0558", "word, it's " * 25_000]
 
 
 @pytest.fixture(scope="module")

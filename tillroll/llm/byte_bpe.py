@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import batched
 
 import numpy as np
@@ -23,12 +26,16 @@ from tillroll.llm.common import HashTable, flat_lists, map_texts, ranges, read,
 
 #: The split pattern published with these vocabularies.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: No character before this range is newer than the tokenizer libraries.
+LATE = re.compile("[\u0558-\U0010ffff]")
 NONE = np.iinfo(np.int32).max
 #: Longest pre-token, in bytes, that goes into a matrix; a matrix holds lengths up to a power of two.
 WIDEST = 64
 CACHED = 300_000
 #: Pre-tokens looked up at a time, which bounds a worker's memory however long a text is.
 BLOCK = 1 << 17
+#: Bytes of text encoded at a time.
+TEXT_BYTES = 1 << 20
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -36,13 +43,36 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines()) if a}
 
 
+@cache
+def newer_characters() -> tuple[re.Pattern, regex.Pattern]:
+    """Letters and digits that this Python's ``regex`` knows but the tokenizer libraries don't yet, and the split
+    pattern that treats them as those libraries do, as neither."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    split, every = ByteLevel(add_prefix_space=False), "".join(map(chr, [*range(0x558, 0xD800), *range(0xE000, 0x110000)]))
+    known = [("a", c) for c in regex.findall(r"\p{L}", every)] + [("1", c) for c in regex.findall(r"\p{N}", every)]
+    newer = "".join(c for before, c in known if unicodedata.category(c) == "Cn" and len(split.pre_tokenize_str(before + c)) > 1) or "\ue000"
+    pattern = PATTERN.pattern.replace(r"[^\s\p{L}\p{N}]+", rf"(?:[^\s\p{{L}}\p{{N}}]|[{newer}])+")
+    pattern = pattern.replace(r" ?\p{L}", rf" ?[\p{{L}}--[{newer}]]").replace(r" ?\p{N}", rf" ?[\p{{N}}--[{newer}]]")
+    return re.compile(f"[{newer}]"), regex.compile("(?V1)" + pattern)
+
+
+def splitter(text: str) -> regex.Pattern:
+    """The pattern that splits ``text`` as the tokenizer libraries do."""
+    if text.isascii() or not LATE.search(text):
+        return PATTERN
+    newer, pattern = newer_characters()
+    return pattern if newer.search(text) else PATTERN
+
+
 def pre_tokens(texts: list[str]) -> Iterator[tuple[list[str], list[int], list[int]]]:
     """All pre-tokens in order, in lists of about BLOCK, each with the numbers of the texts in it and
     how many pre-tokens come from each."""
     pieces, texts_in, counts = [], [], []
     for k, text in enumerate(texts):
+        pattern = splitter(text)
         short = len(text) <= BLOCK
-        for part in [PATTERN.findall(text)] if short else batched((m.group() for m in PATTERN.finditer(text)), BLOCK):
+        for part in [pattern.findall(text)] if short else batched((m.group() for m in pattern.finditer(text)), BLOCK):
             pieces += part
             texts_in.append(k), counts.append(len(part))
             if len(pieces) >= BLOCK:
@@ -196,7 +226,7 @@ def encode(docs: DataFrame, ranks: bytes, keep: tuple[str, ...] = ("doc_id",)) -
         ids, sizes = merger.value.merger().encode(texts)
         return [flat_lists(pa.array(ids, pa.int32()), sizes)]
 
-    return map_texts(docs, compute, "ids array<int>", keep)
+    return map_texts(docs, compute, "ids array<int>", keep, at_once=TEXT_BYTES)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -219,7 +249,7 @@ def round_trip(docs: DataFrame, ranks: bytes, keep: tuple[str, ...] = ("doc_id",
         lists = flat_lists(pa.array(ids, pa.int32()), sizes)
         return [lists, merger.value.tokens().join(lists)]
 
-    return map_texts(docs, compute, "ids array<int>, bytes binary", keep)
+    return map_texts(docs, compute, "ids array<int>, bytes binary", keep, at_once=TEXT_BYTES)
 
 
 class _Lazy:

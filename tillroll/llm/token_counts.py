@@ -74,18 +74,18 @@ class Counts:
 
 
 def frequent_pieces(docs: DataFrame, sample_docs: int, most: int) -> list[str]:
-    """Frequent pre-tokens of about ``sample_docs`` documents: at most ``most`` // 8 from each of 8 tasks."""
+    """The ``most`` most frequent pre-tokens of about ``sample_docs`` documents, which all tasks draw and count."""
     share = min(1.0, sample_docs / max(1, docs.count()))
 
     def run(batches):
-        found = Counter()
         for batch in batches:
+            found = Counter()
             for text in batch.column(0):
                 found.update(PATTERN.findall(text.as_py() or ""))
-        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found.most_common(most // 8)], pa.string())], ["piece"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["piece", "n"])
 
-    rows = docs.select("text").sample(share, seed=1).coalesce(8).mapInArrow(run, "piece string").collect()
-    return sorted({r.piece for r in rows})
+    counts = docs.select("text").sample(share, seed=1).mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return sorted(r.piece for r in counts.orderBy(F.desc("n"), "piece").limit(most).collect())
 
 
 def count_tokens(docs: DataFrame, tokenizer: bytes, keep: tuple[str, ...] = ("doc_id",), frequent: int = 1 << 16,
