@@ -37,17 +37,17 @@ def chunks(batch: pa.RecordBatch, column: int, limit: int = CHUNK_BYTES) -> Iter
 
 
 def map_texts(docs: DataFrame, compute: Callable[[Texts], Sequence], fields: str, keep: Sequence[str] = ("doc_id",),
-              text: str = "text", binary: bool = False) -> DataFrame:
+              text: str = "text", binary: bool = False, at_once: int = CHUNK_BYTES) -> DataFrame:
     """One output row per input row: the ``keep`` columns as struct ``doc`` and what ``compute``
     makes of the texts.
 
-    ``compute`` gets a list of texts (``bytes`` if ``binary``; a null text is empty) and returns one
+    ``compute`` gets a list of texts of about ``at_once`` bytes (``bytes`` if ``binary``; a null text is empty) and returns one
     list or Arrow array for each of ``fields`` (a DDL string). Keeping the input columns in a
     struct means that their names can't clash with the results'.
     """
     kept = F.struct(*[docs[c] for c in keep]).alias("doc")
     # A text that is kept anyway travels once.
-    inside = list(keep).index(text) if text in keep and not binary and docs.schema[text].dataType == T.StringType() else None
+    inside = list(keep).index(text) if text in keep and docs.schema[text].dataType == T.StringType() else None
     source = docs.select(kept) if inside is not None else docs.select(kept, docs[text].cast("binary" if binary else "string").alias("text"))
     results = T.StructType.fromDDL(fields)
     schema = T.StructType([source.schema["doc"], *results])
@@ -58,8 +58,9 @@ def map_texts(docs: DataFrame, compute: Callable[[Texts], Sequence], fields: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if inside is not None:
-                batch = pa.RecordBatch.from_arrays([batch.column(0), batch.column(0).field(inside)], ["doc", "text"])
-            for part in chunks(batch, 1):
+                inner = batch.column(0).field(inside)
+                batch = pa.RecordBatch.from_arrays([batch.column(0), inner.cast(pa.binary()) if binary else inner], ["doc", "text"])
+            for part in chunks(batch, 1, at_once):
                 made = compute([blank if x is None else x for x in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, types))],

@@ -21,8 +21,12 @@ BUCKETS = 1 << 18
 #: Words of a window, and how far the next window starts behind it.
 WINDOW, STRIDE = 24, 16
 HIDDEN, WORD_DIM, CHAR_DIM = 8, 4, 4
-CACHED = 200_000
+CACHED = 100_000
+#: New words that a worker reads, and bytes of text that it scores, at a time.
+NEW_WORDS, TEXT_BYTES = 10_000, 1 << 20
 BLOCK = 1024
+#: Subwords that training handles at a time.
+PARTS = 1 << 20
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -72,9 +76,13 @@ class Network:
 
     def inputs(self, owner: np.ndarray, bucket: np.ndarray, count: int) -> np.ndarray:
         """Input vectors of ``count`` words from their subwords, the first of which is the word itself."""
-        grams = np.bincount(owner[count:], minlength=count)
-        chars = [np.bincount(owner[count:], self.char[bucket[count:], k], count) for k in range(CHAR_DIM)]
-        return np.hstack([self.word[bucket[:count]], (np.stack(chars, 1) / np.maximum(grams, 1)[:, None])]).astype(np.float32)
+        grams, chars = np.zeros(count), np.zeros((CHAR_DIM, count))
+        for at in range(count, len(owner), PARTS):
+            mine, vectors = owner[at : at + PARTS], self.char[bucket[at : at + PARTS]]
+            grams += np.bincount(mine, minlength=count)
+            for k in range(CHAR_DIM):
+                chars[k] += np.bincount(mine, vectors[:, k], count)
+        return np.hstack([self.word[bucket[:count]], (chars / np.maximum(grams, 1)).T]).astype(np.float32)
 
     def read(self, gates: np.ndarray, way: str) -> tuple[np.ndarray, list]:
         """States [step, window, HIDDEN] for the words' share of the gates [step, window, 3 * HIDDEN]."""
@@ -182,6 +190,18 @@ def contrast(grams: np.ndarray, first: np.ndarray, count: np.ndarray, texts: lis
     return np.tanh(np.log(p / q) / np.sqrt(1 / toxic + 1 / clean) / 4).astype(np.float32)
 
 
+def subword_buckets(words: list[bytes], at_once: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the word and bucket of every subword: first the words as a whole, then all n-grams."""
+    owners, whole, grams = [np.arange(len(words), dtype=np.int32)], [], []
+    for k in range(0, len(words), at_once):
+        some = words[k : k + at_once]
+        owner, h = subwords(some)
+        bucket = (h % np.uint64(BUCKETS)).astype(np.int32)
+        whole.append(bucket[: len(some)]), grams.append(bucket[len(some) :])
+        owners.append((owner[len(some) :] + k).astype(np.int32))
+    return np.concatenate(owners), np.concatenate([*whole, *grams, np.zeros(0, np.int32)])
+
+
 def train(texts: list[bytes], labels: np.ndarray, rounds: int = 4, rate: float = 0.05, seed: int = 0) -> Network:
     """Alternate between choosing each document's worst window and fitting the network to the chosen
     windows (clean documents also get random ones)."""
@@ -193,9 +213,8 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 4, rate: float =
     split = [t.lower().split() for t in texts]
     ids = np.array([names.setdefault(w, len(names)) for t in split for w in t] + [0], np.int64)[:-1]
     sizes = np.array([len(t) for t in split])
-    owner, h = subwords(list(names))
-    owner, bucket = owner.astype(np.int32), (h % np.uint64(BUCKETS)).astype(np.int32)
-    del h
+    del split
+    owner, bucket = subword_buckets(list(names))
     labels = np.asarray(labels, np.float32)
     order = np.argsort(owner, kind="stable").astype(np.int32)
     count = np.bincount(owner, minlength=len(names))
@@ -203,7 +222,7 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 4, rate: float =
     tilt = contrast(bucket[order], first, count, np.split(ids, np.cumsum(sizes)[:-1]), labels)
     net.word[:, 0], net.char[:, 0] = tilt, tilt
     place, text = windows(sizes)
-    place = np.where(place < 0, len(names), np.append(ids, 0)[place])
+    place = np.where(place < 0, len(names), np.append(ids, 0)[place]).astype(np.int32)
     speed: dict[str, np.ndarray] = {}
 
     def step(name: str, value: np.ndarray, grad: np.ndarray, at=slice(None)) -> None:
@@ -272,31 +291,32 @@ class Scorer:
             ends.append(len(words))
         if len(self.seen) > CACHED or not self.seen:
             self.seen, self.gates = {}, self.net.gates(np.zeros((0, WORD_DIM + CHAR_DIM), np.float32))
-        if new := list(set(words).difference(self.seen)):
-            owner, h = subwords(new)
-            made = self.net.gates(self.net.inputs(owner, (h % np.uint64(BUCKETS)).astype(np.int64), len(new)))
-            base = len(self.seen)
-            self.seen.update(zip(new, range(base, base + len(new))))
-            # The row for padding stays the last one.
-            self.gates = np.concatenate([self.gates[:base], made])
+        new = list(set(words).difference(self.seen))
+        made = [self.gates[:-1]]
+        for k in range(0, len(new), NEW_WORDS):
+            some = new[k : k + NEW_WORDS]
+            owner, h = subwords(some)
+            made.append(self.net.gates(self.net.inputs(owner, (h % np.uint64(BUCKETS)).astype(np.int32), len(some)))[:-1])
+        # The row for padding stays the last one.
+        self.gates = np.concatenate([*made, self.gates[-1:]])
+        self.seen.update(zip(new, range(len(self.seen), len(self.seen) + len(new))))
         ids = np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))
         place, text = windows(np.diff(ends))
         score = self.net.logits(self.gates, np.append(ids, -1)[place])
         return sigmoid(np.maximum.reduceat(score, np.searchsorted(text, np.arange(len(texts)))).astype(np.float64))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",), most: int = 2_100,
-                   longest: int = 10_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",), most: int = 3_000) -> DataFrame:
     """Per document: struct ``doc`` of the ``keep`` columns and ``score``, the probability of label 1.
 
-    Learns from at most ``most`` labelled rows outside fold 0 of 5 whose texts have at most ``longest``
-    bytes; scores every window of every whole text. A null or empty text scores as one empty window.
+    Learns from the whole texts of at most ``most`` labelled rows outside fold 0 of 5, and scores every window
+    of every whole text, however long. A null or empty text scores as one empty window, repeated rows get equal scores.
     """
-    sample, _ = labelled_sample(docs, labels, "toxic", 5, 0, (2 * most // 3, most // 3), longest)
+    sample, _ = labelled_sample(docs, labels, "toxic", 5, 0, (2 * most // 3, most // 3))
     rows = sorted((r.doc_id, bytes(r.text), r.label) for r in sample.collect())
     net = train([t for _, t, _ in rows], np.array([c for _, _, c in rows]))
     scorer = docs.sparkSession.sparkContext.broadcast(Scorer(net))
-    return map_texts(docs, lambda texts: [scorer.value.score(texts)], "score double", keep, binary=True)
+    return map_texts(docs, lambda texts: [scorer.value.score(texts)], "score double", keep, binary=True, at_once=TEXT_BYTES)
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
