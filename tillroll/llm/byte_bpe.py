@@ -31,7 +31,7 @@ LATE = re.compile("[\u0558-\U0010ffff]")
 NONE = np.iinfo(np.int32).max
 #: Longest pre-token, in bytes, that goes into a matrix; a matrix holds lengths up to a power of two.
 WIDEST = 64
-CACHED = 300_000
+CACHED = 150_000
 #: Pre-tokens looked up at a time, which bounds a worker's memory however long a text is.
 BLOCK = 1 << 17
 #: Bytes of text encoded at a time.

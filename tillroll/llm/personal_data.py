@@ -274,7 +274,7 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), tre
         return [[[dict(zip(("kind", "start", "end", "plain"), (KINDS[k], *rest))) for k, *rest in s] for s in spans],
                 [redact(t, s) if s else None for t, s in zip(texts, spans)]]
 
-    return map_texts(docs, compute, "spans array<struct<kind:string,start:int,end:int,plain:boolean>>, clean_text string", keep)
+    return map_texts(docs, compute, "spans array<struct<kind:string,start:int,end:int,plain:boolean>>, clean_text string", keep, at_once=1 << 20)
 
 
 def joined(spans: Column) -> Column:

@@ -20,7 +20,9 @@ from tillroll.llm.common import chunks, connected, flat_lists, map_texts, mix, r
 GROUPS, FAN = 256, 16
 #: Words of a shingle.
 WORDS = 5
-CACHED = 500_000
+CACHED = 200_000
+#: Bytes of text that a worker cuts into shingles at a time.
+TEXT_BYTES = 1 << 20
 #: Larger blocks are searched by tree; in smaller ones all pairs are bounded at once.
 SMALL = 24
 #: Shingles that one task compares at a time; larger clusters are split and compared part by part.
@@ -210,7 +212,7 @@ def group_similar(docs: DataFrame, percent: int = 80, keep: tuple[str, ...] = ("
     numbered = docs.withColumn("doc", F.struct(*[docs[c] for c in keep])).select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("id"), "doc", "text")
     described = saved(map_texts(numbered, describe, "size long, excess long, point binary, mark binary, keys array<long>",
-                                ("row", "id", "doc"), binary=True).select(F.col("doc.row").alias("row"), F.col("doc.id").alias("id"), F.col("doc.doc").alias("doc"), "size", "excess", "point", "mark", "keys"))
+                                ("row", "id", "doc"), binary=True, at_once=TEXT_BYTES).select(F.col("doc.row").alias("row"), F.col("doc.id").alias("id"), F.col("doc.doc").alias("doc"), "size", "excess", "point", "mark", "keys"))
     # Equal sets are one node from here on.
     order = F.struct(F.col("id").isNull().alias("none"), "id", "row")
     nodes = saved(described.where("size > 0").groupBy("mark").agg(F.min(order).alias("first")).select("mark", "first", F.col("first.row").alias("row")))
