@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ CHUNK_BYTES = 4 << 20
 
 Texts = list  # of str or bytes; null texts arrive as empty ones
 
+#: Folders written by ``saved`` in this session, by the table that reads them.
+FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -89,7 +93,29 @@ def saved(df: DataFrame) -> DataFrame:
     costs no recomputation of what came before."""
     path = scratch_dir(df.sparkSession)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    FOLDERS[table] = path
+    return table
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` saved, and the shuffle files behind it let go: those of all steps together outgrow the texts."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return saved(df)
+    finally:
+        conf.set(name, before)
+
+
+def forget(table: DataFrame) -> None:
+    """Delete the folder that ``saved`` wrote for ``table``. Nothing may read it afterwards, so whatever was
+    made of it must have been saved itself. Other tables are left alone."""
+    if path := FOLDERS.pop(table, None):
+        context = table.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -196,7 +222,7 @@ def connected(edges: DataFrame) -> DataFrame:
     """(row, root) for every row of the ``a``-``b`` edges: root is the smallest row it is connected with.
 
     Alternates between linking each row's larger and its smaller neighbours to its smallest one, until
-    nothing changes. Each round is saved, so a lost executor costs one round at most.
+    nothing changes. Each round is saved, so a lost executor costs one round at most, and takes the place of the one before.
     """
     edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     before = None
@@ -206,7 +232,8 @@ def connected(edges: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a <> b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
-        edges = saved(small.select("e.*").where("a <> b").distinct())
+        older, edges = edges, saved(small.select("e.*").where("a <> b").distinct())
+        forget(older)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import chunks, flat_lists, mix, ranges, read, whole_groups
+from tillroll.llm.common import chunks, flat_lists, mix, ranges, read, stored, whole_groups
 
 #: Bytes of an anchor.
 ANCHOR = 24
@@ -168,8 +168,6 @@ def find_repeats(docs: DataFrame, length: int = 100, keep: tuple[str, ...] = ("d
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in keep]).alias("doc"),
                         F.coalesce(docs["doc_id"].cast("long"), F.lit(last)).alias("rank"),
                         F.coalesce(docs["text"].cast("binary"), F.lit(b"")).alias("text"))
-    # One shuffle of the texts serves all three steps that need them, as long as each step takes all columns.
-    texts = texts.repartition("row")
 
     def mark(batches):
         for batch in batches:
@@ -205,10 +203,12 @@ def find_repeats(docs: DataFrame, length: int = 100, keep: tuple[str, ...] = ("d
     places = texts.mapInArrow(mark, "row long, places array<struct<spot:long,key:long,n:int>>")
     places = places.select("row", F.inline("places")).select("spot", "key", "n", "row")
     keys = places.repartition("spot").sortWithinPartitions("spot").mapInArrow(judge, "row long, key long")
-    # Few anchors can be that frequent, so they fit into every task.
     crowded = keys.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.col("key").alias("crowded"))
-    keys = keys.join(F.broadcast(crowded), "key", "left")
-    keys = keys.groupBy("row").agg(F.collect_set("key").alias("keys"), F.collect_set("crowded").alias("crowded"))
+    keys = keys.join(crowded, "key", "left")
+    # Saved, so that the shuffled anchors are gone before texts are shuffled.
+    keys = stored(keys.groupBy("row").agg(F.collect_set("key").alias("keys"), F.collect_set("crowded").alias("crowded")))
+    # One shuffle of the texts serves both steps that need them, as long as each step takes all columns.
+    texts = texts.repartition("row")
     bodies = texts.join(keys, "row").mapInArrow(
         cut, "key long, rank long, row long, start int, passages int, anchor int, body binary")
     bodies = bodies.repartition("key").sortWithinPartitions("key", "rank", "row", "start")

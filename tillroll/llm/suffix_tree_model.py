@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import HashTable, bucket_of, chunks, flat_lists, map_texts, mix, read, saved
+from tillroll.llm.common import HashTable, bucket_of, chunks, flat_lists, forget, map_texts, mix, read, stored
 
 #: Stands after every text. No word is empty.
 END = b""
@@ -91,17 +91,6 @@ def word_counts(texts: DataFrame, flush: int = 4_000_000) -> DataFrame:
     return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` saved, and the shuffle files behind it let go: those of all levels together outgrow the texts."""
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name)
-    conf.set(name, "true")
-    try:
-        return saved(df)
-    finally:
-        conf.set(name, before)
-
-
 def parts(batches):
     for batch in batches:
         for part in chunks(batch, 0):
@@ -188,6 +177,7 @@ def grow(texts: DataFrame, counts: DataFrame, depth: int) -> Tree:
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     level = counts.withColumn("log", F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))))
     none = F.lit(0.0)
+    levels = [counts]
     weights = [counts.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), none.alias("weight"))]
     for length in range(2, depth + 2):
         repeated = key_filter(level.where(F.col("n") >= LEAST))
@@ -195,6 +185,8 @@ def grow(texts: DataFrame, counts: DataFrame, depth: int) -> Tree:
             break
         grams = stored(gram_counts(texts, length, context.broadcast(repeated)))
         level = stored(tested(grams, level, tokens))
+        forget(grams)
+        levels.append(level)
         # Where a context is followed by a word it knows, the word's gain takes the place of the context's rest.
         kept = level.where("rest is not null")
         weights.append(kept.select("key", "n", F.lit(0).alias("known"), none.alias("base"), (F.col("gain") - F.col("rest")).alias("weight")))
@@ -202,7 +194,10 @@ def grow(texts: DataFrame, counts: DataFrame, depth: int) -> Tree:
             F.first("total").alias("n"), F.lit(0).alias("known"), none.alias("base"), F.first("rest").alias("weight")))
     total = reduce(DataFrame.unionByName, weights).groupBy("key").agg(
         F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"), F.sum("weight").alias("weight"))
-    return Tree(stored(total), tokens, distinct, depth)
+    total = stored(total)
+    for level in levels:
+        forget(level)
+    return Tree(total, tokens, distinct, depth)
 
 
 @dataclass
