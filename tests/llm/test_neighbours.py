@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tillroll.llm import neighbours
 from tillroll.llm.neighbours import nearest, neighbour_job
 
 
@@ -60,3 +61,24 @@ def test_job_reaches_nine_tenths_recall(spark, small):
     vectors = {r.vec_id: r.embedding for r in spark.read.parquet(f"{small}/embeddings.parquet").collect()}
     got, want = answers(neighbour_job(spark, small)), all_pairs(vectors, [i for i in vectors if i % 100 == 0])
     assert sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want) >= 0.9 * sum(map(len, want.values()))
+
+
+def test_lonely_queries_search_further_and_crowded_lists_are_cut(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    # A third of all rows are near copies of one vector; two queries lie far from everything and have lists of their own.
+    vectors = {k: (rng.normal(size=8) * (0.001 if k % 3 == 0 else 1) + 50 * (k % 3)).tolist() for k in range(1, 3000)}
+    vectors[0], vectors[3000] = [900.0] * 8, [-900.0] * 8
+    centroids = np.array([[x] * 8 for x in (0, 50, 100, 900, -900)], np.float32)
+    lists = neighbours.Lists(centroids, np.array([1, 1, 1, 0, 0]) / 3, np.eye(8, dtype=np.float32), 1)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "fit_lists", lambda *_: lists)
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>")
+    got = answers(nearest(df, df.where("vec_id % 1000 = 0")))
+    want = all_pairs(vectors, [0, 1000, 2000, 3000])
+    assert {q: [i for i, _ in a] for q, a in got.items()} == {q: [i for i, _ in a] for q, a in want.items()}
+
+
+def test_lists_are_cut_by_their_own_size():
+    index = neighbours.Lists(np.zeros((3, 2)), np.array([0.9, 0.1, 0.0]), np.eye(2), 1)
+    first, count = index.blocks(10 * neighbours.BLOCK_ROWS)
+    assert (first.tolist(), count.tolist()) == ([0, 9, 10], [9, 1, 1])

@@ -64,7 +64,9 @@ class FMIndex:
             self.zeros.append(len(bit) - int(bit.sum()))
             level = np.concatenate([level[bit == 0], level[bit == 1]])
         self.sampled = order % SAMPLE_EVERY == 0
-        self.position = order
+        # Positions are kept for the sampled rows alone, in the order of those rows.
+        self.kept = np.flatnonzero(self.sampled)
+        self.position = order[self.kept]
 
     def rank(self, symbol: np.ndarray, upto: np.ndarray) -> np.ndarray:
         """How often each symbol stands among the first ``upto`` of the transformed text."""
@@ -98,7 +100,7 @@ class FMIndex:
             rows[open_] = self.first[symbol] + self.rank(symbol, rows[open_])
             steps[open_] += 1
             open_ = open_[~self.sampled[rows[open_]]]
-        return self.position[rows] + steps
+        return self.position[np.searchsorted(self.kept, rows)] + steps
 
 
 class Phrases:
@@ -200,22 +202,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep:
     A phrase is ``window`` consecutive words of an item's text, or all of a shorter text. Items
     without words match nothing; an item with a null id removes text but isn't listed. Null texts
     have no words. The benchmark goes to the executors in blocks of at most ``block_items`` items;
-    each block takes one more pass over the text in the same tasks, so its size isn't limited.
+    one Python worker searches a shard for all blocks in turn, so a large benchmark takes more time and
+    memory but no more workers. Repeated rows of either table are treated alike.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
     items = items.where("text is not null").distinct()
     blocks = max(1, -(-items.count() // block_items))
-    df = docs.select(F.struct(*[docs[c] for c in keep]).alias("doc"), docs["text"].cast("binary").alias("text"),
-                     F.lit(0).alias("n_words"), F.array().cast(SPANS).alias("runs"),
-                     F.array().cast("array<string>").alias("items"))
+    phrases = []
     for k in range(blocks):
         block = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k)
-        phrases = spark.sparkContext.broadcast(Phrases([(r[0], bytes(r[1])) for r in block.collect()], window))
-        df = df.mapInArrow(_searcher(phrases), df.schema)
+        phrases.append(spark.sparkContext.broadcast(Phrases([(r[0], bytes(r[1])) for r in block.collect()], window)))
+    df = docs.select(F.struct(*[docs[c] for c in keep]).alias("doc"), docs["text"].cast("binary").alias("text"))
     done = T.StructType([df.schema["doc"], *T.StructType.fromDDL(
         f"n_words long, n_hit long, items array<string>, spans {SPANS}, clean_text string")])
-    return df.mapInArrow(_cut, done)
+    return df.mapInArrow(lambda batches: _cut(_searched(batches, phrases)), done)
 
 
 def _pairs(lists: list[list[tuple[int, int]]]) -> pa.Array:
@@ -224,26 +225,26 @@ def _pairs(lists: list[list[tuple[int, int]]]) -> pa.Array:
     return flat_lists(pa.StructArray.from_arrays(both, ["start", "end"]), [len(x) for x in lists])
 
 
-def _searcher(phrases):
-    def run(batches):
-        for batch in batches:
-            for part in chunks(batch, 1, SHARD_BYTES):
-                sizes, runs, items = search_shard([x or b"" for x in part.column(1).to_pylist()], phrases.value)
-                runs = [[*((x["start"], x["end"]) for x in old), *new] for old, new in zip(part.column(3).to_pylist(), runs)]
-                items = [[*old, *new] for old, new in zip(part.column(4).to_pylist(), items)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(sizes, pa.int32()), _pairs(runs),
-                     pa.array(items, pa.list_(pa.string()))], ["doc", "text", "n_words", "runs", "items"])
-    return run
+def _searched(batches, phrases):
+    """Number of words, runs of hit words and items found of every text, for all blocks of phrases."""
+    for batch in batches:
+        for part in chunks(batch, 1, SHARD_BYTES):
+            texts = [x or b"" for x in part.column(1).to_pylist()]
+            sizes, runs, items = search_shard(texts, phrases[0].value)
+            for block in phrases[1:]:
+                _, more_runs, more_items = search_shard(texts, block.value)
+                runs = [a + b for a, b in zip(runs, more_runs)]
+                items = [a + b for a, b in zip(items, more_items)]
+            yield part, sizes, runs, items
 
 
-def _cut(batches):
+def _cut(searched):
     """Merge each document's runs and cut them out of its text."""
-    for batch in batches:
+    for part, sizes, found, items in searched:
         hits, spans, clean = [], [], []
-        for text, runs in zip(batch.column(1), batch.column(3).to_pylist()):
+        for text, runs in zip(part.column(1), found):
             merged: list[tuple[int, int]] = []
-            for a, b in sorted((x["start"], x["end"]) for x in runs):
+            for a, b in sorted(runs):
                 if merged and a <= merged[-1][1]:
                     merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
                 else:
@@ -255,8 +256,8 @@ def _cut(batches):
             edges = [0, *(x for s in cut for x in s), len(raw)]
             clean.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode() if cut else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2).cast(pa.int64()), pa.array(hits, pa.int64()),
-             pa.array([sorted(set(x)) for x in batch.column(4).to_pylist()], pa.list_(pa.string())), _pairs(spans),
+            [part.column(0), pa.array(sizes, pa.int64()), pa.array(hits, pa.int64()),
+             pa.array([sorted(set(x)) for x in items], pa.list_(pa.string())), _pairs(spans),
              pa.array(clean, pa.string())], ["doc", "n_words", "n_hit", "items", "spans", "clean_text"])
 
 

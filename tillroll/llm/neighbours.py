@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read
+from tillroll.llm.common import flat_lists, mix, ranges, read, saved
 
 #: Columns compared between two tests, and how many standard deviations a test allows.
 COLUMNS, DEVIATIONS = 16, 2.1
 #: Candidates that one task compares with its queries.
 BLOCK_ROWS = 20_000
+#: Distances to centroids held at once.
+CELLS = 4_000_000
 
 
 def matrix(lists: pa.Array | pa.ChunkedArray, dtype=np.float32) -> np.ndarray:
@@ -32,14 +34,29 @@ def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0)
 
 
+def closest(vectors: np.ndarray, centroids: np.ndarray, count: int = 1) -> np.ndarray:
+    """The ``count`` nearest centroids of each vector, worked out for some vectors at a time."""
+    step = max(1, CELLS // len(centroids))
+    found = [np.zeros((0, count), np.int64)]
+    for start in range(0, len(vectors), step):
+        distance = squared(vectors[start : start + step], centroids)
+        found.append(distance.argmin(axis=1)[:, None] if count == 1 else np.argsort(distance, axis=1, kind="stable")[:, :count])
+    return np.concatenate(found)
+
+
 @dataclass
 class Lists:
+    """Centroids of the lists, the share of a sample in each, and how many lists a query probes."""
+
     centroids: np.ndarray
+    share: np.ndarray
     rotation: np.ndarray
     probes: int
 
-    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        return np.argsort(squared(vectors, self.centroids), axis=1, kind="stable")[:, :count]
+    def blocks(self, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """First block and number of blocks of every list, for ``rows`` vectors in all: each list is cut by its own size."""
+        count = np.ceil(self.share * rows / BLOCK_ROWS).clip(1).astype(np.int64)
+        return np.cumsum(count) - count, count
 
 
 def fit_lists(sample: np.ndarray, lists: int, near: int, cover: float = 0.97, seed: int = 0) -> Lists:
@@ -48,16 +65,17 @@ def fit_lists(sample: np.ndarray, lists: int, near: int, cover: float = 0.97, se
     rotation = np.linalg.qr(rng.normal(size=(sample.shape[1],) * 2))[0].astype(np.float32)
     centroids = sample[rng.choice(len(sample), min(lists, len(sample)), replace=False)]
     for _ in range(10):
-        own = squared(sample, centroids).argmin(axis=1)
+        own = closest(sample, centroids)[:, 0]
         count = np.bincount(own, minlength=len(centroids))
         total = np.stack([np.bincount(own, sample[:, k], len(centroids)) for k in range(sample.shape[1])], 1)
         centroids = np.where(count[:, None] > 0, total / np.maximum(count, 1)[:, None], centroids).astype(np.float32)
-    own = squared(sample, centroids).argmin(axis=1)
+    own = closest(sample, centroids)[:, 0]
+    share = np.bincount(own, minlength=len(centroids)) / len(sample)
     asked = rng.choice(len(sample), min(200, len(sample)), replace=False)
     close = np.argsort(squared(sample[asked], sample), axis=1)[:, 1 : near + 1]
     order = np.argsort(np.argsort(squared(sample[asked], centroids), axis=1), axis=1)
     needed = np.take_along_axis(order, own[close], axis=1) + 1
-    return Lists(centroids, rotation, int(np.quantile(needed, cover, method="higher")) if needed.size else len(centroids))
+    return Lists(centroids, share, rotation, int(np.quantile(needed, cover, method="higher")) if needed.size else len(centroids))
 
 
 def scan(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rotation: np.ndarray, near: int) -> tuple[np.ndarray, ...]:
@@ -117,7 +135,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, near: int = 10, sample_rows:
     if not len(sample):
         sample = matrix(rows.limit(1).toArrow()["embedding"])
     index = fit_lists(sample, int(np.ceil(np.sqrt(total) / 4)), near)
-    parts = -(-total // (BLOCK_ROWS * max(1, len(index.centroids) // 4)))
     shared = spark.sparkContext.broadcast(index)
 
     same = Window.partitionBy("embedding").orderBy("vec_id")
@@ -126,21 +143,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, near: int = 10, sample_rows:
     asked = usable(queries).distinct()
     groups = asked.groupBy("embedding").agg(F.min("vec_id").alias("asked"))
 
-    def assign(count: int):
+    first, count = index.blocks(total)
+
+    def hold(batches):
+        for batch in batches:
+            own = closest(matrix(batch.column(1)), shared.value.centroids)[:, 0] if len(batch) else np.zeros(0, int)
+            # Which block of its list a vector goes to is up to its id.
+            part = mix(batch.column(0).to_numpy().view(np.uint64)) % count[own].astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first[own] + part.astype(np.int64))], ["id", "embedding", "block"])
+
+    def probe(lists: int):
         def run(batches):
             for batch in batches:
-                x = matrix(batch.column(1))
-                lists = shared.value.nearest(x, count) if len(x) else np.zeros((0, count), int)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists.tolist(), pa.list_(pa.int32()))],
-                                                 ["id", "embedding", "lists"])
+                if len(batch):
+                    own = closest(matrix(batch.column(1)), shared.value.centroids, lists)
+                    blocks = pa.array(ranges(first[own].ravel(), count[own].ravel()))
+                    yield pa.RecordBatch.from_arrays([*batch.columns, flat_lists(blocks, count[own].sum(axis=1))], ["id", "embedding", "blocks"])
         return run
 
-    kind = "id long, embedding array<float>, lists array<int>"
-    held = candidates.select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(assign(1), kind)
-    held = held.select("id", "embedding", F.col("lists")[0].alias("list"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
-    probing = groups.select("asked", F.col("embedding").cast("array<float>")).mapInArrow(assign(index.probes), kind)
-    probing = probing.select("id", "embedding", F.explode("lists").alias("list"))
-    probing = probing.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+    held = candidates.select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(hold, "id long, embedding array<float>, block long")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
@@ -149,10 +170,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, near: int = 10, sample_rows:
                                shared.value.rotation, near + 1)
         return pa.table({"asked": right["id"].to_numpy()[row], "vec_id": ids, "score": score})
 
-    found = held.groupBy("list", "part").cogroup(probing.groupBy("list", "part")).applyInArrow(
-        compare, "asked long, vec_id long, score double")
-    best = Window.partitionBy("asked").orderBy("score", "vec_id")
-    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= near + 1)
+    def search(some: DataFrame, lists: int) -> DataFrame:
+        probing = some.select("asked", F.col("embedding").cast("array<float>")).mapInArrow(
+            probe(lists), "id long, embedding array<float>, blocks array<long>").select("id", "embedding", F.explode("blocks").alias("block"))
+        found = held.groupBy("block").cogroup(probing.groupBy("block")).applyInArrow(compare, "asked long, vec_id long, score double")
+        best = Window.partitionBy("asked").orderBy("score", "vec_id")
+        return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= near + 1)
+
+    found = search(groups, index.probes)
+    if index.probes < len(index.centroids):
+        # A query whose lists hold too few vectors searches all lists.
+        found = saved(found)
+        enough = found.where(F.col("place") == near + 1).select("asked")
+        short = groups.join(enough, "asked", "left_anti")
+        if not short.isEmpty():
+            found = found.join(enough, "asked", "left_semi").unionByName(search(short, len(index.centroids)))
     members = asked.join(groups, "embedding").select(F.col("vec_id").alias("query_id"), "asked")
     answers = found.join(members, "asked").where(F.col("vec_id") != F.col("query_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
