@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import chunks, flat_lists, mix, ranges, read, stored, whole_groups
+from tillroll.llm.common import chunks, flat_lists, mix, ranges, read, saved, stored, whole_groups
 
 #: Bytes of an anchor.
 ANCHOR = 24
@@ -24,6 +24,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 SORTED = 200_000
 #: An anchor with more runs of passages than this has them dealt by their own bytes.
 CROWDED = 5_000
+#: Crowded anchors, of 16 bytes each, that may be sent to every task.
+BROADCAST_ROWS = 1_000_000
 
 
 def power(n: int) -> np.uint64:
@@ -203,10 +205,12 @@ def find_repeats(docs: DataFrame, length: int = 100, keep: tuple[str, ...] = ("d
     places = texts.mapInArrow(mark, "row long, places array<struct<spot:long,key:long,n:int>>")
     places = places.select("row", F.inline("places")).select("spot", "key", "n", "row")
     keys = places.repartition("spot").sortWithinPartitions("spot").mapInArrow(judge, "row long, key long")
-    crowded = keys.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.col("key").alias("crowded"))
-    keys = keys.join(crowded, "key", "left")
     # Saved, so that the shuffled anchors are gone before texts are shuffled.
-    keys = stored(keys.groupBy("row").agg(F.collect_set("key").alias("keys"), F.collect_set("crowded").alias("crowded")))
+    keys = stored(keys)
+    crowded = saved(keys.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.col("key").alias("crowded")))
+    # Broadcast, a crowded anchor's rows stay where they are; too many for that are joined by shuffling.
+    keys = keys.join(F.broadcast(crowded) if crowded.count() <= BROADCAST_ROWS else crowded, "key", "left")
+    keys = keys.groupBy("row").agg(F.collect_set("key").alias("keys"), F.collect_set("crowded").alias("crowded"))
     # One shuffle of the texts serves both steps that need them, as long as each step takes all columns.
     texts = texts.repartition("row")
     bodies = texts.join(keys, "row").mapInArrow(
