@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tillroll.plans import delivery, loyalty
-from tillroll.sources import publish_table, read_table
+from tillroll.sources import output_root, publish_table, read_table, sinks
 from tillroll.sources.read import SchemaMismatch
 from tests.conftest import data_dir
 
@@ -50,3 +50,28 @@ def test_menu_upsert_is_idempotent(spark):
     a = sorted(tuple(r.toppings) + (r.pizza_id,) for r in delivery.add_product_job(spark, data_dir()).collect())
     b = sorted(tuple(r.toppings) + (r.pizza_id,) for r in delivery.add_product_job(spark, data_dir()).collect())
     assert a == b and len(a) == 3
+
+
+@pytest.fixture
+def plain_cluster(spark, monkeypatch, tmp_path):
+    """The session as it looks on a cluster where nobody named a warehouse; returns Spark's default for it."""
+    monkeypatch.chdir(tmp_path)
+    default, get = f"file:{tmp_path}/spark-warehouse", type(spark.conf).get
+    monkeypatch.setattr(type(spark.conf), "get",
+                        lambda self, key, *other: default if key == "spark.sql.warehouse.dir" else get(self, key, *other))
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    return default
+
+
+def test_default_warehouse_serves_a_cluster_that_shares_it(spark, plain_cluster):
+    assert output_root(spark) == plain_cluster
+    assert delivery.clean_runs_job(spark, data_dir()).count() == read_table(spark, data_dir(), "runner_orders").count()
+
+
+def test_tables_go_to_the_shared_checkpoint_folder_where_the_warehouse_is_not_shared(spark, plain_cluster, monkeypatch):
+    monkeypatch.setattr(sinks, "seen_everywhere", lambda spark, folder: False)
+    assert output_root(spark) == spark.conf.get("spark.checkpoint.dir")
+    get = type(spark.conf).get
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, *other: None if key == "spark.checkpoint.dir" else get(self, key, *other))
+    with pytest.raises(ValueError, match="all machines share"):
+        output_root(spark)
