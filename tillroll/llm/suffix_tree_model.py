@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.common import HashTable, bucket_of, chunks, flat_lists, forget, map_texts, mix, read, stored
 
@@ -111,7 +112,7 @@ def gathered(arrays, enough: int):
 
 
 def gram_counts(texts: DataFrame, length: int, shorter, flush: int = 4_000_000) -> DataFrame:
-    """N-grams of ``length`` words that occur at least LEAST times: ``key``, ``context`` (without the last
+    """N-grams of ``length`` words that occur at least LEAST times: ``context`` (without the last
     word), ``tail`` (without the first) and ``n``. ``shorter`` filters n-grams one word shorter: both parts
     of a repeated n-gram are repeated."""
     def pairs(part):
@@ -129,35 +130,39 @@ def gram_counts(texts: DataFrame, length: int, shorter, flush: int = 4_000_000)
             context, tail = found[first].T.copy().view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(tail), pa.array(n, pa.int64())], ["context", "tail", "n"])
 
-    def name(batches):
+    found = texts.mapInArrow(run, "context long, tail long, n long").groupBy("context", "tail").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") >= LEAST)
+
+
+def named(grams: DataFrame) -> DataFrame:
+    """``grams`` with their own hash, ``key``, in place of ``tail``."""
+    def run(batches):
         for batch in batches:
-            context, tail = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(longer(context, tail).view(np.int64)), *batch.columns], ["key", *batch.schema.names])
+            context, tail = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "tail"))
+            yield batch.drop_columns(["tail"]).append_column("key", pa.array(longer(context, tail).view(np.int64)))
 
-    found = texts.mapInArrow(run, "context long, tail long, n long").groupBy("context", "tail").agg(F.sum("n").alias("n"))
-    return found.where(F.col("n") >= LEAST).mapInArrow(name, "key long, context long, tail long, n long")
+    return grams.mapInArrow(run, T.StructType([*grams.drop("tail").schema, T.StructField("key", T.LongType())]))
 
 
 def tested(grams: DataFrame, shorter: DataFrame, tokens: int) -> DataFrame:
-    """``grams`` with ``log`` (log-probability of the last word), ``rest`` (log of the share that the context
+    """``grams`` by ``key``, with ``log`` (log-probability of the last word), ``rest`` (log of the share that the context
     leaves to its parent) and ``gain`` (log-probability over the parent's); the last two are null where the context isn't kept.
 
-    ``shorter`` has ``n`` and ``log`` of the n-grams one word shorter.
+    ``shorter`` has ``n`` and ``log`` of the n-grams one word shorter. ``grams`` has its parents' ``log`` as ``parent``.
     """
     totals = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"))
     contexts = grams.groupBy("context").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds")).join(totals, "context")
     contexts = contexts.withColumn("rest", 1 - (F.col("seen") - DISCOUNT * F.col("kinds")) / F.col("total"))
-    parents = shorter.select(F.col("key").alias("tail"), F.col("log").alias("parent"))
     own = F.log10((F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.pow(F.lit(10.0), "parent"))
-    both = grams.join(parents, "tail").join(contexts, "context").withColumn("own", own)
+    both = grams.join(contexts, "context").withColumn("own", own)
     # Kept if the divergence outweighs the cost of describing the context's own distribution.
     left = F.first(F.col("total") - F.col("seen")) * F.log10(F.first("rest"))
     gain = F.sum(F.col("n") * (F.col("own") - F.col("parent"))) + left
     kept = both.groupBy("context").agg((gain > 0.5 * F.first("kinds") * float(np.log10(max(tokens, 2)))).alias("kept")).where("kept")
     is_kept = F.col("kept").isNotNull()
-    return both.join(kept, "context", "left").select(
-        "key", "context", "n", "total", F.when(is_kept, F.col("own")).otherwise(F.col("parent")).alias("log"),
-        F.when(is_kept, F.log10("rest")).alias("rest"), F.when(is_kept, F.col("own") - F.col("parent")).alias("gain"))
+    return named(both.join(kept, "context", "left").select(
+        "context", "tail", "n", "total", F.when(is_kept, F.col("own")).otherwise(F.col("parent")).alias("log"),
+        F.when(is_kept, F.log10("rest")).alias("rest"), F.when(is_kept, F.col("own") - F.col("parent")).alias("gain")))
 
 
 @dataclass
@@ -184,8 +189,11 @@ def grow(texts: DataFrame, counts: DataFrame, depth: int) -> Tree:
         if not repeated.any():
             break
         grams = stored(gram_counts(texts, length, context.broadcast(repeated)))
-        level = stored(tested(grams, level, tokens))
+        # Stored between the two joins, so that the shuffle files of the first are gone before the second.
+        linked = stored(grams.join(level.select(F.col("key").alias("tail"), F.col("log").alias("parent")), "tail"))
         forget(grams)
+        level = stored(tested(linked, level, tokens))
+        forget(linked)
         levels.append(level)
         # Where a context is followed by a word it knows, the word's gain takes the place of the context's rest.
         kept = level.where("rest is not null")
