@@ -75,3 +75,9 @@ def test_tables_go_to_the_shared_checkpoint_folder_where_the_warehouse_is_not_sh
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, *other: None if key == "spark.checkpoint.dir" else get(self, key, *other))
     with pytest.raises(ValueError, match="all machines share"):
         output_root(spark)
+
+
+def test_database_folder_is_beside_its_tables(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sinks, "DATABASE", "tillroll_elsewhere")
+    assert publish_table(spark.range(3), "numbers", f"file:{tmp_path}").count() == 3
+    assert spark.catalog.getDatabase("tillroll_elsewhere").locationUri == f"file:{tmp_path}/tillroll_elsewhere.db"
