@@ -1,6 +1,7 @@
 """The language model against plain counts, as a probability distribution, and on held-out text."""
 
 import math
+import os
 import random
 import re
 import zlib
@@ -89,6 +90,14 @@ def test_rare_contexts_count_in_a_large_corpus(make_docs):
         assert r.score == pytest.approx(model.score(docs[r.doc.doc_id]))
 
 
+def test_what_all_workers_got_is_deleted_after_use(spark, make_docs, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(broadcast(value)) or sent[-1])
+    docs = make_docs(["a b c", "a b c"])
+    assert score_texts(docs, docs).count() == 2
+    assert len(sent) == 3 and not any(os.path.exists(x._path) for x in sent)
+
+
 def test_empty_tables(spark, make_docs):
     none = make_docs(["x"]).limit(0)
     assert score_texts(none, make_docs(["a b"])).count() == 0

@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,19 +35,6 @@ LEAST = 2
 FILTER_BITS = 28
 
 
-class Hashes(dict):
-    """Hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-
-HASHES = Hashes()
-
-
 def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' words, each text followed by END, and the number of words of each."""
     words, ends = [], [0]
@@ -55,7 +42,7 @@ def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words += text.lower().split()
         words.append(END)
         ends.append(len(words))
-    return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words)), np.diff(ends)
+    return hash_array(np.array(words, object), categorize=False), np.diff(ends)
 
 
 def longer(context: np.ndarray, tail: np.ndarray) -> np.ndarray:
@@ -82,7 +69,7 @@ def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def word_counts(texts: DataFrame, flush: int = 4_000_000) -> DataFrame:
+def word_counts(texts: DataFrame, flush: int = 2_000_000) -> DataFrame:
     """How often each word, and END, occurs. Tasks add up their own words before anything is shuffled."""
     def run(batches):
         for keys in gathered((word_keys(part)[0][:, None] for part in parts(batches)), flush):
@@ -111,7 +98,7 @@ def gathered(arrays, enough: int):
         yield np.concatenate(held)
 
 
-def gram_counts(texts: DataFrame, length: int, shorter, flush: int = 4_000_000) -> DataFrame:
+def gram_counts(texts: DataFrame, length: int, shorter, flush: int = 2_000_000) -> DataFrame:
     """N-grams of ``length`` words that occur at least LEAST times: ``context`` (without the last
     word), ``tail`` (without the first) and ``n``. ``shorter`` filters n-grams one word shorter: both parts
     of a repeated n-gram are repeated."""
@@ -185,10 +172,15 @@ def grow(texts: DataFrame, counts: DataFrame, depth: int) -> Tree:
     levels = [counts]
     weights = [counts.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), none.alias("weight"))]
     for length in range(2, depth + 2):
-        repeated = key_filter(level.where(F.col("n") >= LEAST))
+        # Whatever is part of a repeated n-gram is repeated itself.
+        level = level.where(F.col("n") >= LEAST)
+        repeated = key_filter(level)
         if not repeated.any():
             break
-        grams = stored(gram_counts(texts, length, context.broadcast(repeated)))
+        shared = context.broadcast(repeated)
+        grams = stored(gram_counts(texts, length, shared))
+        # Every machine keeps a copy on disk until it is told otherwise.
+        shared.destroy()
         # Stored between the two joins, so that the shuffle files of the first are gone before the second.
         linked = stored(grams.join(level.select(F.col("key").alias("tail"), F.col("log").alias("parent")), "tail"))
         forget(grams)
@@ -262,6 +254,7 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = 2, share: flo
     scored = map_texts(docs, lambda x: shared.value.score(x),
                        "n_tokens long, n_known long, base double, weight double, rare array<long>", keep, binary=True)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
+    shared.destroy()
     rare = scored.select("row", F.explode("rare").alias("key")).join(tree.weights, "key").groupBy("row").agg(
         F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("weight").alias("more_weight"))
     both = scored.drop("rare").join(rare, "row", "left").na.fill(0, ["more_known", "more_base", "more_weight"])
