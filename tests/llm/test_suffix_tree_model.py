@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from tillroll.llm import common
 from tillroll.llm.suffix_tree_model import END, language_model_job, score_texts
 
 
@@ -98,6 +99,16 @@ def test_what_all_workers_got_is_deleted_after_use(spark, make_docs, monkeypatch
     assert len(sent) == 3 and not any(os.path.exists(x._path) for x in sent)
 
 
+def test_the_tree_is_deleted_once_all_texts_are_scored(spark, make_docs, monkeypatch):
+    made, new = [], common.scratch_dir
+    monkeypatch.setattr(common, "scratch_dir", lambda session: made.append(new(session)) or made[-1])
+    docs = make_docs(["a b c", "a b c"])
+    scored = score_texts(docs, docs)
+    left = [x for x in made if os.path.exists(x.removeprefix("file://"))]
+    assert left and not any("key" in spark.read.parquet(x).columns for x in left)
+    assert scored.count() == 2
+
+
 def test_empty_tables(spark, make_docs):
     none = make_docs(["x"]).limit(0)
     assert score_texts(none, make_docs(["a b"])).count() == 0

@@ -31,6 +31,8 @@ END = b""
 DISCOUNT = 0.75
 #: An n-gram seen once says nothing about what usually follows.
 LEAST = 2
+#: Rare n-grams are looked up in this many parts, one after another, as all of them together outgrow the texts.
+PARTS = 4
 #: Bits of a filter over hashes. A fuller filter lets more through and never drops anything.
 FILTER_BITS = 28
 
@@ -58,7 +60,9 @@ def places(sizes: np.ndarray) -> np.ndarray:
 def key_filter(keys: DataFrame) -> np.ndarray:
     """A bit for every leading part of a hash that occurs in ``key``, in 64-bit words."""
     word, bit = f"shiftrightunsigned(key, {70 - FILTER_BITS})", f"cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int)"
-    found = keys.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits")).toArrow()
+    words = stored(keys.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits")))
+    found = words.toArrow()
+    forget(words)
     out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
     out[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return out
@@ -169,12 +173,11 @@ def grow(texts: DataFrame, counts: DataFrame, depth: int) -> Tree:
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     level = counts.withColumn("log", F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))))
     none = F.lit(0.0)
-    levels = [counts]
     weights = [counts.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), none.alias("weight"))]
     for length in range(2, depth + 2):
         # Whatever is part of a repeated n-gram is repeated itself.
-        level = level.where(F.col("n") >= LEAST)
-        repeated = key_filter(level)
+        shorter = level.where(F.col("n") >= LEAST)
+        repeated = key_filter(shorter)
         if not repeated.any():
             break
         shared = context.broadcast(repeated)
@@ -182,21 +185,22 @@ def grow(texts: DataFrame, counts: DataFrame, depth: int) -> Tree:
         # Every machine keeps a copy on disk until it is told otherwise.
         shared.destroy()
         # Stored between the two joins, so that the shuffle files of the first are gone before the second.
-        linked = stored(grams.join(level.select(F.col("key").alias("tail"), F.col("log").alias("parent")), "tail"))
+        linked = stored(grams.join(shorter.select(F.col("key").alias("tail"), F.col("log").alias("parent")), "tail"))
         forget(grams)
-        level = stored(tested(linked, level, tokens))
+        older, level = level, stored(tested(linked, shorter, tokens))
         forget(linked)
-        levels.append(level)
+        forget(older)
         # Where a context is followed by a word it knows, the word's gain takes the place of the context's rest.
         kept = level.where("rest is not null")
-        weights.append(kept.select("key", "n", F.lit(0).alias("known"), none.alias("base"), (F.col("gain") - F.col("rest")).alias("weight")))
-        weights.append(kept.groupBy(F.col("context").alias("key")).agg(
-            F.first("total").alias("n"), F.lit(0).alias("known"), none.alias("base"), F.first("rest").alias("weight")))
+        gains = kept.select("key", "n", F.lit(0).alias("known"), none.alias("base"), (F.col("gain") - F.col("rest")).alias("weight"))
+        weights.append(stored(gains.unionByName(kept.groupBy(F.col("context").alias("key")).agg(
+            F.first("total").alias("n"), F.lit(0).alias("known"), none.alias("base"), F.first("rest").alias("weight")))))
+    forget(level)
     total = reduce(DataFrame.unionByName, weights).groupBy("key").agg(
         F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"), F.sum("weight").alias("weight"))
     total = stored(total)
-    for level in levels:
-        forget(level)
+    for table in (counts, *weights):
+        forget(table)
     return Tree(total, tokens, distinct, depth)
 
 
@@ -255,7 +259,13 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = 2, share: flo
                        "n_tokens long, n_known long, base double, weight double, rare array<long>", keep, binary=True)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
     shared.destroy()
-    rare = scored.select("row", F.explode("rare").alias("key")).join(tree.weights, "key").groupBy("row").agg(
+    lookups, found = scored.select("row", F.explode("rare").alias("key")), []
+    for part in range(PARTS):
+        here = F.pmod("key", F.lit(PARTS)) == part
+        found.append(stored(lookups.where(here).join(tree.weights.where(here), "key").groupBy("row").agg(
+            F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("weight").alias("weight"))))
+    forget(tree.weights)
+    rare = reduce(DataFrame.unionByName, found).groupBy("row").agg(
         F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("weight").alias("more_weight"))
     both = scored.drop("rare").join(rare, "row", "left").na.fill(0, ["more_known", "more_base", "more_weight"])
     base = F.col("base") + F.col("more_base") - F.col("n_tokens") * float(np.log10(tree.tokens + tree.distinct + 1))
