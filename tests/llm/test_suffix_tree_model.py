@@ -7,10 +7,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tillroll.llm import common
-from tillroll.llm.suffix_tree_model import END, language_model_job, score_texts
+from tillroll.llm import common, suffix_tree_model
+from tillroll.llm.suffix_tree_model import END, language_model_job, order_of, score_texts, word_keys
 
 
 def tokens(text):
@@ -109,6 +110,35 @@ def test_the_tree_is_deleted_once_all_texts_are_scored(spark, make_docs, monkeyp
     assert scored.count() == 2
 
 
+def test_ngrams_travel_many_in_one_row(make_docs, monkeypatch):
+    rows, stored = [], suffix_tree_model.stored
+
+    def counted(df):
+        table = stored(df)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(suffix_tree_model, "stored", counted)
+    docs = make_docs([" ".join(f"w{k}" for k in range(3000))] * 2)  # made-up words
+    assert score_texts(docs, docs).count() == 2
+    assert rows[0] == 3001 and max(rows[1:]) <= 256
+
+
+def test_words_of_any_length_have_their_own_hash():
+    # Made-up words, some with zero bytes at their end.
+    words = [c * n + end for c in (b"a", b"\0", b"\xc3\xa9") for n in range(1, 150) for end in (b"", b"b", b"\0")]
+    keys, sizes = word_keys([b" \t".join(words)])
+    assert len(set(keys.tolist())) == len(set(words)) + 1 and sizes.tolist() == [len(words) + 1]
+    keys, sizes = word_keys([b"", b" \x0b\x0cA\r\nb", b"a"])
+    assert sizes.tolist() == [1, 3, 2] and keys[1] == keys[4] != keys[2] and keys[0] == keys[3] == keys[5]
+
+
+@pytest.mark.parametrize("shared", [0, 8])
+def test_hashes_that_differ_only_at_their_end_are_sorted(shared):
+    keys = np.random.default_rng(1).permutation(5000).astype(np.uint64) // np.uint64(2)
+    assert (keys[order_of(keys, shared)] == np.sort(keys)).all()
+
+
 def test_empty_tables(spark, make_docs):
     none = make_docs(["x"]).limit(0)
     assert score_texts(none, make_docs(["a b"])).count() == 0
